@@ -121,5 +121,4 @@ def running(
         else:
             col = F.least(off, cur)
         out.append(col.alias(name))
-    drop = [b] + [f"_{p}_{name}" for name in values for p in ("in", "tot", "off")]
-    return joined.select(*[c for c in joined.columns if c not in drop], *out)
+    return joined.select(*df.columns, *out)
