@@ -10,7 +10,7 @@ computed in two levels so no task holds the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.prefix import running
@@ -18,16 +18,21 @@ from rivulet.operators.windows import event_time
 
 
 def with_watermark_replay(
-    df: DataFrame, ts: str, order: str, size: str, delay_ms: int
+    df: DataFrame, ts: str, order: str, size: str, delay_ms: int,
+    initial_max: Column | None = None,
 ) -> DataFrame:
     """Adds ``window_start``, ``window_end`` (tumbling windows of ``size``
     over ``ts``), ``watermark`` (greatest ``ts`` among earlier rows in
-    ``order``, minus ``delay_ms``; null for the first row) and ``late``."""
+    ``order``, minus ``delay_ms``; null for the first row) and ``late``.
+    ``initial_max`` is the greatest ``ts`` seen before ``df`` (when ``df``
+    continues a stream)."""
     w = F.window(event_time(ts), size)
     staged = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
     prior = running(
         staged, [], order, {"_m": ("max", event_time(ts))}, exclusive=True
     )
+    if initial_max is not None:
+        prior = prior.withColumn("_m", F.greatest(F.col("_m"), initial_max))
     watermark = F.col("_m") - F.expr(f"INTERVAL {int(delay_ms)} MILLISECONDS")
     return (
         prior.withColumn("watermark", watermark)

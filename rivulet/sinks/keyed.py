@@ -21,6 +21,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def versions(spark: SparkSession, root: str) -> list[str]:
     """Committed versions of the table at ``root``, oldest first."""
     fs, path = _fs(spark, root)
