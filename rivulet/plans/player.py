@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.render import window_line
+from rivulet.functions.udf import CountIf, aggregate_groups, apply_to_groups, seqs_of_window
 from rivulet.operators.dedup import distinct_events
 from rivulet.operators.windows import (
     busiest_window,
@@ -123,6 +124,36 @@ def window_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_window(events: DataFrame, size: str) -> DataFrame:
+    w = F.window(event_time("ts"), size)
+    return events.withColumn("window_start", w.start).withColumn("window_end", w.end)
+
+
+def registrations_by_user_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations per 3 s window from a user aggregate (create, add,
+    merge, result), combined per task before the shuffle."""
+    events = _with_window(player_events(spark, data_dir), "3 seconds")
+    return aggregate_groups(
+        events.select("window_start", "window_end", "kind"),
+        ["window_start", "window_end"],
+        CountIf("kind", "registered"),
+        "window_start timestamp, window_end timestamp",
+        "registrations bigint",
+    )
+
+
+def window_function_per_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user function over each kind's 3 s window: it sees the key, the
+    bounds and all of the window's events."""
+    events = _with_window(player_events(spark, data_dir), "3 seconds")
+    return apply_to_groups(
+        events.select("kind", "window_start", "window_end", "seq"),
+        ["kind", "window_start", "window_end"],
+        seqs_of_window,
+        "kind string, window_start timestamp, window_end timestamp, events bigint, seqs array<bigint>",
+    )
+
+
 def event_ms(ts: str) -> F.Column:
     return F.unix_millis(event_time(ts))
 
@@ -193,6 +224,12 @@ n AS (SELECT seq, row_number() OVER (ORDER BY seq) AS rn,
 SELECT CAST(rn // 10 AS BIGINT) AS firing, seq, CAST(regs AS BIGINT) AS registrations
 FROM n WHERE rn % 10 = 0"""
 
+WHOLE_WINDOW_SQL = f"""{_EVENTS},
+w AS (SELECT kind, (epoch_ms(ts) // 3000) * 3000 AS ws, seq FROM e)
+SELECT kind, {_ts('ws')} AS window_start, {_ts('ws + 3000')} AS window_end,
+       CAST(count(*) AS BIGINT) AS events, list(seq ORDER BY seq) AS seqs
+FROM w GROUP BY kind, ws"""
+
 FILTER_KIND_SQL = """SELECT DISTINCT seq, ts, player_id, username
 FROM player_events WHERE kind = 'registered'"""
 

@@ -7,6 +7,7 @@ under the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,20 +40,23 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or a directory set through
-    ``SparkContext.setCheckpointDir``). Raises when neither is set, because a
-    local temporary folder would not survive the loss of an executor.
+    ``SparkContext.setCheckpointDir``). When neither is set, a session in
+    local mode (one machine, nothing to lose) gets a fresh temporary folder;
+    any other session raises, because a machine-local folder would not
+    survive the loss of an executor.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    path = sc.getCheckpointDir()
     if not path:
         path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for "
-            "checkpoints and written tables"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs need a shared folder "
+                "for checkpoints and written tables"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
