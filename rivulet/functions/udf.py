@@ -167,16 +167,74 @@ def aggregate_groups(
             out["_acc"] = [pickle.dumps(a) for a in accs.values()]
             yield out
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
+    result_name = result_field.split()[0]
+
+    def final(key: tuple, pdf: pd.DataFrame) -> list[dict]:
         acc = agg.create()
         for blob in pdf["_acc"]:
             acc = agg.merge(acc, pickle.loads(blob))
-        out = pdf.iloc[:1][keys].copy()
-        out[result_field.split()[0]] = [agg.result(acc)]
-        return out
+        return [{**dict(zip(keys, key)), result_name: agg.result(acc)}]
 
     partials = df.mapInPandas(partial, f"{key_schema}, _acc binary")
-    return partials.groupBy(*keys).applyInPandas(final, f"{key_schema}, {result_field}")
+    return map_groups(partials, keys, final, f"{key_schema}, {result_field}")
+
+
+def map_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    fn: Callable[[tuple, pd.DataFrame], Any],
+    schema: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Call ``fn(key, rows)`` once per group of ``keys`` with all of the
+    group's rows (sorted by ``order`` when given). ``fn`` returns a pandas
+    DataFrame or an iterable of row dicts.
+
+    Rows are hash-partitioned on the keys and sorted within each partition,
+    so every group is one contiguous run of rows; one Python worker per task
+    walks the runs and the results of a whole Arrow batch are sent back at
+    once. Unlike a per-group pandas call, this costs one Arrow stream per
+    task however many small groups there are.
+    """
+    keys = list(keys)
+    names = _parse_datatype_string(schema).names
+    staged = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+    def emit(results: list) -> pd.DataFrame:
+        frames = [r for r in results if isinstance(r, pd.DataFrame)]
+        records = [row for r in results if not isinstance(r, pd.DataFrame) for row in r]
+        if records:
+            frames.append(pd.DataFrame.from_records(records, columns=names))
+        return pd.concat(frames, ignore_index=True)[names] if frames else pd.DataFrame(columns=names)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry: pd.DataFrame | None = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = tuple(pdf.iloc[-1][k] for k in keys)
+            tail = _same_nulls(pdf, keys, last)
+            carry, head = pdf[tail], pdf[~tail]
+            if not head.empty:
+                yield emit([
+                    fn(key if isinstance(key, tuple) else (key,), rows)
+                    for key, rows in head.groupby(keys, sort=False, dropna=False)
+                ])
+        if carry is not None and not carry.empty:
+            yield emit([fn(tuple(carry.iloc[0][k] for k in keys), carry)])
+
+    return staged.mapInPandas(run, schema)
+
+
+def _same_nulls(pdf: pd.DataFrame, keys: list[str], last: tuple) -> pd.Series:
+    """Rows whose keys equal ``last`` where equality of two nulls counts."""
+    match = pd.Series(True, index=pdf.index)
+    for k, v in zip(keys, last):
+        col = pdf[k]
+        match &= col.isna() if pd.isna(v) else col.eq(v)
+    return match
 
 
 def apply_to_groups(
@@ -186,23 +244,17 @@ def apply_to_groups(
     schema: str,
 ) -> DataFrame:
     """Call ``fn(key, rows)`` once per group with all of the group's rows."""
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    return map_groups(df, keys, fn, schema)
 
 
-def seqs_of_window(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def seqs_of_window(key: tuple, rows: pd.DataFrame) -> list[dict]:
     """Example whole-window function: the number of events and their ``seq``
     values ascending, for a key of ``(kind, window_start, window_end)``."""
     kind, start, end = key
-    seqs = sorted(int(s) for s in rows["seq"])
-    return pd.DataFrame(
-        {
-            "kind": [kind],
-            "window_start": [start],
-            "window_end": [end],
-            "events": [len(seqs)],
-            "seqs": [seqs],
-        }
-    )
+    seqs = sorted(rows["seq"].tolist())
+    return [
+        {"kind": kind, "window_start": start, "window_end": end, "events": len(seqs), "seqs": seqs}
+    ]
 
 
 class StepFunction:
@@ -242,18 +294,19 @@ def fold_keyed(
 ) -> DataFrame:
     """Run ``fn`` over each key's rows in ``order``, carrying its state.
 
-    A user step function is sequential by nature, so each key's rows go to
-    one Python call; keep the input narrow (select the needed columns first).
+    A user step function is sequential by nature, so each key's rows are
+    folded in one task; keep the input narrow (select the needed columns
+    first).
     """
 
     names = _parse_datatype_string(schema).names
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
+    def run(_key: tuple, rows: pd.DataFrame) -> list[dict]:
         state = fn.initial()
         out: list[dict] = []
-        for row in rows.sort_values(order).to_dict("records"):
+        for row in rows.to_dict("records"):
             state, emitted = fn.step(state, row)
             out.extend(emitted)
-        return pd.DataFrame(out, columns=names)
+        return out
 
-    return df.groupBy(key).applyInPandas(run, schema)
+    return map_groups(df, [key], run, schema, order=[order])
