@@ -20,16 +20,19 @@ from rivulet.operators.windows import event_time
 def with_watermark_replay(
     df: DataFrame, ts: str, order: str, size: str, delay_ms: int,
     initial_max: Column | None = None,
+    distinct_on: str | None = None,
 ) -> DataFrame:
     """Adds ``window_start``, ``window_end`` (tumbling windows of ``size``
     over ``ts``), ``watermark`` (greatest ``ts`` among earlier rows in
     ``order``, minus ``delay_ms``; null for the first row) and ``late``.
     ``initial_max`` is the greatest ``ts`` seen before ``df`` (when ``df``
-    continues a stream)."""
+    continues a stream). Rows repeating ``distinct_on`` are copies and are
+    kept once."""
     w = F.window(event_time(ts), size)
     staged = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
     prior = running(
-        staged, [], order, {"_m": ("max", event_time(ts))}, exclusive=True
+        staged, [], order, {"_m": ("max", event_time(ts))}, exclusive=True,
+        distinct_on=distinct_on,
     )
     if initial_max is not None:
         prior = prior.withColumn("_m", F.greatest(F.col("_m"), initial_max))

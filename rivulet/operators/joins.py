@@ -126,11 +126,13 @@ def rules_in_force(
 
 
 def running_share(
-    left: DataFrame, right: DataFrame, order: str, left_name: str, right_name: str
+    left: DataFrame, right: DataFrame, order: str, left_name: str, right_name: str,
+    distinct_on: str | None = None,
 ) -> DataFrame:
     """Merges two streams by ``order`` and, after every row, gives
     ``share = 100 * left rows so far / all rows so far``, with the row's
     ``source``. Unkeyed: a two-level running count over ranges of ``order``.
+    Rows repeating ``distinct_on`` are copies and count once.
     """
     merged = left.select(order, F.lit(left_name).alias("source")).unionByName(
         right.select(order, F.lit(right_name).alias("source"))
@@ -143,6 +145,7 @@ def running_share(
             "_left": ("sum", (F.col("source") == left_name).cast("long")),
             "_all": ("sum", F.lit(1).cast("long")),
         },
+        distinct_on=distinct_on,
     )
     return counted.select(
         order,

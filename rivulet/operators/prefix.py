@@ -7,13 +7,17 @@ row of the table into one task. Here the order column is cut into ranges
 (buckets), and the work is done in two levels:
 
 1. within ``(key, bucket)``: the running aggregate over the bucket's rows,
-   plus the bucket's total, computed by one windowed pass over one shuffle;
-2. across buckets: an exclusive prefix of the bucket totals per key, over a
-   table with one row per ``(key, bucket)``, joined back on ``(key, bucket)``.
-
-A hot key is spread over as many tasks as it has buckets, and the table of
-bucket totals is small next to the input. Aggregates must be associative:
-sums, counts, maxima and minima.
+   computed by one windowed pass after one hash shuffle on
+   ``(key, bucket)``. Redelivered copies of a row (``distinct_on``) are
+   dropped inside that same stage, since copies share key and bucket;
+2. across buckets: the bucket totals come from a separate aggregate over the
+   input's few needed columns, combined map-side before its shuffle; an
+   exclusive prefix of those totals per key runs over a table with one row
+   per ``(key, bucket)``, which is joined back on ``(key, bucket)``.
+
+A hot key is spread over as many tasks as it has buckets, the wide rows
+cross the network once, and the table of bucket totals is small next to the
+input. Aggregates must be associative: sums, counts, maxima and minima.
 """
 
 from __future__ import annotations
@@ -33,15 +37,18 @@ def range_buckets(
 ) -> Column:
     """Equal-width ranges of ``order`` numbered from 0.
 
-    The bounds come from scalar subqueries over ``bounds_from``, so nothing
-    is collected to the driver and the plan stays lazy. The arithmetic is in
-    double precision; it is monotone in ``order``, which is all the two-level
-    scan needs.
+    The bounds come from one aggregate over ``bounds_from`` that reads just
+    the one column and returns two numbers; the ranges are then plain
+    arithmetic in double precision, monotone in ``order``, which is all the
+    two-level scan needs.
     """
-    lo = bounds_from.select(F.min(order).cast("double")).scalar()
-    hi = bounds_from.select(F.max(order).cast("double")).scalar()
-    width = (hi - lo + F.lit(1.0)) / F.lit(float(buckets))
-    return F.floor((F.col(order).cast("double") - lo) / width).cast("long")
+    row = bounds_from.agg(
+        F.min(order).cast("double").alias("lo"), F.max(order).cast("double").alias("hi")
+    ).first()
+    lo = row.lo if row and row.lo is not None else 0.0
+    hi = row.hi if row and row.hi is not None else 0.0
+    width = (hi - lo + 1.0) / float(buckets)
+    return F.floor((F.col(order).cast("double") - F.lit(lo)) / F.lit(width)).cast("long")
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -59,6 +66,7 @@ def running(
     bucket: Column | None = None,
     buckets: int | None = None,
     bounds_from: DataFrame | None = None,
+    distinct_on: str | None = None,
 ) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order``.
 
@@ -70,7 +78,8 @@ def running(
 
     ``bucket`` may be given as a column that is monotone in ``order`` (for
     example a time bucket); by default ``order`` is cut into ``buckets``
-    equal-width ranges.
+    equal-width ranges. With ``distinct_on``, rows repeating that column's
+    value are exact copies of one row and are counted once.
     """
     keys = list(keys)
     if bucket is None:
@@ -79,25 +88,36 @@ def running(
     b = "_run_bucket"
     part = [*keys, b]
     staged = df.withColumn(b, bucket)
-
+    exprs = {name: expr for name, (_, expr) in values.items()}
+
+    # Bucket totals from the needed columns only, combined map-side.
+    if distinct_on:
+        per_row = staged.groupBy(*part, distinct_on).agg(
+            *[F.first(expr).alias(f"_v_{name}") for name, expr in exprs.items()]
+        )
+        totals = per_row.groupBy(*part).agg(
+            *[_AGG[agg](F.col(f"_v_{name}")).alias(f"_tot_{name}") for name, (agg, _) in values.items()]
+        )
+    else:
+        totals = staged.groupBy(*part).agg(
+            *[_AGG[agg](expr).alias(f"_tot_{name}") for name, (agg, expr) in values.items()]
+        )
+
+    # Running values within each bucket: one shuffle on (key, bucket); the
+    # de-duplication and the window reuse its partitioning.
+    clustered = staged.repartition(*part)
+    if distinct_on:
+        clustered = clustered.dropDuplicates([*part, distinct_on])
     sort = F.col(order).desc() if descending else F.col(order).asc()
     last = -1 if exclusive else Window.currentRow
     w_run = Window.partitionBy(*part).orderBy(sort).rowsBetween(
         Window.unboundedPreceding, last
     )
-    w_all = Window.partitionBy(*part)
-    inner = []
-    for name, (agg, expr) in values.items():
-        fn = _AGG[agg]
-        inner.append(fn(expr).over(w_run).alias(f"_in_{name}"))
-        inner.append(fn(expr).over(w_all).alias(f"_tot_{name}"))
-    within = staged.select("*", *inner)
-
-    # One row per (key, bucket). The window above already clustered the rows
-    # on (key, bucket), so this aggregate adds no shuffle.
-    totals = within.groupBy(*part).agg(
-        *[F.first(f"_tot_{name}").alias(f"_tot_{name}") for name in values]
+    within = clustered.select(
+        "*",
+        *[_AGG[agg](expr).over(w_run).alias(f"_in_{name}") for name, (agg, expr) in values.items()],
     )
+
     bsort = F.col(b).desc() if descending else F.col(b).asc()
     w_prev = Window.partitionBy(*keys).orderBy(bsort).rowsBetween(
         Window.unboundedPreceding, -1

@@ -123,16 +123,19 @@ def count_trigger_global(
     every: int,
     count_if: Column,
     name: str = "registrations",
+    distinct_on: str | None = None,
 ) -> DataFrame:
     """Fires at every ``every``-th row in ``order`` with the number of rows
     meeting ``count_if`` since the start; rows after the last full multiple
-    fire nothing. Output: ``firing, <order>, <name>``."""
+    fire nothing. Output: ``firing, <order>, <name>``. Rows repeating
+    ``distinct_on`` are copies and count once."""
     flag = F.when(count_if, 1).otherwise(0)
     numbered = running(
         df.select(order, flag.alias("_flag")),
         [],
         order,
         {"_n": ("sum", F.lit(1)), name: ("sum", F.col("_flag"))},
+        distinct_on=distinct_on,
     )
     return numbered.where(F.col("_n") % every == 0).select(
         (F.col("_n") / every).cast("long").alias("firing"), order, name

@@ -66,13 +66,22 @@ def user_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cart_events(spark, data_dir).where(F.col("user_id").isNotNull())
 
 
+def raw_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart events as stored, redelivered copies included; for operators
+    that drop copies themselves inside their own shuffle."""
+    configure(spark)
+    return read_table(spark, data_dir, "cart_events")
+
+
 # Running state per key -----------------------------------------------------
 
 
 def sku_running_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running 64-bit total of quantity per SKU, all kinds, null as 0."""
-    events = cart_events(spark, data_dir).select("seq", "sku", "user_id", "quantity")
-    return running_total(events, "sku", "seq", F.col("quantity"), "running_quantity").select(
+    events = raw_cart_events(spark, data_dir).select("seq", "sku", "user_id", "quantity")
+    return running_total(
+        events, "sku", "seq", F.col("quantity"), "running_quantity", distinct_on="seq"
+    ).select(
         "seq", "sku", "user_id", "running_quantity"
     )
 
@@ -93,8 +102,8 @@ def user_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overflow_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of each user's buffer that empties when it passes ten entries."""
-    events = user_cart_events(spark, data_dir).select("seq", "user_id")
-    counted = running_count(events, "user_id", "seq", "_n")
+    events = raw_cart_events(spark, data_dir).where(F.col("user_id").isNotNull())
+    counted = running_count(events.select("seq", "user_id"), "user_id", "seq", "_n", distinct_on="seq")
     return counted.select(
         "seq", "user_id", overflow_buffer_sizes(F.col("_n"), BUFFER_LIMIT).alias("buffer_size")
     )
@@ -131,10 +140,12 @@ def expiring_overflow_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_quantity_adds(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
     """For each add above ``threshold`` units, the user's count of such adds
     so far."""
-    adds = user_cart_events(spark, data_dir).where(
-        (F.col("kind") == "add") & (F.col("quantity") > threshold)
+    adds = raw_cart_events(spark, data_dir).where(
+        F.col("user_id").isNotNull() & (F.col("kind") == "add") & (F.col("quantity") > threshold)
+    )
+    return running_count(
+        adds.select("seq", "user_id"), "user_id", "seq", "high_adds", distinct_on="seq"
     )
-    return running_count(adds.select("seq", "user_id"), "user_id", "seq", "high_adds")
 
 
 def sku_kind_counts_by_step_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +187,8 @@ def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_replay(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
-    events = cart_events(spark, data_dir).select("seq", "ts")
-    return with_watermark_replay(events, "ts", "seq", "3 seconds", delay_ms)
+    events = raw_cart_events(spark, data_dir).select("seq", "ts")
+    return with_watermark_replay(events, "ts", "seq", "3 seconds", delay_ms, distinct_on="seq")
 
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,8 +290,9 @@ def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every cart or catalog event, the share of cart events so far."""
+    views = read_table(spark, data_dir, "catalog_views")
     return running_share(
-        cart_events(spark, data_dir), catalog_views(spark, data_dir), "seq", "cart", "view"
+        raw_cart_events(spark, data_dir), views, "seq", "cart", "view", distinct_on="seq"
     )
 
 

@@ -90,9 +90,9 @@ def session_count_if(
 
 def count_trigger_every_tenth(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every tenth event in arrival order, registrations since the start."""
-    return count_trigger_global(
-        player_events(spark, data_dir), "seq", 10, registered()
-    )
+    configure(spark)
+    raw = read_table(spark, data_dir, "player_events")
+    return count_trigger_global(raw, "seq", 10, registered(), distinct_on="seq")
 
 
 def registrations_only(spark: SparkSession, data_dir: str) -> DataFrame:
