@@ -197,6 +197,14 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed.where("late").select("seq", "ts", "window_start", "watermark")
 
 
+def late_rows_job(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Writes the late events to a quarantine table (in the shared folder by
+    default) and returns the table."""
+    path = quarantine or f"{new_run_dir(spark, 'late_cart_rows')}/quarantine"
+    late_rows(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def on_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per 3 s event-time window, without rows a 500 ms watermark
     drops as late."""

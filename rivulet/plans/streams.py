@@ -23,7 +23,7 @@ from rivulet.sources.tables import read_table, stream_folder, stream_table
 from rivulet.streaming.ingest import dedup_stream, ingest, read_batches, write_batch
 from rivulet.streaming.jobs import event_time_windows, fan_out, lookup_per_batch, print_stream, window_totals
 from rivulet.streaming.runner import finish
-from rivulet.streaming.stateful import running_count_stream, step_stream
+from rivulet.streaming.stateful import expiring_buffer_stream, running_count_stream, step_stream
 
 CART_COLUMNS = ["seq", "kind", "user_id", "ts", "arrival_ts", "sku", "quantity"]
 
@@ -99,6 +99,32 @@ def high_quantity_checkpoint_job(
     return spark.read.schema("seq bigint, user_id string, high_adds bigint").parquet(f"{out}/table")
 
 
+def expiring_buffer_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    folder: str | None = None, trigger: dict | None = None,
+    ttl_us: int = 20_000_000, limit: int = 10,
+) -> DataFrame:
+    """Per-user buffer of recent cart events: entries expire ``ttl_us``
+    after arrival and the buffer empties past ``limit`` entries; the buffer
+    is checkpointed per user, so a restart continues where it stopped."""
+    out = _out(spark, "expiring_buffer", out_dir)
+    events = dedup_stream(_source(spark, data_dir, "cart_events", folder)).where(
+        F.col("user_id").isNotNull()
+    )
+    buffers = expiring_buffer_stream(events, "user_id", "seq", "arrival_ts", ttl_us, limit)
+    query = (
+        buffers.writeStream.format("parquet")
+        .option("path", f"{out}/table")
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    finish(query)
+    return spark.read.schema(
+        "seq bigint, user_id string, buffer_size int, buffer_seqs array<bigint>"
+    ).parquet(f"{out}/table")
+
+
 def keyed_step_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
     folder: str | None = None, trigger: dict | None = None,

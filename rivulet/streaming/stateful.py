@@ -49,6 +49,48 @@ class RunningCount(StatefulProcessor):
         pass
 
 
+class ExpiringBuffer(StatefulProcessor):
+    """Per key: drop entries that arrived ``ttl_us`` or more before the row,
+    append the row, empty the buffer when it holds more than ``limit``
+    entries, and emit the buffer's size and ``order`` values. The buffer
+    (at most ``limit`` entries) is the key's state."""
+
+    def __init__(self, key: str, order: str, arrival_us: str, ttl_us: int, limit: int) -> None:
+        self.key, self.order, self.arrival_us = key, order, arrival_us
+        self.ttl_us, self.limit = ttl_us, limit
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.buffer = handle.getValueState("buffer", "seqs array<bigint>, arrivals array<bigint>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        if self.buffer.exists():
+            seqs, arrivals = self.buffer.get()
+            entries = list(zip(list(seqs), list(arrivals)))
+        else:
+            entries = []
+        batch = pd.concat(list(rows)).sort_values(self.order)
+        sizes, contents = [], []
+        for seq, t in zip(batch[self.order].tolist(), batch[self.arrival_us].tolist()):
+            entries = [(s, a) for s, a in entries if a > t - self.ttl_us]
+            entries.append((seq, t))
+            if len(entries) > self.limit:
+                entries = []
+            sizes.append(len(entries))
+            contents.append([s for s, _ in entries])
+        self.buffer.update(([s for s, _ in entries], [a for _, a in entries]))
+        yield pd.DataFrame(
+            {
+                self.order: batch[self.order].tolist(),
+                self.key: key[0],
+                "buffer_size": sizes,
+                "buffer_seqs": contents,
+            }
+        )
+
+    def close(self) -> None:
+        pass
+
+
 class StepProcessor(StatefulProcessor):
     """Runs a user :class:`~rivulet.functions.udf.StepFunction` per key, with
     its state pickled into a value state."""
@@ -85,6 +127,25 @@ def running_count_stream(df: DataFrame, key: str, order: str, name: str) -> Data
     )
 
 
+def expiring_buffer_stream(
+    df: DataFrame, key: str, order: str, arrival: str, ttl_us: int, limit: int
+) -> DataFrame:
+    """Streaming form of :func:`rivulet.operators.running.ttl_overflow_buffer`."""
+    from pyspark.sql import functions as F
+
+    use_rocksdb(df.sparkSession)
+    key_type = df.schema[key].dataType.simpleString()
+    staged = df.select(key, order, F.unix_micros(F.col(arrival)).alias("arrival_us"))
+    return staged.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=ExpiringBuffer(key, order, "arrival_us", ttl_us, limit),
+        outputStructType=(
+            f"{order} bigint, {key} {key_type}, buffer_size int, buffer_seqs array<bigint>"
+        ),
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
 def step_stream(df: DataFrame, key: str, order: str, fn: StepFunction, schema: str) -> DataFrame:
     """Streaming form of :func:`rivulet.functions.udf.fold_keyed`."""
     from pyspark.sql.types import _parse_datatype_string

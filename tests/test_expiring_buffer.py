@@ -54,3 +54,25 @@ def test_small_example(spark):
     assert [s for _, s in sizes] == [1, 2, 2, 1]
     both = sorted((r.seq, r.buffer_size) for r in ttl_overflow_buffer(df, "user_id", "seq", "arrival_ts", 20_000_000, 10).collect())
     assert [s for _, s in both] == [1, 2, 2, 1]
+
+
+def test_stream_form_matches_fold_across_restart(spark, scratch_dir):
+    from test_streams import release, staged
+
+    from rivulet.plans import streams
+
+    data_dir = f"{data_root()}/odd"
+    live, rest = staged(data_dir, "cart_events", scratch_dir)
+    out = f"{scratch_dir}/out"
+    streams.expiring_buffer_job(spark, data_dir, out_dir=out, folder=live)
+    release(live, rest)
+    got = {
+        r.seq: (r.buffer_size, list(r.buffer_seqs))
+        for r in streams.expiring_buffer_job(spark, data_dir, out_dir=out, folder=live).collect()
+    }
+    events = (
+        cart.user_cart_events(spark, data_dir)
+        .selectExpr("seq", "user_id", "unix_micros(arrival_ts) AS t")
+        .toPandas()
+    )
+    assert got == brute_force(events, cart.TTL_US, cart.BUFFER_LIMIT)
