@@ -81,8 +81,10 @@ def rules_in_force(
 
     Rules become ``[from, to)`` ranges, spread over the time buckets they
     cover; events find their range by an equi-join on the bucket plus the
-    range condition. The spread rules are broadcast when their row count is
-    checked to be small, otherwise both sides are shuffled on the bucket.
+    range condition. The last rule is open-ended, so an event later than the
+    last rule's bucket looks in that bucket. The spread rules are broadcast
+    when their row count is checked to be small, otherwise both sides are
+    shuffled on the bucket.
     """
     width = _interval_us(bucket)
     latest = rules.groupBy(effective).agg(
@@ -90,7 +92,6 @@ def rules_in_force(
     )
     w = Window.orderBy(effective)
     t_ev = F.unix_micros(F.col(ts))
-    last_event = events.select(F.max(t_ev)).scalar()
     ranges = latest.select(
         F.unix_micros(F.col(effective)).alias("_from"),
         F.unix_micros(F.lead(effective).over(w)).alias("_to"),
@@ -103,16 +104,18 @@ def rules_in_force(
         F.explode(
             F.sequence(
                 F.floor(F.col("_from") / width).cast("long"),
-                F.greatest(
-                    F.floor(F.col("_from") / width).cast("long"),
-                    F.floor(F.coalesce(F.col("_to") - 1, last_event) / width).cast("long"),
-                ),
+                F.floor(F.coalesce(F.col("_to") - 1, F.col("_from")) / width).cast("long"),
             )
         ).alias("_tb"),
     )
-    if fits_broadcast(spread):
+    small = fits_broadcast(spread)
+    last_bucket = spread.agg(F.max("_tb")).first()[0] if small else spread.agg(F.max("_tb")).scalar()
+    if small:
         spread = F.broadcast(spread)
-    staged = events.withColumn("_t", t_ev).withColumn("_tb", F.floor(F.col("_t") / width).cast("long"))
+    bucket_of = F.floor(F.col("_t") / width).cast("long")
+    if last_bucket is not None:
+        bucket_of = F.least(bucket_of, F.lit(last_bucket) if small else last_bucket)
+    staged = events.withColumn("_t", t_ev).withColumn("_tb", bucket_of)
     cond = (
         (staged["_tb"] == spread["_tb"])
         & (staged["_t"] >= spread["_from"])

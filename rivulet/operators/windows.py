@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.prefix import running
+from rivulet.session import materialize
 
 
 def event_time(ts: str | Column) -> Column:
@@ -80,14 +81,19 @@ def sessions(
 
     Rows sharing a time are combined first; then the reach of all earlier
     times is a running maximum, done in two levels over time chunks
-    (``chunk``) so no single task sorts the whole table.
+    (``chunk``) so no single task sorts the whole table. The per-time table
+    and the session starts are written once to the shared folder, since each
+    two-level pass reads its input twice.
     """
     gap_col = F.expr(f"INTERVAL {gap}") if isinstance(gap, str) else gap
     t = F.unix_micros(event_time(ts))
     reach = F.unix_micros(event_time(ts) + gap_col)
     flag = F.lit(1) if count_if is None else F.when(count_if, 1).otherwise(0)
-    per_time = df.groupBy(t.alias("t")).agg(
-        F.max(reach).alias("reach"), F.sum(flag).cast("long").alias("n")
+    per_time = materialize(
+        df.groupBy(t.alias("t")).agg(
+            F.max(reach).alias("reach"), F.sum(flag).cast("long").alias("n")
+        ),
+        "sessions",
     )
     chunk_us = F.expr(f"INTERVAL {chunk}")
     chunk_len = F.unix_micros(F.timestamp_micros(F.lit(0)) + chunk_us)
@@ -96,12 +102,15 @@ def sessions(
         per_time, [], "t", {"prior_reach": ("max", F.col("reach"))},
         exclusive=True, bucket=bucket,
     )
-    starts = prior.withColumn(
-        "start_t",
-        F.when(
-            F.col("prior_reach").isNull() | (F.col("t") > F.col("prior_reach")),
-            F.col("t"),
+    starts = materialize(
+        prior.withColumn(
+            "start_t",
+            F.when(
+                F.col("prior_reach").isNull() | (F.col("t") > F.col("prior_reach")),
+                F.col("t"),
+            ),
         ),
+        "sessions",
     )
     marked = running(
         starts, [], "t", {"session_t": ("max", F.col("start_t"))}, bucket=bucket

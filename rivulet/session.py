@@ -67,3 +67,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as a Parquet table under the shared folder and
+    return a frame reading it back.
+
+    Multi-pass operators read their input several times; reading a written
+    table (with column pruning and filter pushdown) replaces recomputing the
+    shuffles that produced it, and the table outlives lost executors.
+    """
+    path = f"{new_run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
