@@ -108,6 +108,14 @@ class Aggregate:
             acc = self.add(acc, row)
         return acc
 
+    def add_grouped(self, rows: pd.DataFrame, keys: list[str]) -> dict[tuple, Any]:
+        """Accumulators of one batch per key. Override with a vectorised
+        form when the aggregate allows one."""
+        out = {}
+        for key, group in rows.groupby(keys, sort=False, dropna=False):
+            out[key if isinstance(key, tuple) else (key,)] = self.add_batch(self.create(), group)
+        return out
+
     def merge(self, a: Any, b: Any) -> Any:
         raise NotImplementedError
 
@@ -130,6 +138,11 @@ class CountIf(Aggregate):
     def add_batch(self, acc: int, rows: pd.DataFrame) -> int:
         return acc + int((rows[self.column] == self.value).sum())
 
+    def add_grouped(self, rows: pd.DataFrame, keys: list[str]) -> dict[tuple, int]:
+        hits = (rows[self.column] == self.value).astype("int64")
+        sums = hits.groupby([rows[k] for k in keys], sort=False, dropna=False).sum()
+        return {k if isinstance(k, tuple) else (k,): int(v) for k, v in sums.items()}
+
     def merge(self, a: int, b: int) -> int:
         return a + b
 
@@ -158,10 +171,8 @@ def aggregate_groups(
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
         for pdf in batches:
-            for key, rows in pdf.groupby(keys, sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                acc = accs.get(key)
-                accs[key] = agg.add_batch(agg.create() if acc is None else acc, rows)
+            for key, acc in agg.add_grouped(pdf, keys).items():
+                accs[key] = acc if key not in accs else agg.merge(accs[key], acc)
         if accs:
             out = pd.DataFrame([list(k) for k in accs], columns=keys)
             out["_acc"] = [pickle.dumps(a) for a in accs.values()]
