@@ -76,3 +76,39 @@ def test_stream_form_matches_fold_across_restart(spark, scratch_dir):
         .toPandas()
     )
     assert got == brute_force(events, cart.TTL_US, cart.BUFFER_LIMIT)
+
+
+@pytest.mark.parametrize("block_rows", [12, 37, 1000])
+def test_blocked_form_matches_fold(spark, block_rows):
+    from rivulet.operators.running import ttl_overflow_buffer
+
+    data_dir = f"{data_root()}/odd"
+    events = cart.user_cart_events(spark, data_dir).select("seq", "user_id", "arrival_ts")
+    got = {
+        r.seq: (r.buffer_size, list(r.buffer_seqs))
+        for r in ttl_overflow_buffer(
+            events, "user_id", "seq", "arrival_ts", cart.TTL_US, cart.BUFFER_LIMIT, block_rows=block_rows
+        ).collect()
+    }
+    pdf = events.selectExpr("seq", "user_id", "unix_micros(arrival_ts) AS t").toPandas()
+    assert got == brute_force(pdf, cart.TTL_US, cart.BUFFER_LIMIT)
+
+
+def test_out_of_order_arrivals_use_exact_fold(spark):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.running import ttl_overflow_buffer
+
+    # Made-up arrivals for two users; "b" arrives out of order.
+    rows = [(i, "a", i * 2) for i in range(1, 30)] + [
+        (100 + i, "b", s) for i, s in enumerate([0, 5, 3, 30, 1, 2, 60, 61, 62, 40, 41, 42, 43, 44, 45, 46, 47])
+    ]
+    df = spark.createDataFrame(rows, "seq bigint, user_id string, s int").withColumn(
+        "arrival_ts", F.timestamp_seconds("s")
+    )
+    got = {
+        r.seq: (r.buffer_size, list(r.buffer_seqs))
+        for r in ttl_overflow_buffer(df, "user_id", "seq", "arrival_ts", 20_000_000, 3, block_rows=5).collect()
+    }
+    pdf = df.selectExpr("seq", "user_id", "unix_micros(arrival_ts) AS t").toPandas()
+    assert got == brute_force(pdf, 20_000_000, 3)
