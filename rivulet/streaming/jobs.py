@@ -92,6 +92,26 @@ def event_time_windows(
     return _start(stream, each_batch, checkpoint, trigger)
 
 
+def watermarked_window_counts(
+    stream: DataFrame, ts: str, size: str, delay: str = "500 milliseconds"
+) -> DataFrame:
+    """Spark's own event-time windows: rows per tumbling window under
+    ``withWatermark(ts, delay)``, emitted in append mode once the watermark
+    passes a window's end (``delay="0 seconds"`` follows the newest event
+    time). Spark moves the watermark once per micro-batch, from the batch
+    before, so a late row in the very next batch still counts; use
+    :func:`event_time_windows` for the per-row rule."""
+    from rivulet.operators.windows import event_time
+
+    return (
+        stream.withColumn("_et", event_time(ts))
+        .withWatermark("_et", delay)
+        .groupBy(F.window("_et", size).alias("w"))
+        .agg(F.count(F.lit(1)).alias("events"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
+    )
+
+
 def window_totals(spark: SparkSession, root: str) -> DataFrame:
     """Every window's count of on-time rows, summed over all batches."""
     return (
