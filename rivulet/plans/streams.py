@@ -6,7 +6,8 @@ what it wrote, read back. Outputs, quarantines and checkpoints live under
 ``out_dir`` - by default a fresh folder under the shared folder - so running
 a job again with the same ``out_dir`` resumes from its checkpoint and adds
 only what arrived since. Pass ``trigger={"processingTime": "5 seconds"}`` to
-run live instead.
+run live instead (state is then committed at least every 5 s), and
+``max_files_per_trigger`` to bound each micro-batch.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ from rivulet.streaming.stateful import expiring_buffer_stream, running_count_str
 CART_COLUMNS = ["seq", "kind", "user_id", "ts", "arrival_ts", "sku", "quantity"]
 
 
-def _source(spark: SparkSession, data_dir: str, name: str, folder: str | None) -> DataFrame:
+def _source(
+    spark: SparkSession, data_dir: str, name: str, folder: str | None, max_files: int | None = None
+) -> DataFrame:
     configure(spark)
     if folder:
-        return stream_folder(spark, folder, name)
-    return stream_table(spark, data_dir, name)
+        return stream_folder(spark, folder, name, max_files)
+    return stream_table(spark, data_dir, name, max_files)
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -42,12 +45,13 @@ def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
 def ingest_cart_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
     folder: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Clean cart events: a user, a kind of exactly ``add`` or ``remove`` and
     a quantity; one row per seq, columns unchanged. Other rows go to the
     quarantine with their seq."""
     out = _out(spark, "ingest_cart_events", out_dir)
-    stream = _source(spark, data_dir, "cart_events", folder)
+    stream = _source(spark, data_dir, "cart_events", folder, max_files_per_trigger)
     valid = (
         F.col("user_id").isNotNull()
         & F.col("kind").isin("add", "remove")
@@ -60,11 +64,12 @@ def ingest_cart_events(
 def ingest_player_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
     folder: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Clean player events: a kind of exactly ``registered`` or ``online``
     and a player; ``ts`` in whole milliseconds. Other rows are quarantined."""
     out = _out(spark, "ingest_player_events", out_dir)
-    stream = _source(spark, data_dir, "player_events", folder)
+    stream = _source(spark, data_dir, "player_events", folder, max_files_per_trigger)
     valid = F.col("kind").isin("registered", "online") & F.col("player_id").isNotNull()
 
     def shape(df: DataFrame) -> DataFrame:
@@ -78,12 +83,13 @@ def ingest_player_events(
 
 def high_quantity_checkpoint_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
-    folder: str | None = None, trigger: dict | None = None, threshold: int = 5,
+    folder: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, threshold: int = 5,
 ) -> DataFrame:
     """For each add above ``threshold`` units, the user's count of such adds
     so far, kept in checkpointed per-user state."""
     out = _out(spark, "high_quantity", out_dir)
-    events = dedup_stream(_source(spark, data_dir, "cart_events", folder))
+    events = dedup_stream(_source(spark, data_dir, "cart_events", folder, max_files_per_trigger))
     adds = events.where(
         F.col("user_id").isNotNull() & (F.col("kind") == "add") & (F.col("quantity") > threshold)
     )
@@ -102,13 +108,14 @@ def high_quantity_checkpoint_job(
 def expiring_buffer_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
     folder: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
     ttl_us: int = 20_000_000, limit: int = 10,
 ) -> DataFrame:
     """Per-user buffer of recent cart events: entries expire ``ttl_us``
     after arrival and the buffer empties past ``limit`` entries; the buffer
     is checkpointed per user, so a restart continues where it stopped."""
     out = _out(spark, "expiring_buffer", out_dir)
-    events = dedup_stream(_source(spark, data_dir, "cart_events", folder)).where(
+    events = dedup_stream(_source(spark, data_dir, "cart_events", folder, max_files_per_trigger)).where(
         F.col("user_id").isNotNull()
     )
     buffers = expiring_buffer_stream(events, "user_id", "seq", "arrival_ts", ttl_us, limit)
@@ -128,11 +135,12 @@ def expiring_buffer_job(
 def keyed_step_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
     folder: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-SKU kind counts by a user step function whose state is kept in
     the state store across micro-batches and restarts."""
     out = _out(spark, "keyed_step", out_dir)
-    events = dedup_stream(_source(spark, data_dir, "cart_events", folder))
+    events = dedup_stream(_source(spark, data_dir, "cart_events", folder, max_files_per_trigger))
     schema = "seq bigint, sku string, kind_counts map<string,bigint>"
     stepped = step_stream(events.select("seq", "sku", "kind"), "sku", "seq", KindCounter("sku"), schema)
     query = (
@@ -149,24 +157,26 @@ def keyed_step_job(
 def cart_event_time_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
     folder: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Cart events per 3 s event-time window, late rows (500 ms watermark)
     dropped; closed windows are appended to ``closed`` as the watermark
     passes them. Returns every window's count once the input is consumed."""
     out = _out(spark, "cart_event_time", out_dir)
-    events = dedup_stream(_source(spark, data_dir, "cart_events", folder))
+    events = dedup_stream(_source(spark, data_dir, "cart_events", folder, max_files_per_trigger))
     finish(event_time_windows(events, f"{out}/windows", f"{out}/checkpoint", trigger=trigger))
     return window_totals(spark, f"{out}/windows").select("window_start", "window_end", "events")
 
 
 def threshold_alert_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
-    folder: str | None = None, trigger: dict | None = None, rules_dir: str | None = None,
+    folder: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, rules_dir: str | None = None,
 ) -> DataFrame:
     """Alerts on adds above the rule in force at their time; the rules table
     is read again for every micro-batch."""
     out = _out(spark, "threshold_alerts", out_dir)
-    events = dedup_stream(_source(spark, data_dir, "cart_events", folder))
+    events = dedup_stream(_source(spark, data_dir, "cart_events", folder, max_files_per_trigger))
 
     def alerts(batch: DataFrame) -> DataFrame:
         rules = read_table(batch.sparkSession, rules_dir or data_dir, "threshold_rules")
@@ -188,11 +198,12 @@ def threshold_alert_job(
 def sink_fanout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
     folder: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Delivers the distinct cart events to two sinks from one computation
     of each micro-batch; returns the first sink's rows."""
     out = _out(spark, "fanout", out_dir)
-    events = dedup_stream(_source(spark, data_dir, "cart_events", folder)).select(*CART_COLUMNS)
+    events = dedup_stream(_source(spark, data_dir, "cart_events", folder, max_files_per_trigger)).select(*CART_COLUMNS)
     sinks = [
         lambda batch, batch_id: write_batch(batch, f"{out}/first", batch_id),
         lambda batch, batch_id: write_batch(batch, f"{out}/second", batch_id),
@@ -204,10 +215,11 @@ def sink_fanout(
 def sink_console(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
     folder: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Prints the distinct cart events of the stream, every row, from the
     tasks holding them; returns the events that were printed."""
     out = _out(spark, "console", out_dir)
-    events = dedup_stream(_source(spark, data_dir, "cart_events", folder)).select(*CART_COLUMNS)
+    events = dedup_stream(_source(spark, data_dir, "cart_events", folder, max_files_per_trigger)).select(*CART_COLUMNS)
     finish(print_stream(events, f"{out}/checkpoint", trigger=trigger))
     return read_table(spark, data_dir, "cart_events").dropDuplicates(["seq"])

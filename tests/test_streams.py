@@ -38,7 +38,7 @@ def split_table(data_dir: str, name: str, folder: str, parts: int) -> list[str]:
     return files
 
 
-def staged(data_dir, name, scratch, parts=4):
+def staged(data_dir, name, scratch, parts=6):
     """Folder with the first half of the files; returns (folder, rest)."""
     all_dir = f"{scratch}/all"
     files = split_table(data_dir, name, all_dir, parts)
@@ -70,7 +70,7 @@ def test_stream_equals_batch_across_restart(spark, job, table, sql, floats, scra
     data_dir = f"{data_root()}/odd"
     live, rest = staged(data_dir, table, scratch_dir)
     out = f"{scratch_dir}/out"
-    kwargs = {"out_dir": out, "folder": live}
+    kwargs = {"out_dir": out, "folder": live, "max_files_per_trigger": 1}
     if job is streams.threshold_alert_job:
         kwargs["rules_dir"] = data_dir
     job(spark, data_dir, **kwargs)
