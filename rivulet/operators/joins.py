@@ -8,7 +8,7 @@ whose size was checked) instead of comparing all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.prefix import running
@@ -87,16 +87,15 @@ def rules_in_force(
     shuffled on the bucket.
     """
     width = _interval_us(bucket)
-    latest = rules.groupBy(effective).agg(
-        F.max_by(F.col(value), F.col("seq")).alias(value)
+    latest = rules.groupBy(F.unix_micros(F.col(effective)).alias("_from")).agg(
+        F.max_by(F.col(value), F.col("seq")).alias("_rule_value")
     )
-    w = Window.orderBy(effective)
     t_ev = F.unix_micros(F.col(ts))
-    ranges = latest.select(
-        F.unix_micros(F.col(effective)).alias("_from"),
-        F.unix_micros(F.lead(effective).over(w)).alias("_to"),
-        F.col(value).alias("_rule_value"),
-    )
+    # Each range ends where the next rule starts: a suffix minimum over the
+    # later start times, computed in two levels like any running value.
+    ranges = running(
+        latest, [], "_from", {"_to": ("min", F.col("_from"))}, exclusive=True, descending=True
+    ).select("_from", "_to", "_rule_value")
     spread = ranges.select(
         "_from",
         "_to",
