@@ -17,13 +17,35 @@ ROCKSDB_PROVIDER = (
 )
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors of a cluster, where
+    Python functions run in task workers (once per application)."""
+    sc = spark.sparkContext
+    if sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import os
+    import shutil
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="rivulet-pkg-"), "rivulet"), "zip", root, "rivulet"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Set the runtime options every job assumes.
 
     Times are UTC so that rendered instants and date arithmetic do not depend
     on the machine; adaptive execution is on so that shuffle partitions are
-    coalesced and skewed join partitions are split at run time.
+    coalesced and skewed join partitions are split at run time. On a
+    cluster the package is shipped to the executors.
     """
+    ship_package(spark)
     conf = spark.conf
     if conf.get("spark.sql.session.timeZone", None) != "UTC":
         conf.set("spark.sql.session.timeZone", "UTC")
