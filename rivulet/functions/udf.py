@@ -270,7 +270,16 @@ def seqs_of_window(key: tuple, rows: pd.DataFrame) -> list[dict]:
 
 class StepFunction:
     """A per-key step function: ``initial()`` gives a fresh state, and
-    ``step(state, row)`` returns the new state and the rows to emit."""
+    ``step(state, row)`` returns the new state and the rows to emit.
+
+    A step function whose effect on the state over a run of rows can be
+    summarised sets ``splittable`` and implements ``summarize(rows)`` and
+    ``combine(state, summary)``, such that folding ``step`` over the rows
+    from ``state`` ends in ``combine(state, summarize(rows))``. A key's rows
+    can then be folded in blocks in parallel.
+    """
+
+    splittable = False
 
     def initial(self) -> Any:
         raise NotImplementedError
@@ -278,6 +287,12 @@ class StepFunction:
     def step(self, state: Any, row: dict) -> tuple[Any, list[dict]]:
         raise NotImplementedError
 
+    def summarize(self, rows: pd.DataFrame) -> Any:
+        raise NotImplementedError
+
+    def combine(self, state: Any, summary: Any) -> Any:
+        raise NotImplementedError
+
 
 class KindCounter(StepFunction):
     """Example step function: a map from kind to its count so far, updated
@@ -289,12 +304,23 @@ class KindCounter(StepFunction):
     def initial(self) -> dict:
         return {}
 
+    splittable = True
+
     def step(self, state: dict, row: dict) -> tuple[dict, list[dict]]:
         kind = row["kind"]
         state = dict(state)
         state[kind] = state.get(kind, 0) + 1
         return state, [{"seq": row["seq"], self.key: row[self.key], "kind_counts": dict(state)}]
 
+    def summarize(self, rows: pd.DataFrame) -> dict:
+        return {k: int(v) for k, v in rows["kind"].value_counts().items()}
+
+    def combine(self, state: dict, summary: dict) -> dict:
+        out = dict(state)
+        for kind, n in summary.items():
+            out[kind] = out.get(kind, 0) + n
+        return out
+
 
 def fold_keyed(
     df: DataFrame,
@@ -302,22 +328,55 @@ def fold_keyed(
     order: str,
     fn: StepFunction,
     schema: str,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Run ``fn`` over each key's rows in ``order``, carrying its state.
 
-    A user step function is sequential by nature, so each key's rows are
-    folded in one task; keep the input narrow (select the needed columns
-    first).
+    A step function is sequential, so by default each key's rows are folded
+    in one task; keep the input narrow (select the needed columns first).
+    When ``fn`` is splittable, a key's rows are cut into ranges of ``order``
+    instead: every ``(key, range)`` summarises its rows in parallel, the
+    summaries are chained per key over the small table of ranges to give
+    each range its starting state, and each range is then folded on its own.
     """
-
     names = _parse_datatype_string(schema).names
 
-    def run(_key: tuple, rows: pd.DataFrame) -> list[dict]:
-        state = fn.initial()
+    def run_from(state: Any, rows: pd.DataFrame) -> list[dict]:
         out: list[dict] = []
         for row in rows.to_dict("records"):
             state, emitted = fn.step(state, row)
             out.extend(emitted)
         return out
 
-    return map_groups(df, [key], run, schema, order=[order])
+    if not fn.splittable:
+        return map_groups(df, [key], lambda _k, rows: run_from(fn.initial(), rows), schema, order=[order])
+
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.prefix import default_buckets, range_buckets
+
+    staged = df.withColumn("_b", range_buckets(df, order, buckets or default_buckets(df)))
+    key_type = df.schema[key].dataType.simpleString()
+
+    def summarize(k: tuple, rows: pd.DataFrame) -> list[dict]:
+        return [{key: k[0], "_b": int(k[1]), "_summary": pickle.dumps(fn.summarize(rows))}]
+
+    summaries = map_groups(staged, [key, "_b"], summarize, f"{key} {key_type}, _b bigint, _summary binary")
+
+    def chain(k: tuple, rows: pd.DataFrame) -> list[dict]:
+        state, out = fn.initial(), []
+        for b, blob in zip(rows["_b"].tolist(), rows["_summary"].tolist()):
+            out.append({key: k[0], "_b": int(b), "_state": pickle.dumps(state)})
+            state = fn.combine(state, pickle.loads(blob))
+        return out
+
+    starts = map_groups(summaries, [key], chain, f"{key} {key_type}, _b bigint, _state binary", order=["_b"])
+
+    def fold(_k: tuple, rows: pd.DataFrame) -> list[dict]:
+        state = pickle.loads(rows["_state"].iloc[0])
+        return run_from(state, rows.drop(columns=["_b", "_state"]))
+
+    return map_groups(
+        staged.join(starts, [key, "_b"]).select(*df.columns, "_b", "_state"),
+        [key, "_b"], fold, schema, order=[order],
+    ).select(*[F.col(n) for n in names])

@@ -186,3 +186,19 @@ def test_record_text(spark):
         "ShoppingCartEvent{userId='u', time=2022-02-02T00:03:16Z, sku='S', quantity=3}",
     ]
     assert df.select(iso_instant("ts").alias("i")).first().i == "2022-02-02T00:03:16.789Z"
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 13])
+def test_split_step_function_matches_sequential(spark, small_dir, buckets):
+    from rivulet.functions.udf import KindCounter, fold_keyed
+    from rivulet.plans import cart
+
+    events = cart.cart_events(spark, small_dir).select("seq", "sku", "kind")
+    schema = "seq bigint, sku string, kind_counts map<string,bigint>"
+
+    class Sequential(KindCounter):
+        splittable = False
+
+    split = {r.seq: dict(r.kind_counts) for r in fold_keyed(events, "sku", "seq", KindCounter("sku"), schema, buckets).collect()}
+    whole = {r.seq: dict(r.kind_counts) for r in fold_keyed(events, "sku", "seq", Sequential("sku"), schema).collect()}
+    assert split == whole and len(split) == events.count()
