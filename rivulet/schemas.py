@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     FloatType,
     IntegerType,
     LongType,
@@ -93,5 +92,3 @@ TABLES: dict[str, StructType] = {
     "text_lines": TEXT_LINES,
     "number_feed": NUMBER_FEED,
 }
-
-EVEN_FLAG = BooleanType()
