@@ -27,13 +27,11 @@ def _start(df: DataFrame, each_batch, checkpoint: str, trigger: dict | None) ->
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _previous_max(spark: SparkSession, root: str, batch_id: int):
-    if not path_exists(spark, root):
-        return None
-    row = (
-        spark.read.parquet(root).where(F.col("batch") < batch_id).agg(F.max("m").alias("m")).first()
-    )
-    return row.m if row else None
+def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
+
+
+_OPEN_SCHEMA = "window_start timestamp, window_end timestamp, events bigint"
 
 
 def event_time_windows(
@@ -50,17 +48,23 @@ def event_time_windows(
     exact per-row rule (the watermark after each row is the greatest event
     time of the rows before it, in ``order``, minus ``delay_ms``).
 
-    The greatest event time is carried from batch to batch in
-    ``root/_max``; each batch appends its on-time counts per window to
-    ``root/partial`` and the windows that closed during the batch, with
-    their final counts, to ``root/closed``. Micro-batches must arrive in
-    ``order``. :func:`window_totals` gives every window's count, including
+    Batch ``n`` reads the state batch ``n - 1`` left - the greatest event
+    time so far (``root/_max``) and the counts of windows still open
+    (``root/open``) - adds its own on-time rows, appends the windows its
+    watermark closed to ``root/closed`` and writes the new state. A row is
+    only counted while its window is open, so the open windows are the few
+    within the tolerated disorder of the newest event time, and each batch's
+    work does not grow with the age of the stream. Micro-batches must arrive
+    in ``order``. :func:`window_totals` gives every window's count, including
     windows still open when the input ends.
     """
+    delay = F.expr(f"INTERVAL {delay_ms} MILLISECONDS")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _previous_max(spark, f"{root}/_max", batch_id)
+        prev_max_df = _read_if_exists(spark, f"{root}/_max/batch={batch_id - 1}", "m timestamp")
+        prev = prev_max_df.first().m if prev_max_df is not None else None
+        prev_open = _read_if_exists(spark, f"{root}/open/batch={batch_id - 1}", _OPEN_SCHEMA)
         initial = F.lit(prev).cast("timestamp") if prev is not None else None
         replayed = with_watermark_replay(
             batch.select(order, ts), ts, order, size, delay_ms, initial_max=initial
@@ -71,21 +75,22 @@ def event_time_windows(
                 .groupBy("window_start", "window_end")
                 .agg(F.count(F.lit(1)).alias("events"))
             )
-            write_batch(counts, f"{root}/partial", batch_id)
+            if prev_open is not None:
+                counts = counts.unionByName(prev_open).groupBy("window_start", "window_end").agg(
+                    F.sum("events").alias("events")
+                )
             new_max = replayed.agg(F.max(ts).alias("m")).first().m
             if prev is not None and (new_max is None or prev > new_max):
                 new_max = prev
-            write_batch(
-                spark.createDataFrame([(new_max,)], "m timestamp"), f"{root}/_max", batch_id
-            )
+            counts = counts.persist()
             if new_max is not None:
-                upper = F.lit(new_max).cast("timestamp") - F.expr(f"INTERVAL {delay_ms} MILLISECONDS")
-                closed = F.col("window_end") <= upper
-                if prev is not None:
-                    lower = F.lit(prev).cast("timestamp") - F.expr(f"INTERVAL {delay_ms} MILLISECONDS")
-                    closed = closed & (F.col("window_end") > lower)
-                totals = window_totals(spark, root).where(closed)
-                write_batch(totals, f"{root}/closed", batch_id)
+                closed = F.col("window_end") <= F.lit(new_max).cast("timestamp") - delay
+            else:
+                closed = F.lit(False)
+            write_batch(counts.where(closed), f"{root}/closed", batch_id)
+            write_batch(counts.where(~closed), f"{root}/open", batch_id)
+            write_batch(spark.createDataFrame([(new_max,)], "m timestamp"), f"{root}/_max", batch_id)
+            counts.unpersist()
         finally:
             replayed.unpersist()
 
@@ -113,12 +118,17 @@ def watermarked_window_counts(
 
 
 def window_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Every window's count of on-time rows, summed over all batches."""
-    return (
-        spark.read.parquet(f"{root}/partial")
-        .groupBy("window_start", "window_end")
-        .agg(F.sum("events").alias("events"))
-    )
+    """Every window's count of on-time rows: the closed windows of all
+    batches and the windows the last batch left open."""
+    closed = spark.read.schema(_OPEN_SCHEMA + ", batch bigint").parquet(f"{root}/closed")
+    # Every batch writes one row of state, so the state table names the last batch.
+    last = spark.read.schema("m timestamp, batch bigint").parquet(f"{root}/_max").agg(F.max("batch")).first()[0]
+    totals = closed.drop("batch")
+    if last is not None:
+        totals = totals.unionByName(
+            spark.read.schema(_OPEN_SCHEMA).parquet(f"{root}/open/batch={last}")
+        )
+    return totals
 
 
 def lookup_per_batch(
