@@ -66,8 +66,10 @@ def event_time_windows(
         prev = prev_max_df.first().m if prev_max_df is not None else None
         prev_open = _read_if_exists(spark, f"{root}/open/batch={batch_id - 1}", _OPEN_SCHEMA)
         initial = F.lit(prev).cast("timestamp") if prev is not None else None
+        # The batch is read by several actions; compute it once.
+        rows = batch.select(order, ts).persist()
         replayed = with_watermark_replay(
-            batch.select(order, ts), ts, order, size, delay_ms, initial_max=initial
+            rows, ts, order, size, delay_ms, initial_max=initial
         ).persist()
         try:
             counts = (
@@ -93,6 +95,7 @@ def event_time_windows(
             counts.unpersist()
         finally:
             replayed.unpersist()
+            rows.unpersist()
 
     return _start(stream, each_batch, checkpoint, trigger)
 
