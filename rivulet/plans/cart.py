@@ -112,8 +112,8 @@ def overflow_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
 def overflow_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's user buffer (emptied past ten entries) as a line of
     record texts."""
-    events = user_cart_events(spark, data_dir)
-    counted = running_count(events, "user_id", "seq", "_n")
+    events = raw_cart_events(spark, data_dir).where(F.col("user_id").isNotNull())
+    counted = running_count(events, "user_id", "seq", "_n", distinct_on="seq")
     buffers = overflow_buffer_contents(
         counted, "user_id", "seq", "_n", cart_record(), BUFFER_LIMIT, "_records"
     )

@@ -21,7 +21,7 @@ from rivulet.operators.windows import (
     sessions,
     window_counts,
 )
-from rivulet.session import configure
+from rivulet.session import configure, materialize
 from rivulet.sinks.console import print_rows
 from rivulet.sources.tables import read_table
 
@@ -111,7 +111,8 @@ def busiest_registration_window(
     the busiest window (the latest on a tie)."""
     counts = sliding_count_filtered(spark, data_dir)
     if show:
-        counts = counts.persist()
+        # Written once, then both printed and ranked from the table.
+        counts = materialize(counts, "busiest_registration_window")
         print_rows(counts)
     return busiest_window(counts, "registrations")
 
