@@ -358,7 +358,7 @@ def alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference results in SQL, over views named after the tables.
+# Expected results in SQL, over views named after the tables.
 
 _CARTS = "WITH e AS (SELECT DISTINCT * FROM cart_events)"
 _USER_CARTS = "WITH e AS (SELECT DISTINCT * FROM cart_events WHERE user_id IS NOT NULL)"

@@ -149,7 +149,7 @@ def number_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(f"{run_dir}/lines").select(F.col("value").alias("line"))
 
 
-# Reference results in SQL, over views named after the tables.
+# Expected results in SQL, over views named after the tables.
 
 MAP_PROJECT_SQL = "SELECT seq, value * 2 AS doubled FROM number_feed"
 

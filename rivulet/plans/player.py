@@ -159,7 +159,7 @@ def event_ms(ts: str) -> F.Column:
     return F.unix_millis(event_time(ts))
 
 
-# Reference results in SQL, over views named after the tables.
+# Expected results in SQL, over views named after the tables.
 
 _EVENTS = "WITH e AS (SELECT DISTINCT * FROM player_events)"
 

@@ -116,5 +116,5 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, float_cols=()) -> None:
 
 def check_against_sql(spark_df, data_dir: str, sql: str, float_cols=()) -> None:
     expected = duck(data_dir).sql(sql).df()
-    assert len(expected) > 0, "reference query returned no rows"
+    assert len(expected) > 0, "expected-results query returned no rows"
     assert_same_rows(spark_df, expected, float_cols)
