@@ -202,3 +202,23 @@ def test_split_step_function_matches_sequential(spark, small_dir, buckets):
     split = {r.seq: dict(r.kind_counts) for r in fold_keyed(events, "sku", "seq", KindCounter("sku"), schema, buckets).collect()}
     whole = {r.seq: dict(r.kind_counts) for r in fold_keyed(events, "sku", "seq", Sequential("sku"), schema).collect()}
     assert split == whole and len(split) == events.count()
+
+
+def test_keyed_upsert_nulls_overwrite_and_rerun_is_idempotent(spark, scratch_dir):
+    from rivulet.sinks.keyed import merge_latest, versions
+
+    # Made-up person writes: four people, then a later write for one of
+    # them with no city.
+    writes = from_rows(
+        spark,
+        [(1, "Anna", 30, "Riga"), (2, "Boris", 41, "Tartu"), (3, "Chen", 25, "Oslo"),
+         (4, "Dana", 35, "Bern"), (5, "Boris", 42, None)],
+        "seq bigint, name string, age int, city string",
+    )
+    root = f"{scratch_dir}/persons"
+    first = sorted(merge_latest(spark, root, writes, ["name"], "seq").select("name", "age", "city").collect())
+    again = sorted(merge_latest(spark, root, writes, ["name"], "seq").select("name", "age", "city").collect())
+    assert first == again
+    assert len(first) == 4
+    assert [r for r in first if r.name == "Boris"][0].city is None
+    assert versions(spark, root) == ["v00001", "v00002"]
