@@ -23,7 +23,7 @@ from rivulet.session import configure, new_run_dir
 from rivulet.sources.tables import read_table, stream_folder, stream_table
 from rivulet.streaming.ingest import dedup_stream, ingest, read_batches, write_batch
 from rivulet.streaming.jobs import event_time_windows, fan_out, lookup_per_batch, print_stream, window_totals
-from rivulet.streaming.runner import finish
+from rivulet.streaming.runner import finish, state_partitions
 from rivulet.streaming.stateful import expiring_buffer_stream, running_count_stream, step_stream
 
 CART_COLUMNS = ["seq", "kind", "user_id", "ts", "arrival_ts", "sku", "quantity"]
@@ -94,13 +94,14 @@ def high_quantity_checkpoint_job(
         F.col("user_id").isNotNull() & (F.col("kind") == "add") & (F.col("quantity") > threshold)
     )
     counted = running_count_stream(adds, "user_id", "seq", "high_adds")
-    query = (
-        counted.writeStream.format("parquet")
-        .option("path", f"{out}/table")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    with state_partitions(spark):
+        query = (
+            counted.writeStream.format("parquet")
+            .option("path", f"{out}/table")
+            .option("checkpointLocation", f"{out}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
     finish(query)
     return spark.read.schema("seq bigint, user_id string, high_adds bigint").parquet(f"{out}/table")
 
@@ -119,13 +120,14 @@ def expiring_buffer_job(
         F.col("user_id").isNotNull()
     )
     buffers = expiring_buffer_stream(events, "user_id", "seq", "arrival_ts", ttl_us, limit)
-    query = (
-        buffers.writeStream.format("parquet")
-        .option("path", f"{out}/table")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    with state_partitions(spark):
+        query = (
+            buffers.writeStream.format("parquet")
+            .option("path", f"{out}/table")
+            .option("checkpointLocation", f"{out}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
     finish(query)
     return spark.read.schema(
         "seq bigint, user_id string, buffer_size int, buffer_seqs array<bigint>"
@@ -143,13 +145,14 @@ def keyed_step_job(
     events = dedup_stream(_source(spark, data_dir, "cart_events", folder, max_files_per_trigger))
     schema = "seq bigint, sku string, kind_counts map<string,bigint>"
     stepped = step_stream(events.select("seq", "sku", "kind"), "sku", "seq", KindCounter("sku"), schema)
-    query = (
-        stepped.writeStream.format("parquet")
-        .option("path", f"{out}/table")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    with state_partitions(spark):
+        query = (
+            stepped.writeStream.format("parquet")
+            .option("path", f"{out}/table")
+            .option("checkpointLocation", f"{out}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
     finish(query)
     return spark.read.schema(schema).parquet(f"{out}/table")
 

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.streaming.runner import state_partitions
+
 
 def dedup_stream(
     df: DataFrame, key: str = "seq", arrival: str = "arrival_ts", delay: str = "10 minutes"
@@ -63,4 +65,5 @@ def ingest(
             batch.unpersist()
 
     writer = checked.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_partitions(stream.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()

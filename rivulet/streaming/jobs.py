@@ -18,13 +18,15 @@ from rivulet.operators.event_time import with_watermark_replay
 from rivulet.sinks.console import print_rows
 from rivulet.sinks.keyed import path_exists
 from rivulet.streaming.ingest import write_batch
+from rivulet.streaming.runner import state_partitions
 
 BatchSink = Callable[[DataFrame, int], None]
 
 
 def _start(df: DataFrame, each_batch, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = df.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_partitions(df.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:

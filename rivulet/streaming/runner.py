@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 DEFAULT_TIMEOUT_S = 600
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start streams inside this block with ``n`` state partitions (default:
+    the application's parallelism, i.e. its cores).
+
+    A stream fixes its number of state partitions when it first starts (the
+    session is cloned at start and the value is kept in the checkpoint), so
+    the session's own shuffle setting is restored as soon as the block ends.
+    Hundreds of state partitions for a stream that a few cores serve would
+    make every micro-batch open hundreds of state stores.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def finish(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
     """Wait for an ``availableNow`` query to drain its input, then stop it.
     Raises the query's failure, or a timeout error if it is still running."""
@@ -28,14 +50,15 @@ def to_table(
 ) -> None:
     """Append a stream to a Parquet table until the available input is
     consumed. The file sink commits each micro-batch with the checkpoint."""
-    query = (
-        df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode(output_mode)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(df.sparkSession):
+        query = (
+            df.writeStream.format("parquet")
+            .option("path", path)
+            .option("checkpointLocation", checkpoint)
+            .outputMode(output_mode)
+            .trigger(availableNow=True)
+            .start()
+        )
     finish(query, timeout_s)
 
 
