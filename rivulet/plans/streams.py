@@ -42,6 +42,20 @@ def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or new_run_dir(spark, job)
 
 
+def _to_table(df: DataFrame, out: str, trigger: dict | None) -> None:
+    """Append a stream to ``out/table`` (Parquet, committed with the
+    checkpoint in ``out/checkpoint``) and wait for the available input."""
+    with state_partitions(df.sparkSession):
+        query = (
+            df.writeStream.format("parquet")
+            .option("path", f"{out}/table")
+            .option("checkpointLocation", f"{out}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
+    finish(query)
+
+
 def ingest_cart_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
     folder: str | None = None, trigger: dict | None = None,
@@ -94,15 +108,7 @@ def high_quantity_checkpoint_job(
         F.col("user_id").isNotNull() & (F.col("kind") == "add") & (F.col("quantity") > threshold)
     )
     counted = running_count_stream(adds, "user_id", "seq", "high_adds")
-    with state_partitions(spark):
-        query = (
-            counted.writeStream.format("parquet")
-            .option("path", f"{out}/table")
-            .option("checkpointLocation", f"{out}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
-    finish(query)
+    _to_table(counted, out, trigger)
     return spark.read.schema("seq bigint, user_id string, high_adds bigint").parquet(f"{out}/table")
 
 
@@ -120,15 +126,7 @@ def expiring_buffer_job(
         F.col("user_id").isNotNull()
     )
     buffers = expiring_buffer_stream(events, "user_id", "seq", "arrival_ts", ttl_us, limit)
-    with state_partitions(spark):
-        query = (
-            buffers.writeStream.format("parquet")
-            .option("path", f"{out}/table")
-            .option("checkpointLocation", f"{out}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
-    finish(query)
+    _to_table(buffers, out, trigger)
     return spark.read.schema(
         "seq bigint, user_id string, buffer_size int, buffer_seqs array<bigint>"
     ).parquet(f"{out}/table")
@@ -145,15 +143,7 @@ def keyed_step_job(
     events = dedup_stream(_source(spark, data_dir, "cart_events", folder, max_files_per_trigger))
     schema = "seq bigint, sku string, kind_counts map<string,bigint>"
     stepped = step_stream(events.select("seq", "sku", "kind"), "sku", "seq", KindCounter("sku"), schema)
-    with state_partitions(spark):
-        query = (
-            stepped.writeStream.format("parquet")
-            .option("path", f"{out}/table")
-            .option("checkpointLocation", f"{out}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
-    finish(query)
+    _to_table(stepped, out, trigger)
     return spark.read.schema(schema).parquet(f"{out}/table")
 
 
