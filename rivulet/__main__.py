@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
@@ -50,7 +51,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data folder; see --list")
-    spark = SparkSession.builder.appName(f"rivulet {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"rivulet {args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = registry[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
