@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.prefix import running
@@ -151,47 +151,50 @@ def count_trigger_global(
     )
 
 
+def _numbered_in_window(
+    df: DataFrame, ts: str, size: str, order: str, distinct_on: str | None
+) -> DataFrame:
+    """Each row's window and its number within the window in ``order``,
+    from the two-level running count, so a window holding a large share of
+    the rows is still numbered by many tasks."""
+    w = _window(ts, size, None)
+    staged = df.select(w.start.alias("window_start"), w.end.alias("window_end"), order)
+    return running(
+        staged, ["window_start", "window_end"], order, {"_rn": ("sum", F.lit(1).cast("long"))},
+        distinct_on=distinct_on,
+    )
+
+
 def count_trigger_window(
-    df: DataFrame, ts: str, size: str, order: str, every: int
+    df: DataFrame, ts: str, size: str, order: str, every: int, distinct_on: str | None = None
 ) -> DataFrame:
     """Within each tumbling window, fires after every ``every``-th row (in
     ``order``) with the count so far; the remainder and the window end fire
-    nothing. Rows are partitioned by window, so a task holds one window."""
-    w = _window(ts, size, None)
-    staged = df.select(
-        w.start.alias("window_start"), w.end.alias("window_end"), order
-    )
-    rn = F.row_number().over(
-        Window.partitionBy("window_start", "window_end").orderBy(order)
-    )
-    return (
-        staged.withColumn("fired_count", rn.cast("long"))
-        .where(F.col("fired_count") % every == 0)
-        .select("window_start", "window_end", "fired_count")
+    nothing. Rows repeating ``distinct_on`` are copies and count once."""
+    numbered = _numbered_in_window(df, ts, size, order, distinct_on)
+    return numbered.where(F.col("_rn") % every == 0).select(
+        "window_start", "window_end", F.col("_rn").alias("fired_count")
     )
 
 
 def count_trigger_purging(
-    df: DataFrame, ts: str, size: str, order: str, every: int
+    df: DataFrame, ts: str, size: str, order: str, every: int, distinct_on: str | None = None
 ) -> DataFrame:
     """Within each tumbling window, cuts rows (in ``order``) into consecutive
     chunks of ``every`` and fires once per complete chunk; an incomplete last
     chunk is dropped. Output: ``window_start, window_end, chunk, events,
-    first_seq``."""
-    w = _window(ts, size, None)
-    staged = df.select(
-        w.start.alias("window_start"), w.end.alias("window_end"), order
+    first_seq`` (the chunk's first ``order`` value). Rows repeating
+    ``distinct_on`` are copies and count once."""
+    numbered = _numbered_in_window(df, ts, size, order, distinct_on)
+    keys = ["window_start", "window_end", "chunk"]
+    firsts = numbered.where(F.col("_rn") % every == 1 % every).select(
+        "window_start", "window_end",
+        ((F.col("_rn") - 1) / every + 1).cast("long").alias("chunk"),
+        F.col(order).alias("first_seq"),
     )
-    spec = Window.partitionBy("window_start", "window_end").orderBy(order)
-    return (
-        staged.withColumn("_rn", F.row_number().over(spec))
-        .withColumn("first_seq", F.lag(order, every - 1).over(spec))
-        .where(F.col("_rn") % every == 0)
-        .select(
-            "window_start",
-            "window_end",
-            (F.col("_rn") / every).cast("long").alias("chunk"),
-            F.lit(every).cast("long").alias("events"),
-            "first_seq",
-        )
+    fired = numbered.where(F.col("_rn") % every == 0).select(
+        "window_start", "window_end", (F.col("_rn") / every).cast("long").alias("chunk"),
+    )
+    return fired.join(firsts, keys).select(
+        *keys, F.lit(every).cast("long").alias("events"), "first_seq"
     )

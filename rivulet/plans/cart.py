@@ -168,13 +168,17 @@ def arrival_time_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_count_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """In each 5 s arrival-time window, fire at every fifth event."""
-    return count_trigger_window(cart_events(spark, data_dir), "arrival_ts", "5 seconds", "seq", 5)
+    return count_trigger_window(
+        raw_cart_events(spark, data_dir), "arrival_ts", "5 seconds", "seq", 5, distinct_on="seq"
+    )
 
 
 def arrival_purging_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """In each 5 s arrival-time window, one firing per complete chunk of
     five events."""
-    return count_trigger_purging(cart_events(spark, data_dir), "arrival_ts", "5 seconds", "seq", 5)
+    return count_trigger_purging(
+        raw_cart_events(spark, data_dir), "arrival_ts", "5 seconds", "seq", 5, distinct_on="seq"
+    )
 
 
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
