@@ -74,6 +74,7 @@ def rules_in_force(
     value: str,
     default: Column,
     bucket: str = "1 hour",
+    broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Adds ``value`` of the rule in force at each event's ``ts``: the rule
     with the greatest ``effective`` time at or before it, the higher ``seq``
@@ -83,8 +84,8 @@ def rules_in_force(
     cover; events find their range by an equi-join on the bucket plus the
     range condition. The last rule is open-ended, so an event later than the
     last rule's bucket looks in that bucket. The spread rules are broadcast
-    when their row count is checked to be small, otherwise both sides are
-    shuffled on the bucket.
+    when their row count is checked to be at most ``broadcast_rows``,
+    otherwise both sides are shuffled on the bucket.
     """
     width = _interval_us(bucket)
     latest = rules.groupBy(F.unix_micros(F.col(effective)).alias("_from")).agg(
@@ -107,7 +108,7 @@ def rules_in_force(
             )
         ).alias("_tb"),
     )
-    small = fits_broadcast(spread)
+    small = fits_broadcast(spread, broadcast_rows)
     last_bucket = spread.agg(F.max("_tb")).first()[0] if small else spread.agg(F.max("_tb")).scalar()
     if small:
         spread = F.broadcast(spread)

@@ -222,3 +222,15 @@ def test_keyed_upsert_nulls_overwrite_and_rerun_is_idempotent(spark, scratch_dir
     assert len(first) == 4
     assert [r for r in first if r.name == "Boris"][0].city is None
     assert versions(spark, root) == ["v00001", "v00002"]
+
+
+def test_rules_in_force_shuffled_path_matches_broadcast(spark, small_dir):
+    from rivulet.plans import cart
+    from rivulet.sources.tables import read_table
+
+    adds = cart.user_cart_events(spark, small_dir).where("kind = 'add' AND quantity IS NOT NULL")
+    rules = read_table(spark, small_dir, "threshold_rules")
+    broadcast = rules_in_force(adds, rules, "ts", "effective_ts", "threshold", F.lit(0))
+    shuffled = rules_in_force(adds, rules, "ts", "effective_ts", "threshold", F.lit(0), broadcast_rows=0)
+    key = ["seq", "threshold"]
+    assert sorted(broadcast.select(*key).collect()) == sorted(shuffled.select(*key).collect())
