@@ -20,20 +20,24 @@ ROCKSDB_PROVIDER = (
 _SHIPPED: set[str] = set()
 
 
+def package_archive(folder: str) -> str:
+    """Zip this package into ``folder`` (on the machine submitting the job)
+    and return the archive's path."""
+    import os
+    import shutil
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    return shutil.make_archive(os.path.join(folder, "rivulet"), "zip", root, "rivulet")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors of a cluster, where
-    Python functions run in task workers (once per application)."""
+    Python functions run in task workers (once per application). Spark
+    copies the archive to every executor."""
     sc = spark.sparkContext
     if sc.master.startswith("local") or sc.applicationId in _SHIPPED:
         return
-    import os
-    import shutil
-
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    archive = shutil.make_archive(
-        os.path.join(tempfile.mkdtemp(prefix="rivulet-pkg-"), "rivulet"), "zip", root, "rivulet"
-    )
-    sc.addPyFile(archive)
+    sc.addPyFile(package_archive(tempfile.mkdtemp(prefix="rivulet-pkg-")))
     _SHIPPED.add(sc.applicationId)
 
 
