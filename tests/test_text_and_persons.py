@@ -75,3 +75,17 @@ def test_person_upsert(spark, folder):
     data_dir = f"{data_root()}/{folder}"
     check_against_sql(persons.latest_persons(spark, data_dir), data_dir, persons.LATEST_PERSONS_SQL)
     check_against_sql(persons.person_upsert_job(spark, data_dir), data_dir, persons.LATEST_PERSONS_SQL)
+
+
+def test_stream_foreach_sends_every_line(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from rivulet.sinks.foreach import file_connections, stream_lines_to
+    from rivulet.sources.tables import stream_table
+
+    received = f"{scratch_dir}/received"
+    stream = stream_table(spark, small_dir, "text_lines")
+    finish(stream_lines_to(stream, F.col("value"), file_connections(received), f"{scratch_dir}/ckpt"))
+    got = Counter(r.value for r in text.read_lines(spark, received).collect())
+    want = Counter(r.value for r in text.text_lines(spark, small_dir).collect())
+    assert got == want
