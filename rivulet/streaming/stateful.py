@@ -37,7 +37,8 @@ class RunningCount(StatefulProcessor):
         self.count = handle.getValueState("count", "count bigint")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        seen = self.count.get()[0] if self.count.exists() else 0
+        stored = self.count.get()
+        seen = stored[0] if stored is not None else 0
         batch = pd.concat(list(rows)).sort_values(self.order)
         counts = seen + pd.Series(range(1, len(batch) + 1), index=batch.index)
         self.count.update((int(counts.iloc[-1]),))
@@ -63,11 +64,8 @@ class ExpiringBuffer(StatefulProcessor):
         self.buffer = handle.getValueState("buffer", "seqs array<bigint>, arrivals array<bigint>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        if self.buffer.exists():
-            seqs, arrivals = self.buffer.get()
-            entries = list(zip(list(seqs), list(arrivals)))
-        else:
-            entries = []
+        stored = self.buffer.get()
+        entries = list(zip(list(stored[0]), list(stored[1]))) if stored is not None else []
         batch = pd.concat(list(rows)).sort_values(self.order)
         sizes, contents = [], []
         for seq, t in zip(batch[self.order].tolist(), batch[self.arrival_us].tolist()):
@@ -102,7 +100,8 @@ class StepProcessor(StatefulProcessor):
         self.state = handle.getValueState("state", "blob binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        state = pickle.loads(self.state.get()[0]) if self.state.exists() else self.fn.initial()
+        stored = self.state.get()
+        state = pickle.loads(stored[0]) if stored is not None else self.fn.initial()
         out: list[dict] = []
         for row in pd.concat(list(rows)).sort_values(self.order).to_dict("records"):
             state, emitted = self.fn.step(state, row)
