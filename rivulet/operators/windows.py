@@ -186,15 +186,10 @@ def count_trigger_purging(
     first_seq`` (the chunk's first ``order`` value). Rows repeating
     ``distinct_on`` are copies and count once."""
     numbered = _numbered_in_window(df, ts, size, order, distinct_on)
-    keys = ["window_start", "window_end", "chunk"]
-    firsts = numbered.where(F.col("_rn") % every == 1 % every).select(
-        "window_start", "window_end",
-        ((F.col("_rn") - 1) / every + 1).cast("long").alias("chunk"),
-        F.col(order).alias("first_seq"),
+    chunk = (F.floor((F.col("_rn") - 1) / every) + 1).cast("long").alias("chunk")
+    chunks = numbered.groupBy("window_start", "window_end", chunk).agg(
+        F.count(F.lit(1)).alias("events"), F.min(order).alias("first_seq")
     )
-    fired = numbered.where(F.col("_rn") % every == 0).select(
-        "window_start", "window_end", (F.col("_rn") / every).cast("long").alias("chunk"),
-    )
-    return fired.join(firsts, keys).select(
-        *keys, F.lit(every).cast("long").alias("events"), "first_seq"
+    return chunks.where(F.col("events") == every).select(
+        "window_start", "window_end", "chunk", "events", "first_seq"
     )
