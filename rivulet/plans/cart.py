@@ -550,3 +550,21 @@ ALERT_LINES_SQL = f"""SELECT seq, 'User ' || user_id || ' attempting to purchase
   || CAST(quantity AS VARCHAR) || ' items of ' || sku || ' when threshold is '
   || CAST(threshold AS VARCHAR) AS line
 FROM ({THRESHOLD_ALERTS_SQL})"""
+
+# Java's String.hashCode over UTF-16 code units (code points above U+FFFF
+# become surrogate pairs), kept modulo 2^32 and then read as signed.
+JAVA_HASH_PARTITIONS_SQL = """WITH e AS (SELECT DISTINCT seq, user_id FROM cart_events
+  WHERE user_id IS NOT NULL),
+u AS (SELECT seq, user_id, flatten(list_transform(
+        list_filter(string_split(user_id, ''), lambda c: c <> ''),
+        lambda c: CASE WHEN unicode(c) > 65535
+          THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+          ELSE [unicode(c)] END)) AS units
+      FROM e),
+h AS (SELECT seq, user_id,
+        list_reduce(list_prepend(0::BIGINT, units), lambda acc, x: (acc * 31 + x) % 4294967296) AS hu
+      FROM u)
+SELECT seq, user_id,
+  CAST(CASE WHEN hu >= 2147483648 THEN hu - 4294967296 ELSE hu END AS INTEGER) AS user_hash,
+  CAST(hu % 4 AS INTEGER) AS partition
+FROM h"""

@@ -47,3 +47,11 @@ def test_users_share_one_partition(spark, odd_dir):
     assert out.where(F.col("part") != F.spark_partition_id()).count() == 0
     nulls = out.where(F.col("user_id").isNull()).select("part").distinct().count()
     assert nulls <= 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_partitions_match_sql(spark, folder):
+    from conftest import check_against_sql
+
+    data_dir = f"{data_root()}/{folder}"
+    check_against_sql(cart.java_hash_partitions(spark, data_dir), data_dir, cart.JAVA_HASH_PARTITIONS_SQL)
