@@ -568,3 +568,21 @@ SELECT seq, user_id,
   CAST(CASE WHEN hu >= 2147483648 THEN hu - 4294967296 ELSE hu END AS INTEGER) AS user_hash,
   CAST(hu % 4 AS INTEGER) AS partition
 FROM h"""
+
+# The expiring overflow buffer as a fold: one recursion step per position,
+# all users at once; the buffer is a list of (seq, arrival in µs).
+EXPIRING_BUFFER_SQL = """WITH RECURSIVE e AS (
+  SELECT DISTINCT seq, user_id, epoch_us(arrival_ts) AS t FROM cart_events WHERE user_id IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS rn FROM e),
+r(user_id, rn, seq, buf) AS (
+  SELECT user_id, rn, seq, [{'s': seq, 't': t}] FROM n WHERE rn = 1
+  UNION ALL
+  SELECT n.user_id, n.rn, n.seq,
+    CASE WHEN len(list_filter(r.buf, lambda x: x.t > n.t - 20000000)) + 1 > 10
+      THEN list_filter(r.buf, lambda x: false)
+      ELSE list_append(list_filter(r.buf, lambda x: x.t > n.t - 20000000), {'s': n.seq, 't': n.t})
+    END
+  FROM r JOIN n ON n.user_id = r.user_id AND n.rn = r.rn + 1)
+SELECT seq, user_id, CAST(len(buf) AS INTEGER) AS buffer_size,
+  list_transform(buf, lambda x: x.s) AS buffer_seqs
+FROM r"""

@@ -112,3 +112,11 @@ def test_out_of_order_arrivals_use_exact_fold(spark):
     }
     pdf = df.selectExpr("seq", "user_id", "unix_micros(arrival_ts) AS t").toPandas()
     assert got == brute_force(pdf, 20_000_000, 3)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_sql(spark, folder):
+    from conftest import check_against_sql
+
+    data_dir = f"{data_root()}/{folder}"
+    check_against_sql(cart.expiring_overflow_buffer(spark, data_dir), data_dir, cart.EXPIRING_BUFFER_SQL)
