@@ -53,16 +53,19 @@ BUFFER_LIMIT = 10
 
 
 def cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart events, one row per event (redelivered copies dropped)."""
     configure(spark)
     return distinct_events(read_table(spark, data_dir, "cart_events"))
 
 
 def catalog_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product views, one row per event (redelivered copies dropped)."""
     configure(spark)
     return distinct_events(read_table(spark, data_dir, "catalog_views"))
 
 
 def user_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart events that carry a user."""
     return cart_events(spark, data_dir).where(F.col("user_id").isNotNull())
 
 
@@ -191,6 +194,8 @@ def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_replay(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
+    """Cart events with their 3 s window, the watermark left by earlier
+    events and whether they are late."""
     events = raw_cart_events(spark, data_dir).select("seq", "ts")
     return with_watermark_replay(events, "ts", "seq", "3 seconds", delay_ms, distinct_on="seq")
 

@@ -25,6 +25,7 @@ from rivulet.streaming.runner import finish
 
 
 def number_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric feed as stored (``seq`` is unique)."""
     configure(spark)
     return read_table(spark, data_dir, "number_feed")
 

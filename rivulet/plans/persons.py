@@ -10,6 +10,7 @@ from rivulet.sources.tables import read_table
 
 
 def person_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes to the person table as stored."""
     configure(spark)
     return read_table(spark, data_dir, "person_writes")
 

@@ -28,10 +28,12 @@ from rivulet.sources.tables import read_table
 
 
 def registered() -> F.Column:
+    """Rows of kind exactly ``registered``."""
     return F.col("kind") == F.lit("registered")
 
 
 def player_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player events, one row per event (redelivered copies dropped)."""
     configure(spark)
     return distinct_events(read_table(spark, data_dir, "player_events"))
 
@@ -156,6 +158,7 @@ def window_function_per_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_ms(ts: str) -> F.Column:
+    """Event time as epoch milliseconds."""
     return F.unix_millis(event_time(ts))
 
 

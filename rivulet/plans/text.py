@@ -23,6 +23,7 @@ LINE_SEP = "\n"
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored text lines."""
     configure(spark)
     return read_table(spark, data_dir, "text_lines")
 
