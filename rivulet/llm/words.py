@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 CACHED_WORDS = 400_000
 
 
@@ -52,6 +52,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def word_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process."""
+    from xxhash import xxh3_64_intdigest
+
+    return np.fromiter(map(xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
+
+
 class IdCache:
     """Token ids of words; a bounded number of words is remembered, the
     others are encoded whenever a slice holds them."""
