@@ -12,12 +12,14 @@ SLICE_BYTES = 8 << 20
 CACHED_WORDS = 400_000
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose ``column`` holds about
-    ``SLICE_BYTES`` bytes (a longer text stands alone)."""
+    ``slice_bytes`` bytes (a longer text stands alone)."""
     for batch in batches:
         size = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
-        piece = np.cumsum(size) // SLICE_BYTES
+        piece = np.cumsum(size) // slice_bytes
         edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges, edges[1:]):
             if b > a:
