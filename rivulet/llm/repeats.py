@@ -249,6 +249,37 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
+def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """``docs`` with their repeated passages cut out of ``text`` and ``n_chars``
+    counted anew, if there is such a column.
+
+    As in ``remove_repeats``, but a character goes only if all of its bytes do.
+    No row is dropped; texts without repeats, null ones included, stay as they are.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, spans in zip(batch.column("text"), batch.column("spans")):
+                raw = text.as_py()
+                data = np.frombuffer(raw, np.uint8)
+                opens = np.append((data & 0xC0) != 0x80, True)  # a character starts here
+                starts, stops = merge_spans(*(np.asarray(spans.values.field(k), np.int64) for k in range(2)))
+                places = np.flatnonzero(opens)
+                starts = places[np.searchsorted(places, starts)]
+                stops = places[np.searchsorted(places, stops, "right") - 1]
+                edges = [0, *np.stack([starts, stops], 1).reshape(-1).tolist(), len(raw)]
+                texts.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode())
+            yield _batch("uid kept", batch.column("uid"), pa.array(texts, pa.string()))
+
+    rows = with_uid(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    kept = repeated_spans(rows, length).mapInArrow(cut, "uid long, kept string")
+    names = {"text": F.coalesce("kept", "row.text"), "n_chars": F.coalesce(F.length("kept").cast("long"), "row.n_chars") if "n_chars" in docs.columns else None}
+    return rows.join(kept, "uid", "left").select(
+        *(names[c].alias(c) if names.get(c) is not None else F.col(f"row.`{c}`") for c in docs.columns)
+    )
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated passages of 400 bytes or more in the ``documents`` table."""
     configure(spark)
