@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.words import mix, slices
@@ -163,6 +163,12 @@ def with_uid(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text", text).withColumn("uid", F.xxhash64("doc_id", "text"))
 
 
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` that stand in more than one row. Counting before
+    the shuffle keeps a value of very many rows from burdening one task."""
+    return rows.groupBy(column).count().where("count > 1").select(column)
+
+
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """Texts of ``docs`` (uid, text; see ``with_uid``) that hold strings of
     ``length`` bytes found elsewhere: ``uid, text`` (UTF-8, binary) and
@@ -174,30 +180,25 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         raise ValueError(f"repeats must have {4 * GRAM} bytes or more")
 
     # Texts in which some anchored core is found that also stands elsewhere.
-    core = Window.partitionBy("core")
-    suspects = (
-        _runs(texts, length, coarse)
-        .select("uid", "core", F.count("*").over(core).alias("n"))
-        .where("n > 1")
-        .select("uid")
-        .distinct()
-    )
+    cores = materialize(_runs(texts, length, coarse).select("uid", "core"), "repeats")
+    suspects = cores.join(_repeated(cores, "core"), "core", "left_semi").select("uid").distinct()
     texts = materialize(texts.join(suspects, "uid", "left_semi"), "repeats")
 
     # Runs whose whole cover is found twice are settled; of the others, and of one
     # example of the settled ones beside them, the strings are compared.
-    whole = Window.partitionBy("core", "whole")
+    runs = materialize(_runs(texts, length, fine), "repeats")
+    covers = runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("uid", "low")).alias("example"))
+    mixed = covers.groupBy("core").agg((F.count("*") > 1).alias("mixed"), F.sum("n").alias("of")).where("of > 1")
+    covers = covers.join(mixed, "core").select("core", "whole", (F.col("n") > 1).alias("settled"), "mixed", "example")
     runs = materialize(
-        _runs(texts, length, fine)
-        .withColumns({"least": F.min("whole").over(core), "most": F.max("whole").over(core)})
-        .withColumns({"n": F.count("*").over(whole), "k": F.row_number().over(whole.orderBy("uid", "low"))})
-        .where("n > 1 OR least < most")
-        .select("uid", "low", "high", (F.col("n") > 1).alias("settled"), F.expr("least < most AND k = 1").alias("example")),
+        runs.join(covers, ["core", "whole"]).select(
+            "uid", "low", "high", "settled", (F.col("mixed") & (F.col("example") == F.struct("uid", "low"))).alias("example")
+        ),
         "repeats",
     )
     examples = runs.where("example").groupBy("uid").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
-    strings = _strings(texts.dropDuplicates(["uid"]).join(examples, "uid"), length)
-    repeated = strings.withColumn("n", F.count("*").over(Window.partitionBy("string"))).where("n > 1")
+    strings = materialize(_strings(texts.dropDuplicates(["uid"]).join(examples, "uid"), length), "repeats")
+    repeated = strings.join(_repeated(strings, "string"), "string", "left_semi")
     spans = (
         runs.where("settled")
         .select("uid", F.struct(F.col("low").alias("start"), (F.col("high") + length).alias("stop")).alias("span"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,11 +72,13 @@ def train_url_model(labelled: DataFrame) -> PipelineModel:
     rows = _with_features(
         labelled.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "label")
     ).coalesce(1)
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="url_ngrams", outputCol="url_features")
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="url_ngrams", outputCol="url_marks")
+    # Unit length, so that long addresses weigh no more than short ones.
+    unit = Normalizer(inputCol="url_marks", outputCol="url_features")
     regression = LogisticRegression(
-        featuresCol="url_features", labelCol="label", regParam=0.01, maxIter=50, standardization=False
+        featuresCol="url_features", labelCol="label", regParam=0.001, maxIter=50, standardization=False
     )
-    return PipelineModel([hashing, regression.fit(hashing.transform(rows).cache())])
+    return PipelineModel([hashing, unit, regression.fit(unit.transform(hashing.transform(rows)))])
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
