@@ -9,10 +9,10 @@ the partitions on which two sets agree, the fullest is then shown by both.
 A shown partition's content is a signature; sets that share one are candidates,
 which are compared exactly.
 
-Within a signature's bucket every set is first compared with one centre. Only
-buckets that still hold more than one group afterwards have their remaining
-sets compared with each other, in blocks, behind a filter on bit sketches
-that never rejects a linked pair.
+Within a signature's bucket every set is first compared with one centre. Where
+a bucket still holds more than one group afterwards, sets of different groups
+are compared in blocks, behind a filter on bit sketches that never rejects a
+linked pair: first each set with its nearest only, then whatever is still apart.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.graph import connected_components
-from rivulet.llm.words import Words, mix, slices, word_hashes
+from rivulet.llm.words import SLICE_BYTES, Words, mix, slices, word_hashes
 from rivulet.session import configure, materialize
 
 SKETCH_BITS = 1024
@@ -120,26 +120,49 @@ def _describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
     )
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, packed, size``: texts compressed, as they are shuffled often."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            texts = [t.as_buffer() for t in batch.column("text")]
+            packed = [pa.compress(t, "zstd", asbytes=True) for t in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(packed, pa.binary()), pa.array([t.size for t in texts], pa.int64())],
+                ["doc_id", "packed", "size"],
+            )
+
+    return docs.mapInArrow(pack, "doc_id long, packed binary, size long")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those ``pairs`` (a, b) whose texts are similar enough, by exact counts."""
+    """Those ``pairs`` (a, b) whose ``texts`` (see ``_packed``) are similar
+    enough, by exact counts."""
+
+    def unpack(packed: pa.Array, size: pa.Array) -> pa.Array:
+        texts = [pa.decompress(p.as_buffer(), n, "zstd", asbytes=True) for p, n in zip(packed, size.to_pylist())]
+        return pa.array(texts, pa.binary()).cast(pa.string())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_a"):
+        for batch in slices(batches, "packed_a", SLICE_BYTES // 4):
             keep = []
-            for x, y in zip(*(shingle_sets(batch.column(c), length) for c in ("text_a", "text_b"))):
+            sides = (unpack(batch.column(f"packed_{c}"), batch.column(f"size_{c}")) for c in "ab")
+            for x, y in zip(*(shingle_sets(side, length) for side in sides)):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     sides = pairs
     for side in "ab":
-        sides = sides.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+        own = [F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("packed", "size"))]
+        sides = sides.join(texts.select(own), side)
+    return sides.select("a", "b", "packed_a", "size_a", "packed_b", "size_b").mapInArrow(compare, "a long, b long")
 
 
-def _close_blocks(members: DataFrame, percent: int) -> DataFrame:
+def _close_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of ``members`` (signature, rep, root, n_shingles, sketch) of one
-    signature but different roots whose sketches don't rule out a link."""
+    signature but different roots whose sketches don't rule out a link; with
+    ``nearest``, only the closest such partner of each member in a block."""
     place = F.row_number().over(Window.partitionBy("signature").orderBy("root", "rep")) - 1
     blocks = materialize(
         members.withColumn("block", F.floor(place / BLOCK))
@@ -165,7 +188,11 @@ def _close_blocks(members: DataFrame, percent: int) -> DataFrame:
                 for k in range(bits_a.shape[1]):
                     apart += np.bitwise_count(bits_a[:, k, None] ^ bits_b[None, :, k])
                 smaller = np.minimum(n_a[:, None], n_b[None, :])
-                i, j = np.nonzero((root_a[:, None] != root_b[None, :]) & (apart * percent <= (100 - percent) * smaller))
+                close = (root_a[:, None] != root_b[None, :]) & (apart * percent <= (100 - percent) * smaller)
+                if nearest:
+                    best = np.where(close, apart, SKETCH_BITS + 1).argmin(axis=1)
+                    close &= best[:, None] == np.arange(len(b))[None, :]
+                i, j = np.nonzero(close)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.minimum(a[i], b[j])), pa.array(np.maximum(a[i], b[j]))], ["a", "b"]
                 )
@@ -217,24 +244,25 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         "similar",
     )
     asked = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    texts = materialize(rows.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "similar")
+    texts = materialize(_packed(rows).join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "similar")
     links = materialize(_linked(pairs, texts, length, percent), "similar")
     roots = connected_components(links)
 
-    # Sets of one bucket that the centre did not bring together.
-    described_reps = nodes.where("doc_id = rep").dropDuplicates(["rep"]).select("rep", "n_shingles", "sketch")
-    members = (
-        buckets.join(names, "doc_id")
-        .select("signature", "rep")
-        .distinct()
-        .join(roots.withColumnRenamed("node", "rep"), "rep", "left")
-        .withColumn("root", F.coalesce("root", "rep"))
-    )
-    split = members.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
-    open_members = members.join(split.select("signature"), "signature").join(described_reps, "rep")
-    further = materialize(_close_blocks(open_members, percent).join(pairs, ["a", "b"], "left_anti"), "similar")
-    if not further.isEmpty():
-        links = links.union(_linked(further, texts, length, percent))
+    # Sets of one bucket that the centre did not bring together: first each with
+    # its nearest, which joins most groups, then all that are still apart.
+    reps = nodes.where("doc_id = rep").dropDuplicates(["rep"]).select("rep", "n_shingles", "sketch")
+    in_buckets = materialize(buckets.join(names, "doc_id").select("signature", "rep").distinct(), "similar")
+    for nearest in (True, False):
+        members = in_buckets.join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+            "root", F.coalesce("root", "rep")
+        )
+        split = members.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
+        apart = members.join(split.select("signature"), "signature").join(reps, "rep")
+        further = materialize(_close_pairs(apart, percent, nearest).join(pairs, ["a", "b"], "left_anti"), "similar")
+        if further.isEmpty():
+            continue
+        pairs = pairs.union(further)
+        links = links.union(materialize(_linked(further, texts, length, percent), "similar"))
         roots = connected_components(links)
     return nodes.join(roots.withColumnRenamed("node", "rep"), "rep", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "rep").alias("component_id")

@@ -34,6 +34,34 @@ quick-cash-loans.example/now
 get-rich-crypto.example/invest
 free-iphone-winner.example/claim
 weight-loss-miracle.example/pills
+casino-royal-slots.example/jackpot
+live-casino.example/roulette
+free-casino-spins.example/bonus
+poker-bonus.example/casino
+win-poker-online.example/free
+bets-free.example/bonus
+bet-casino.example/sports
+free-bets.example/win
+generic-pills.example/cheap
+buy-pills-cheap.example/online
+cheap-viagra-pills.example/buy
+discount-pharmacy-pills.example/cheap
+spam-links.example/farm
+content-spam.example/farm
+cheap-followers.example/buy-likes
+free-crack-download.example/serial-keygen
+ads-banner.example/click
+click-ads.example/track
+tracker.adserver.example/click
+porn-tube.example/xxx
+free-xxx-cams.example/adult
+adult-porn.example/videos
+fast-cash-payday.example/loan
+cheap-loans-online.example/cash
+crypto-rich-fast.example/free
+winner-prize-free.example/claim
+miracle-diet-pills.example/buy
+replica-bags-cheap.example/sale
 """
 
 WANTED = """
@@ -68,6 +96,34 @@ www.railway.example/timetable
 poetry.example/collection
 m.local-paper.example/letters
 cycling.example/routes/coast
+university-press.example/history
+www.college-library.example/catalogue
+city-library.example/books/history
+open-university.example/lectures
+www.physics-department.example/research
+national-museum.example/history
+evening-news.example/local/council
+world-news.example/politics
+blog.local-history.example/church
+blog.science-notes.example/research
+blog.mountain-walks.example/routes
+cooking-notes.example/recipes/bread
+garden-society.example/plants
+www.primary-school.example/lessons
+language-school.example/es/grammar
+medical-journal.example/research/study
+www.regional-hospital.example/health
+weather-station.example/forecast/coast
+software-guide.example/docs/install
+docs.database.example/guide/queries
+forum.gardening.example/thread/roses
+forum.cycling.example/thread/gears
+literature-review.example/essays
+www.art-gallery.example/exhibitions
+town-council.example/notices/meetings
+railway-history.example/steam
+river-trust.example/nature
+astronomy-club.example/observations
 www.harbour.example/en/tides
 """
 

@@ -45,7 +45,9 @@ def url_path(url: Column) -> Column:
 
 
 def _ngrams(host: Column, path: Column) -> Column:
-    """Character n-grams of ``^host`` and ``path$``, host and path told apart."""
+    """Character n-grams of host and path, told apart. The top-level domain and
+    a leading ``www`` or ``m`` say nothing about a page and are left out."""
+    host = F.regexp_replace(host, r"^(www|m)\.|\.[^.]*$", "")
 
     def of(text: Column, mark: str) -> Column:
         return F.flatten(
@@ -76,7 +78,7 @@ def train_url_model(labelled: DataFrame) -> PipelineModel:
     # Unit length, so that long addresses weigh no more than short ones.
     unit = Normalizer(inputCol="url_marks", outputCol="url_features")
     regression = LogisticRegression(
-        featuresCol="url_features", labelCol="label", regParam=0.001, maxIter=50, standardization=False
+        featuresCol="url_features", labelCol="label", regParam=0.01, maxIter=50, standardization=False
     )
     return PipelineModel([hashing, unit, regression.fit(unit.transform(hashing.transform(rows)))])
 
