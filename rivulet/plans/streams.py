@@ -20,9 +20,10 @@ from rivulet.operators.joins import rules_in_force
 from rivulet.operators.windows import event_time
 from rivulet.schemas import CART_EVENTS, PLAYER_EVENTS
 from rivulet.session import configure, new_run_dir
+from rivulet.sinks.console import print_rows
 from rivulet.sources.tables import read_table, stream_folder, stream_table
 from rivulet.streaming.ingest import dedup_stream, ingest, read_batches, write_batch
-from rivulet.streaming.jobs import event_time_windows, fan_out, lookup_per_batch, print_stream, window_totals
+from rivulet.streaming.jobs import event_time_windows, fan_out, lookup_per_batch, window_totals
 from rivulet.streaming.runner import finish, state_partitions
 from rivulet.streaming.stateful import expiring_buffer_stream, running_count_stream, step_stream
 
@@ -214,5 +215,9 @@ def sink_console(
     tasks holding them; returns the events that were printed."""
     out = _out(spark, "console", out_dir)
     events = dedup_stream(_source(spark, data_dir, "cart_events", folder, max_files_per_trigger)).select(*CART_COLUMNS)
-    finish(print_stream(events, f"{out}/checkpoint", trigger=trigger))
-    return read_table(spark, data_dir, "cart_events").dropDuplicates(["seq"])
+    sinks = [
+        lambda batch, _id: print_rows(batch),
+        lambda batch, batch_id: write_batch(batch, f"{out}/printed", batch_id),
+    ]
+    finish(fan_out(events, sinks, f"{out}/checkpoint", trigger=trigger))
+    return read_batches(spark, f"{out}/printed", CART_EVENTS).select(*CART_COLUMNS)

@@ -56,6 +56,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in (
         ("spark.sql.adaptive.enabled", "true"),
         ("spark.sql.adaptive.skewJoin.enabled", "true"),
+        # A JSON object may repeat a key; the last one counts.
+        ("spark.sql.variant.allowDuplicateKeys", "true"),
     ):
         if conf.get(key, None) != value:
             conf.set(key, value)

@@ -20,13 +20,7 @@ def print_rows(df: DataFrame) -> None:
     df.foreachPartition(_print_partition)
 
 
-def console_stream(df: DataFrame, num_rows: int = 20, truncate: bool = False):
-    """Start a streaming query that prints each micro-batch (bounded by
-    ``num_rows`` per batch) and return the query handle."""
-    return (
-        df.writeStream.format("console")
-        .option("numRows", str(num_rows))
-        .option("truncate", str(truncate).lower())
-        .outputMode("append")
-        .start()
-    )
+def console_stream(df: DataFrame):
+    """Start a streaming query that prints every row of each micro-batch and
+    return the query handle."""
+    return df.writeStream.foreachBatch(lambda batch, _id: print_rows(batch)).start()

@@ -61,7 +61,11 @@ def merge_latest(
     combined = writes
     if done:
         combined = spark.read.parquet(f"{root}/{done[-1]}").unionByName(writes)
-    nxt = f"v{len(done) + 1:05d}"
+    # A merge that failed may have left its folder behind; it is passed over.
+    number = int(done[-1][1:]) + 1 if done else 1
+    while path_exists(spark, f"{root}/v{number:05d}"):
+        number += 1
+    nxt = f"v{number:05d}"
     latest_rows(combined, key, order).write.parquet(f"{root}/{nxt}")
     return spark.read.parquet(f"{root}/{nxt}")
 

@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.exists(place) and files.getFileStatus(place).isDirectory())
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -32,10 +38,12 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of a table.
 
-    A file source watches a folder, so the data folder is watched with a
-    glob filter on the table's file name. Use :func:`stream_folder` for a
-    table that is itself a folder of part files.
+    A file source watches a folder: the table itself if it is a folder of part
+    files, else the data folder with a filter on the table's file name.
     """
+    path = table_path(data_dir, name)
+    if _is_folder(spark, path):
+        return stream_folder(spark, path, name, max_files_per_trigger)
     reader = spark.readStream.schema(TABLES[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

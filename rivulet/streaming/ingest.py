@@ -1,10 +1,9 @@
 """Validated, de-duplicated ingest of an event stream into a table.
 
-Redelivered events repeat their row exactly, arrival time included, so the
-de-duplication state is keyed by ``(seq, arrival_ts)`` under a watermark on
-arrival time: a key is forgotten once the watermark passes its arrival, which
-keeps the state bounded however long the stream runs. ``delay`` must cover
-the disorder of arrival times in the stream.
+Redelivered events repeat their row exactly, so the first row of each ``seq``
+is kept. The state store remembers every ``seq`` seen: a watermark would bound
+it, but Spark then drops every row that arrives behind the watermark, not only
+copies. The keys live on disk (RocksDB), a few dozen bytes each.
 
 Each micro-batch is written once to the clean table and once to the
 quarantine, into folders named by batch id; a re-run of a batch after a
@@ -19,14 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.streaming.runner import state_partitions
+from rivulet.streaming.runner import state_partitions, use_rocksdb
 
 
-def dedup_stream(
-    df: DataFrame, key: str = "seq", arrival: str = "arrival_ts", delay: str = "10 minutes"
-) -> DataFrame:
-    """One row per event key on a stream, with bounded state."""
-    return df.withWatermark(arrival, delay).dropDuplicates([key, arrival])
+def dedup_stream(df: DataFrame, key: str = "seq") -> DataFrame:
+    """One row per event key on a stream, whatever order the rows come in."""
+    use_rocksdb(df.sparkSession)
+    return df.dropDuplicates([key])
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -46,13 +44,12 @@ def ingest(
     quarantine: str,
     checkpoint: str,
     shape: Callable[[DataFrame], DataFrame] = lambda df: df,
-    delay: str = "10 minutes",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the ingest: de-duplicate, split rows by ``valid`` (null counts
     as invalid), write valid rows (through ``shape``) to ``table`` and the
     others to ``quarantine``. ``trigger`` defaults to ``availableNow``."""
-    checked = dedup_stream(stream, delay=delay).withColumn(
+    checked = dedup_stream(stream).withColumn(
         "_valid", F.coalesce(valid, F.lit(False))
     )
 

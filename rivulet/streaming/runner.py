@@ -1,4 +1,4 @@
-"""Running a streaming query over the data available now, with a bound."""
+"""Running a streaming query over the data available now."""
 
 from __future__ import annotations
 
@@ -7,7 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_TIMEOUT_S = 600
+from rivulet.session import ROCKSDB_PROVIDER
+
+
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB: on disk, and as per-key processors need."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
 @contextmanager
@@ -30,9 +37,13 @@ def state_partitions(spark: SparkSession, n: int | None = None):
         spark.conf.set(key, old)
 
 
-def finish(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to drain its input, then stop it.
-    Raises the query's failure, or a timeout error if it is still running."""
+def finish(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait until a query ends: an ``availableNow`` query when its input is
+    consumed, a live one when it is stopped. Raises the query's failure, and
+    with ``timeout_s`` a timeout error if it is still running by then."""
+    if timeout_s is None:
+        query.awaitTermination()
+        return
     done = query.awaitTermination(timeout_s)
     if not done:
         query.stop()
@@ -46,7 +57,7 @@ def to_table(
     path: str,
     checkpoint: str,
     output_mode: str = "append",
-    timeout_s: int = DEFAULT_TIMEOUT_S,
+    timeout_s: int | None = None,
 ) -> None:
     """Append a stream to a Parquet table until the available input is
     consumed. The file sink commits each micro-batch with the checkpoint."""

@@ -17,14 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from rivulet.functions.udf import StepFunction
-from rivulet.session import ROCKSDB_PROVIDER
-
-
-def use_rocksdb(spark) -> None:
-    """State of ``transformWithStateInPandas`` needs the RocksDB store."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+from rivulet.streaming.runner import use_rocksdb
+
+
+def _in_order(rows: Iterator[pd.DataFrame], order: str, last: int | None, key: tuple) -> pd.DataFrame:
+    """A key's rows of a micro-batch in order. They must follow those of
+    earlier micro-batches, whose results are already out: a row that comes too
+    late to be counted in its place is an error, never a wrong count."""
+    batch = pd.concat(list(rows)).sort_values(order)
+    if last is not None and int(batch[order].iloc[0]) < last:
+        raise ValueError(
+            f"{order} {int(batch[order].iloc[0])} of key {key[0]!r} arrived after {last} had been processed; "
+            "micro-batches must follow that order"
+        )
+    return batch
 
 
 class RunningCount(StatefulProcessor):
@@ -34,14 +40,14 @@ class RunningCount(StatefulProcessor):
         self.key, self.order, self.name = key, order, name
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "count bigint")
+        self.count = handle.getValueState("count", "count bigint, last bigint")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         stored = self.count.get()
         seen = stored[0] if stored is not None else 0
-        batch = pd.concat(list(rows)).sort_values(self.order)
+        batch = _in_order(rows, self.order, stored[1] if stored is not None else None, key)
         counts = seen + pd.Series(range(1, len(batch) + 1), index=batch.index)
-        self.count.update((int(counts.iloc[-1]),))
+        self.count.update((int(counts.iloc[-1]), int(batch[self.order].iloc[-1])))
         yield pd.DataFrame(
             {self.order: batch[self.order], self.key: key[0], self.name: counts.astype("int64")}
         )
@@ -61,12 +67,12 @@ class ExpiringBuffer(StatefulProcessor):
         self.ttl_us, self.limit = ttl_us, limit
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.buffer = handle.getValueState("buffer", "seqs array<bigint>, arrivals array<bigint>")
+        self.buffer = handle.getValueState("buffer", "seqs array<bigint>, arrivals array<bigint>, last bigint")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         stored = self.buffer.get()
         entries = list(zip(list(stored[0]), list(stored[1]))) if stored is not None else []
-        batch = pd.concat(list(rows)).sort_values(self.order)
+        batch = _in_order(rows, self.order, stored[2] if stored is not None else None, key)
         sizes, contents = [], []
         for seq, t in zip(batch[self.order].tolist(), batch[self.arrival_us].tolist()):
             entries = [(s, a) for s, a in entries if a > t - self.ttl_us]
@@ -75,7 +81,7 @@ class ExpiringBuffer(StatefulProcessor):
                 entries = []
             sizes.append(len(entries))
             contents.append([s for s, _ in entries])
-        self.buffer.update(([s for s, _ in entries], [a for _, a in entries]))
+        self.buffer.update(([s for s, _ in entries], [a for _, a in entries], int(batch[self.order].iloc[-1])))
         yield pd.DataFrame(
             {
                 self.order: batch[self.order].tolist(),
@@ -97,16 +103,17 @@ class StepProcessor(StatefulProcessor):
         self.fn, self.order, self.columns = fn, order, columns
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("state", "blob binary")
+        self.state = handle.getValueState("state", "blob binary, last bigint")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         stored = self.state.get()
         state = pickle.loads(stored[0]) if stored is not None else self.fn.initial()
         out: list[dict] = []
-        for row in pd.concat(list(rows)).sort_values(self.order).to_dict("records"):
+        batch = _in_order(rows, self.order, stored[1] if stored is not None else None, key)
+        for row in batch.to_dict("records"):
             state, emitted = self.fn.step(state, row)
             out.extend(emitted)
-        self.state.update((pickle.dumps(state),))
+        self.state.update((pickle.dumps(state), int(batch[self.order].iloc[-1])))
         yield pd.DataFrame(out, columns=self.columns)
 
     def close(self) -> None:

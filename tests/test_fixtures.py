@@ -1,7 +1,7 @@
 """Small literal inputs with known results, one per operator boundary.
 
 All inputs here are made up for the tests: a dozen player events, a few
-cart and catalog events, six rules and short number lists.
+cart and catalog events, a few rules and short number lists.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from rivulet.operators.windows import (
 )
 from rivulet.sources.tables import from_rows, from_sequence
 
-BASE = dt.datetime(2022, 2, 2, tzinfo=dt.timezone.utc)
+BASE = dt.datetime(2031, 5, 17, tzinfo=dt.timezone.utc)
 
 
 def at(seconds: float) -> dt.datetime:
@@ -40,10 +40,10 @@ def at(seconds: float) -> dt.datetime:
 
 
 PLAYERS = [
-    (1, "registered", 2, "p1"), (2, "online", 2, "p1"), (3, "registered", 3, "p2"),
-    (4, "online", 4, "p2"), (5, "registered", 4, "p3"), (6, "registered", 4, "p4"),
-    (7, "registered", 6, "p5"), (8, "online", 6, "p5"), (9, "registered", 8, "p6"),
-    (10, "online", 10, "p3"), (11, "online", 10, "p4"), (12, "online", 10, "p6"),
+    (1, "registered", 0.5, "ana"), (2, "registered", 1, "bo"), (3, "online", 1.5, "ana"),
+    (4, "registered", 4, "cy"), (5, "online", 5, "bo"), (6, "online", 7, "cy"),
+    (7, "registered", 7.5, "di"), (8, "registered", 8, "ed"), (9, "registered", 8.5, "flo"),
+    (10, "online", 13, "di"), (11, "online", 14, "ed"),
 ]
 
 
@@ -67,22 +67,24 @@ def reg():
 
 def test_windows(spark, players):
     assert by_start(window_counts(players, "ts", "3 seconds", count_if=reg(), name="n"), "n") == [
-        (0, 1), (3, 3), (6, 2), (9, 0)]
-    assert by_start(window_counts(players, "ts", "3 seconds"), "events") == [(0, 2), (3, 4), (6, 3), (9, 3)]
+        (0, 2), (3, 1), (6, 3), (12, 0)]
+    assert by_start(window_counts(players, "ts", "3 seconds"), "events") == [(0, 3), (3, 2), (6, 4), (12, 2)]
     assert by_start(window_counts(players, "ts", "3 seconds", "1 second", count_if=reg(), name="n"), "n") == [
-        (0, 1), (1, 2), (2, 4), (3, 3), (4, 3), (5, 1), (6, 2), (7, 1), (8, 1), (9, 0), (10, 0)]
+        (-2, 1), (-1, 2), (0, 2), (1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 3), (7, 3), (8, 2),
+        (11, 0), (12, 0), (13, 0), (14, 0)]
     filtered = window_counts(players.where(reg()), "ts", "2 seconds", "1 second", name="n")
-    assert by_start(filtered, "n") == [(1, 1), (2, 2), (3, 3), (4, 2), (5, 1), (6, 1), (7, 1), (8, 1)]
-    assert by_start(busiest_window(filtered, "n"), "n") == [(3, 3)]
+    assert by_start(filtered, "n") == [(-1, 1), (0, 2), (1, 1), (3, 1), (4, 1), (6, 1), (7, 3), (8, 2)]
+    assert by_start(busiest_window(filtered, "n"), "n") == [(7, 3)]
 
 
 def test_sessions(spark, players):
-    out = sessions(players, "ts", "1 millisecond", count_if=reg())
-    got = sorted((int((r.session_start.replace(tzinfo=dt.timezone.utc) - BASE).total_seconds()), r.registrations)
-                 for r in out.collect())
-    assert got == [(2, 1), (3, 1), (4, 2), (6, 1), (8, 1), (10, 0)]
-    one = sessions(players, "ts", "2 seconds", count_if=reg()).collect()
-    assert len(one) == 1 and one[0].registrations == 6
+    def starts(out):
+        return sorted((int((r.session_start.replace(tzinfo=dt.timezone.utc) - BASE).total_seconds()), r.registrations)
+                      for r in out.collect())
+
+    alone = starts(sessions(players, "ts", "1 millisecond", count_if=reg()))
+    assert alone == [(0, 1), (1, 0), (1, 1), (4, 1), (5, 0), (7, 0), (7, 1), (8, 1), (8, 1), (13, 0), (14, 0)]
+    assert starts(sessions(players, "ts", "2 seconds", count_if=reg())) == [(0, 2), (4, 4), (13, 0)]
 
 
 def test_global_count_trigger(spark, players):
@@ -182,10 +184,10 @@ def test_record_text(spark):
     )
     lines = sorted(r.l for r in df.select(cart_record().alias("l")).collect())
     assert lines == [
-        "ShoppingCartEvent{userId='null', time=2022-02-02T00:03:16.789Z, sku='SKU-1', quantity=null}",
-        "ShoppingCartEvent{userId='u', time=2022-02-02T00:03:16Z, sku='S', quantity=3}",
+        "ShoppingCartEvent{userId='null', time=2031-05-17T00:03:16.789Z, sku='SKU-1', quantity=null}",
+        "ShoppingCartEvent{userId='u', time=2031-05-17T00:03:16Z, sku='S', quantity=3}",
     ]
-    assert df.select(iso_instant("ts").alias("i")).first().i == "2022-02-02T00:03:16.789Z"
+    assert df.select(iso_instant("ts").alias("i")).first().i == "2031-05-17T00:03:16.789Z"
 
 
 @pytest.mark.parametrize("buckets", [1, 4, 13])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import duckdb
 import pytest
@@ -10,6 +12,8 @@ import pytest
 from conftest import check_against_sql, data_root
 from rivulet.plans import cart, player, streams
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 INGEST_CART_SQL = """SELECT DISTINCT * FROM cart_events
 WHERE user_id IS NOT NULL AND kind IN ('add', 'remove') AND quantity IS NOT NULL"""
 
@@ -101,3 +105,45 @@ def test_closed_windows_are_final(spark, scratch_dir):
     assert closed.count() > 0
     mismatched = closed.withColumnRenamed("events", "c").join(final, ["window_start", "window_end"]).where("c != events")
     assert mismatched.count() == 0
+
+
+def folder_table(data_dir, name, root):
+    """The table as a folder of part files, whose names don't follow seq."""
+    files = split_table(data_dir, name, f"{root}/parts", 4)
+    os.makedirs(f"{root}/{name}.parquet")
+    for number, file in enumerate(reversed(files)):
+        os.link(file, f"{root}/{name}.parquet/part-{number:03d}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job,table,sql,floats", [CASES[0], CASES[1], CASES[-1]], ids=["cart", "player", "fanout"])
+def test_no_row_is_lost_whatever_the_file_order(spark, job, table, sql, floats, scratch_dir):
+    data_dir = f"{data_root()}/odd"
+    got = job(spark, folder_table(data_dir, table, scratch_dir), max_files_per_trigger=1)
+    check_against_sql(got, data_dir, sql, floats)
+
+
+def test_rows_that_go_back_in_order_are_an_error(spark, small_dir, scratch_dir):
+    files = split_table(small_dir, "cart_events", f"{scratch_dir}/parts", 2)
+    live = f"{scratch_dir}/live"
+    os.makedirs(live)
+    kwargs = {"out_dir": f"{scratch_dir}/out", "folder": live}
+    os.link(files[1], f"{live}/late.parquet")
+    streams.keyed_step_job(spark, small_dir, **kwargs)
+    os.link(files[0], f"{live}/early.parquet")
+    with pytest.raises(Exception, match="micro-batches must follow that order"):
+        streams.keyed_step_job(spark, small_dir, **kwargs)
+
+
+def test_console_prints_every_row(small_dir):
+    # Tasks print to the output of the process that runs them.
+    code = (
+        "import sys; from pyspark.sql import SparkSession; from rivulet.plans.streams import sink_console; "
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
+        ".config('spark.sql.shuffle.partitions', '2').getOrCreate(); print('rows', sink_console(spark, sys.argv[1]).count())"
+    )
+    run = subprocess.run([sys.executable, "-c", code, small_dir], capture_output=True, text=True, cwd=ROOT, timeout=300)
+    lines = (run.stdout + run.stderr).splitlines()
+    expected = duckdb.sql(f"SELECT count(DISTINCT seq) FROM '{small_dir}/cart_events.parquet'").fetchall()[0][0]
+    assert f"rows {expected}" in lines
+    assert sum(line.count(", ") == 6 and line.split(", ")[0].isdigit() for line in lines) == expected
