@@ -139,7 +139,7 @@ def test_console_prints_every_row(small_dir):
     # Tasks print to the output of the process that runs them.
     code = (
         "import sys; from pyspark.sql import SparkSession; from rivulet.plans.streams import sink_console; "
-        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false')"
         ".config('spark.sql.shuffle.partitions', '2').getOrCreate(); print('rows', sink_console(spark, sys.argv[1]).count())"
     )
     run = subprocess.run([sys.executable, "-c", code, small_dir], capture_output=True, text=True, cwd=ROOT, timeout=300)
