@@ -72,9 +72,8 @@ def _tokenizer(definition: str) -> tuple:
         out: list[bytes] = []
         for k in range(0, len(words), 5000):
             some = words[k : k + 5000]
-            ids = np.array(
-                tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, np.uint32
-            )
+            joined = tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0]
+            ids = np.array(joined.ids, np.uint32)
             edges = [*(np.flatnonzero(opens[ids]) * 4).tolist(), len(ids) * 4]
             raw = ids.tobytes()
             out += [raw[a:b] for a, b in zip(edges, edges[1:])]

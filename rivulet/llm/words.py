@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 def slices(
