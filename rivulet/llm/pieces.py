@@ -26,6 +26,8 @@ from rivulet.session import configure
 BLANK = "▁"
 #: Score of a character that no piece covers, below any path through pieces.
 UNCOVERED = -100.0
+#: Words whose ids a worker remembers, some 200 bytes each.
+CACHED_WORDS = 250_000
 
 
 class Pieces:
@@ -58,7 +60,7 @@ class Pieces:
             cost = -math.log(2.0 - score) if ranked else score
             self.automaton.add_word(piece, (len(piece), i, cost))
         self.automaton.make_automaton()
-        self.cache = IdCache(self._encode_words)
+        self.cache = IdCache(self._encode_words, CACHED_WORDS)
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best path through ``text`` (blanks already marked); of

@@ -34,6 +34,8 @@ from rivulet.session import configure, new_run_dir
 
 BLOCK_IDS = 1 << 18
 END_ID = 2
+#: Words whose ids a worker remembers, some 200 bytes each.
+CACHED_WORDS = 700_000
 
 BLOCK_SCHEMA = (
     "shard int, block int, first long, width int, doc_ids array<long>, ends array<int>, packed binary"
@@ -79,7 +81,7 @@ def _tokenizer(definition: str) -> tuple:
             out += [raw[a:b] for a, b in zip(edges, edges[1:])]
         return out
 
-    return tokenizer, IdCache(encode)
+    return tokenizer, IdCache(encode, CACHED_WORDS)
 
 
 def encode_texts(definition: str, texts: pa.Array) -> list[np.ndarray]:

@@ -8,8 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
-CACHED_WORDS = 1_000_000
+SLICE_BYTES = 4 << 20
 
 
 def slices(
@@ -65,15 +64,16 @@ class IdCache:
     """Token ids of words; a bounded number of words is remembered, the
     others are encoded whenever a slice holds them."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int):
         self.encode = encode
+        self.limit = limit
         self.known: dict[str, bytes] = {}
 
     def of(self, words: list[str]) -> list[bytes]:
         known = self.known
         missing = [w for w in words if w not in known]
         fresh = dict(zip(missing, self.encode(missing)))
-        if len(known) < CACHED_WORDS:
+        if len(known) < self.limit:
             known.update(fresh)
         return [known[w] if w in known else fresh[w] for w in words]
 
