@@ -107,4 +107,15 @@ def materialize(df, job: str):
     """
     path = f"{new_run_dir(df.sparkSession, job)}/table"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    table.materialized_path = path
+    return table
+
+
+def discard(*tables) -> None:
+    """Delete tables that :func:`materialize` returned, once everything made
+    from them has been written itself. Other frames are refused."""
+    for table in tables:
+        spark = table.sparkSession
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.materialized_path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
