@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.words import mix, slices
-from rivulet.session import configure, materialize
+from rivulet.session import configure, discard, materialize
 
 #: Starts that are hashed at once; longer texts are hashed in such steps.
 STEP = 1 << 20
@@ -183,19 +183,21 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     cores = materialize(_runs(texts, length, coarse).select("uid", "core"), "repeats")
     suspects = cores.join(_repeated(cores, "core"), "core", "left_semi").select("uid").distinct()
     texts = materialize(texts.join(suspects, "uid", "left_semi"), "repeats")
+    discard(cores)
 
     # Runs whose whole cover is found twice are settled; of the others, and of one
     # example of the settled ones beside them, the strings are compared.
-    runs = materialize(_runs(texts, length, fine), "repeats")
-    covers = runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("uid", "low")).alias("example"))
+    every = materialize(_runs(texts, length, fine), "repeats")
+    covers = every.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("uid", "low")).alias("example"))
     mixed = covers.groupBy("core").agg((F.count("*") > 1).alias("mixed"), F.sum("n").alias("of")).where("of > 1")
     covers = covers.join(mixed, "core").select("core", "whole", (F.col("n") > 1).alias("settled"), "mixed", "example")
     runs = materialize(
-        runs.join(covers, ["core", "whole"]).select(
+        every.join(covers, ["core", "whole"]).select(
             "uid", "low", "high", "settled", (F.col("mixed") & (F.col("example") == F.struct("uid", "low"))).alias("example")
         ),
         "repeats",
     )
+    discard(every)
     examples = runs.where("example").groupBy("uid").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     strings = materialize(_strings(texts.dropDuplicates(["uid"]).join(examples, "uid"), length), "repeats")
     repeated = strings.join(_repeated(strings, "string"), "string", "left_semi")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.graph import connected_components
 from rivulet.llm.words import SLICE_BYTES, Words, mix, slices, word_hashes
-from rivulet.session import configure, materialize
+from rivulet.session import configure, discard, materialize
 
 SKETCH_BITS = 1024
 BLOCK = 256
@@ -264,6 +264,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         pairs = pairs.union(further)
         links = links.union(materialize(_linked(further, texts, length, percent), "similar"))
         roots = connected_components(links)
+    discard(described, buckets, texts, in_buckets)
     return nodes.join(roots.withColumnRenamed("node", "rep"), "rep", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "rep").alias("component_id")
     )
