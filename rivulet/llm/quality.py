@@ -2,31 +2,32 @@
 n-gram model with modified Kneser-Ney smoothing.
 
 Spark counts the words of all documents and, from them, the n-grams of
-characters inside words. The smoothed model is a table of n-gram codes with
-log probabilities, kept as arrays sorted by code. Its size has a bound: codes
-are numbers below ``SLOTS`` per order, so it can be sent to every task however
-large the corpus is. A document's perplexity per character is then held
-against the band of its language.
+characters inside words. Words, n-grams and their probabilities stay in
+distributed tables that grow with the corpus. Every word gets its log
+probability from the model once. The commonest words go to every task as
+arrays sorted by hash, up to a fixed number; a document's other words find
+theirs by a join, whose keys are rare by choice. A document's perplexity per
+character is then held against the band of its language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.words import Words, mix, slices
-from rivulet.session import configure, materialize
+from rivulet.session import configure, discard, materialize
 
 ORDER = 4
-#: At most so many n-grams per order (a prime); beyond it they share codes.
-SLOTS = 2097143
+#: Words whose scores every task holds in memory (16 bytes each).
+COMMON_WORDS = 1 << 20
+#: Longer words are cut into pieces of so many characters before their n-grams are listed.
+PIECE = 1000
 #: Half-width of a language's band, in robust standard deviations of log perplexity.
 BAND = 5.5
 #: Short texts scatter more: deviations count as those of a text of so many
@@ -35,69 +36,34 @@ TYPICAL_CHARS, MOST_CHARS = 1000.0, 2000.0
 MIN_SPREAD = 0.01
 MIN_WORDS = 50
 START, END = "\x02", "\x03"
+#: Seed of Spark's xxhash64.
+SEED = 42
 
 
-@dataclass(frozen=True)
-class CharacterModel:
-    """Arrays by order (1 to ORDER): sorted codes of n-grams, their log
-    probability, and sorted codes of contexts with their log back-off weight."""
-
-    grams: list[np.ndarray]
-    scores: list[np.ndarray]
-    contexts: list[np.ndarray]
-    weights: list[np.ndarray]
-    unseen: float
-
-    def word_scores(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability of each word and the number of its characters,
-        the end included."""
-        length = np.asarray(pc.utf8_length(vocabulary), np.int64) + 1
-        joined = "".join(START * (ORDER - 1) + w + END for w in vocabulary.to_pylist())
-        symbols = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64) & 0xFFFF
-        end = np.cumsum(length + ORDER - 1)
-        at = np.repeat(end - length, length) + _ranges(length)
-        total = np.full(len(at), 0.0)
-        open_ = np.arange(len(at))
-        for n in range(ORDER, 0, -1):
-            code = _codes(symbols, at[open_], n)
-            slot = np.searchsorted(self.grams[n - 1], code)
-            slot[slot == len(self.grams[n - 1])] = 0
-            found = self.grams[n - 1][slot] == code if len(self.grams[n - 1]) else np.zeros(len(code), bool)
-            total[open_[found]] += self.scores[n - 1][slot[found]]
-            open_ = open_[~found]
-            if not len(open_):
-                break
-            if n > 1:
-                context = _codes(symbols, at[open_] - 1, n - 1)
-                slot = np.searchsorted(self.contexts[n - 1], context)
-                slot[slot == len(self.contexts[n - 1])] = 0
-                known = self.contexts[n - 1][slot] == context
-                total[open_[known]] += self.weights[n - 1][slot[known]]
-            else:
-                total[open_] += self.unseen
-        return np.add.reduceat(total, np.cumsum(length) - length) if len(length) else total, length
-
-
-def _ranges(length: np.ndarray) -> np.ndarray:
-    end = np.cumsum(length)
-    return np.arange(int(end[-1]) if len(end) else 0) - np.repeat(end - length, length)
-
-
-def _codes(symbols: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
-    """Codes of the n-grams that end at the given places."""
-    packed = np.zeros(len(at), np.int64)
-    for k in range(n - 1, -1, -1):
-        packed = (packed << 16) | symbols[at - k]
-    return packed % SLOTS
-
-
-def _code(gram: Column, n: int) -> Column:
-    """The same codes as ``_codes``, as a Spark expression."""
-    packed = F.lit(0).cast("long")
-    for i in range(1, n + 1):
-        symbol = F.ascii(F.substring(gram, i, 1)).bitwiseAND(F.lit(0xFFFF)).cast("long")
-        packed = F.shiftleft(packed, 16).bitwiseOR(symbol)
-    return F.pmod(packed, F.lit(SLOTS).cast("long"))
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word_hash, word, n`` for the different words of all texts."""
+    return (
+        docs.select(F.explode(F.split(F.col("text").cast("string"), r"[\x20\x09-\x0D]+")).alias("word"))
+        .where("word != ''")
+        .groupBy("word")
+        .agg(F.count("*").alias("n"))
+        .select(F.xxhash64("word").alias("word_hash"), "word", "n")
+    )
+
+
+def list_ngrams(words: DataFrame) -> DataFrame:
+    """``word_hash, n, gram``: one row per character of each word and its end,
+    with the ORDER characters up to it; marks stand before a word's start."""
+    padded = F.concat(F.lit(START * (ORDER - 1)), F.col("word"), F.lit(END))
+    pieces = F.transform(
+        F.sequence(F.lit(1), F.length("word") + 1, F.lit(PIECE)),
+        lambda i: F.substring(padded, i, F.lit(PIECE + ORDER - 1)),
+    )
+    places = F.sequence(F.lit(1), F.length("piece") - (ORDER - 1))
+    grams = F.transform(places, lambda i: F.substring(F.col("piece"), i, F.lit(ORDER)))
+    return words.select("word_hash", "n", F.explode(pieces).alias("piece")).select(
+        "word_hash", "n", F.explode(grams).alias("gram")
+    )
 
 
 def _discounts(grams: DataFrame) -> list[float]:
@@ -111,28 +77,10 @@ def _discounts(grams: DataFrame) -> list[float]:
     return [min(max(d, 0.1), k - 0.1) for d, k in zip(found, (1, 2, 3))]
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """Counts ``gram, n`` of the ORDER-grams of characters inside the words of
-    ``docs`` (text), words being padded with marks for their start and end."""
-    words = (
-        docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
-        .where("word != ''")
-        .groupBy("word")
-        .count()
-    )
-    padded = F.concat(F.lit(START * (ORDER - 1)), F.col("word"), F.lit(END))
-    places = F.sequence(F.lit(1), F.length("word") + 1)
-    return (
-        words.select(F.explode(F.transform(places, lambda i: F.substring(padded, i, F.lit(ORDER)))).alias("gram"), "count")
-        .groupBy("gram")
-        .agg(F.sum("count").alias("n"))
-    )
-
-
-def train_character_model(docs: DataFrame) -> CharacterModel:
-    """Train the model on all texts of ``docs``; without any, every character
-    is equally likely."""
-    tables = {ORDER: materialize(count_ngrams(docs), "quality")}
+def train_character_model(counted: DataFrame) -> DataFrame:
+    """``gram, p``: the smoothed probability of each ORDER-gram's last
+    character after the others, from the counts ``gram, n``."""
+    tables = {ORDER: counted}
     for n in range(ORDER - 1, 0, -1):
         # Lower orders count the different characters in front; at a word's start, its uses.
         tables[n] = (
@@ -142,13 +90,10 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
         )
     symbols = tables[1].count() + 1
     lower: DataFrame | None = None
-    grams, scores = [np.empty(0, np.int64)] * ORDER, [np.empty(0)] * ORDER
-    contexts, weights = [np.empty(0, np.int64)] * ORDER, [np.empty(0)] * ORDER
     for n in range(1, ORDER + 1):
-        table = tables[n]
-        d1, d2, d3 = _discounts(table)
+        d1, d2, d3 = _discounts(tables[n])
         discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        table = table.withColumn("context", F.substring("gram", 1, n - 1)).withColumn("discount", discount)
+        table = tables[n].withColumn("context", F.substring("gram", 1, n - 1)).withColumn("discount", discount)
         totals = table.groupBy("context").agg(
             F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("weight")
         )
@@ -160,30 +105,39 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
                 lower.select(F.col("gram").alias("shorter"), F.col("p").alias("p_lower")),
                 F.substring("gram", 2, n - 1) == F.col("shorter"),
             )
-        lower = materialize(
-            joined.select(
-                "gram",
-                "n",
-                "context",
-                "weight",
-                ((F.col("n") - F.col("discount")) / F.col("total") + F.col("weight") * F.col("p_lower")).alias("p"),
-            ),
-            "quality",
-        )
-        grams[n - 1], scores[n - 1] = _sorted(lower.select(_code(F.col("gram"), n).alias("code"), "n", F.col("p").alias("x")))
-        contexts[n - 1], weights[n - 1] = _sorted(
-            lower.select(_code(F.col("context"), n - 1).alias("code"), "n", F.col("weight").alias("x"))
-        )
-    unseen = float(np.log(1.0 / symbols) + (weights[0][0] if len(weights[0]) else 0.0))
-    return CharacterModel(grams, scores, contexts, weights, unseen)
+        p = (F.col("n") - F.col("discount")) / F.col("total") + F.col("weight") * F.col("p_lower")
+        lower = joined.select("gram", p.alias("p"))
+    return lower
+
+
+def score_words(docs: DataFrame) -> DataFrame:
+    """``word_hash, n, log_p`` for every different word of ``docs``, written
+    to a table: its uses and its log probability in the model trained on all
+    texts. The model has seen each of their n-grams."""
+    words = materialize(count_words(docs), "quality")
+    grams = list_ngrams(words)
+    counted = materialize(grams.groupBy("gram").agg(F.sum("n").alias("n")), "quality")
+    scores = (
+        grams.join(train_character_model(counted), "gram")
+        .groupBy("word_hash")
+        .agg(F.first("n").alias("n"), F.sum(F.log("p")).alias("log_p"))
+    )
+    written = materialize(scores, "quality")
+    discard(words, counted)
+    return written
 
 
-def _sorted(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes in order with the log of their value; of n-grams that share a
-    code, the commonest counts. At most ``SLOTS`` rows reach the driver."""
-    table: pd.DataFrame = values.groupBy("code").agg(F.max_by("x", F.struct("n", "x")).alias("x")).toPandas()
-    table = table.sort_values("code")
-    return table["code"].to_numpy(np.int64), np.log(table["x"].to_numpy(np.float64))
+def common_words(scores: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and log probabilities of the commonest words: all that
+    are used at least 2**k times, with the least k that gives at most ``most``."""
+    sizes = dict(scores.groupBy(F.floor(F.log2("n")).cast("int").alias("k")).count().collect())
+    k = max(sizes, default=0) + 1
+    held = 0
+    while k > 0 and held + sizes.get(k - 1, 0) <= most:
+        k -= 1
+        held += sizes.get(k, 0)
+    table = scores.where(F.floor(F.log2("n")) >= k).select("word_hash", "log_p").toPandas().sort_values("word_hash")
+    return table["word_hash"].to_numpy(np.int64), table["log_p"].to_numpy(np.float64)
 
 
 def _twice(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -216,25 +170,35 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(pairs[:, 0], minlength=len(texts)) - np.bincount(distinct, minlength=len(texts))
 
 
-MEASURES = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double, text_hash long"
+MEASURES = (
+    "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "log_p double, rare_words array<long>, text_hash long"
+)
 
 
-def measure(docs: DataFrame, model: CharacterModel) -> DataFrame:
-    """Counts and log perplexity per character of each text of ``docs``
-    (doc_id, lang, text); a text without words has no perplexity."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def measure(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Counts of each text of ``docs`` (doc_id, lang, text), the log
+    probability of its common words and the hashes of its other words."""
+    from xxhash import xxh64_intdigest
+
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, log_p = shared.value
         for batch in slices(batches, "text"):
             texts = batch.column("text")
             words = Words(texts)
             size = len(texts)
             chars = np.asarray(pc.utf8_length(words.vocabulary), np.int64)
-            score, length = shared.value.word_scores(words.vocabulary)
-            total = np.bincount(words.rows, score[words.codes], size)
-            symbols = np.bincount(words.rows, length[words.codes], size)
-            with np.errstate(invalid="ignore"):
-                perplexity = -total / symbols
+            digests = (xxh64_intdigest(w, SEED) for w in words.vocabulary.to_pylist())
+            hashes = np.fromiter(digests, np.uint64, len(chars)).view(np.int64)
+            slot = np.searchsorted(known, hashes)
+            slot[slot == len(known)] = 0
+            found = known[slot] == hashes if len(known) else np.zeros(len(hashes), bool)
+            score = np.zeros(len(hashes))
+            score[found] = log_p[slot[found]]
+            rare = ~found[words.codes]
+            edges = np.cumsum(np.bincount(words.rows[rare] + 1, minlength=size + 1))
             columns = {
                 "doc_id": batch.column("doc_id"),
                 "lang": batch.column("lang"),
@@ -243,7 +207,8 @@ def measure(docs: DataFrame, model: CharacterModel) -> DataFrame:
                 "n_symbols": pc.count_substring_regex(texts, r"[#*$%&|<>]").cast(pa.int64()),
                 "n_dup_lines": pa.array(_repeated_lines(texts)),
                 "n_repeat_words": pa.array(_repeated_words(words).astype(np.int64)),
-                "log_perplexity": pa.array(perplexity, mask=symbols == 0),
+                "log_p": pa.array(np.bincount(words.rows, score[words.codes], size)),
+                "rare_words": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(hashes[words.codes[rare]])),
                 "text_hash": batch.column("text_hash"),
             }
             yield pa.RecordBatch.from_pydict(columns)
@@ -255,6 +220,26 @@ def measure(docs: DataFrame, model: CharacterModel) -> DataFrame:
     return rows.mapInArrow(measured, MEASURES)
 
 
+def add_perplexity(measured: DataFrame, scores: DataFrame) -> DataFrame:
+    """``log_perplexity`` per character for every row of ``measured`` (with a
+    unique ``row``); a text without words has none."""
+    rare = (
+        measured.select("row", F.explode("rare_words").alias("word_hash"))
+        .join(scores.select("word_hash", F.col("log_p").alias("rare_log_p")), "word_hash")
+        .groupBy("row")
+        .agg(F.sum("rare_log_p").alias("rare_log_p"))
+    )
+    total = F.col("log_p") + F.coalesce("rare_log_p", F.lit(0.0))
+    # Each word's end counts as a character.
+    symbols = F.col("word_chars") + F.col("n_words")
+    return (
+        measured.drop("rare_words")
+        .join(rare, "row", "left")
+        .withColumn("log_perplexity", F.when(symbols > 0, -total / symbols))
+        .drop("row", "log_p", "rare_log_p")
+    )
+
+
 def _scale() -> Column:
     return F.sqrt(F.least(F.col("word_chars"), F.lit(MOST_CHARS)) / TYPICAL_CHARS)
 
@@ -277,7 +262,7 @@ def perplexity_bands(measured: DataFrame) -> DataFrame:
     )
 
 
-def judge_quality(docs: DataFrame, width: float = BAND) -> DataFrame:
+def judge_quality(docs: DataFrame, width: float = BAND, most_common: int = COMMON_WORDS) -> DataFrame:
     """Quality verdict for every row of ``docs`` (doc_id, text, lang).
 
     ``base_failed``: fewer than 50 words, or more than half of them in
@@ -286,7 +271,11 @@ def judge_quality(docs: DataFrame, width: float = BAND) -> DataFrame:
     rows are judged each; other columns are left out.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = materialize(measure(docs, train_character_model(docs)).withColumn("base_failed", failed), "quality")
+    scores = score_words(docs)
+    counted = measure(docs, common_words(scores, most_common)).withColumn("base_failed", failed)
+    rows = materialize(counted.withColumn("row", F.monotonically_increasing_id()), "quality")
+    measured = materialize(add_perplexity(rows, scores), "quality")
+    discard(scores, rows)
     bands = perplexity_bands(measured)
     half = width * F.col("spread") / _scale()
     inside = F.col("log_perplexity").between(F.col("middle") - half, F.col("middle") + half)

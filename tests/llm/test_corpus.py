@@ -157,6 +157,10 @@ def test_quality_counts_and_verdicts(spark):
     rows += [(102, None, None), (103, "short", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
+    few_held = {r.doc_id: r for r in quality.judge_quality(docs, most_common=20).collect()}
+    for doc_id, row in got.items():
+        assert row.log_perplexity == pytest.approx(few_held[doc_id].log_perplexity)
+        assert row.kept == few_held[doc_id].kept
     assert sum(got[i].kept for i in range(80)) >= 79
     assert not any(got[i].kept for i in (100, 101, 102, 103)) and not got[100].base_failed
     junk = got[101]
@@ -167,3 +171,11 @@ def test_quality_counts_and_verdicts(spark):
         inside = {i + k for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for k in range(3)}
         assert got[doc_id].n_repeat_words == len(inside)
         assert got[doc_id].word_chars == sum(map(len, words))
+
+
+def test_ngrams_of_long_words(spark):
+    words = ["ab", "é" * 999, "abc" * 700]
+    rows = spark.createDataFrame([(i, w, 1) for i, w in enumerate(words)], "word_hash long, word string, n long")
+    got = Counter((r.word_hash, r.gram) for r in quality.list_ngrams(rows).collect())
+    padded = [quality.START * 3 + w + quality.END for w in words]
+    assert got == Counter((i, w[k : k + 4]) for i, w in enumerate(padded) for k in range(len(w) - 3))
