@@ -231,6 +231,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         .drop("last"),
         "similar",
     )
+    discard(described)
     names = nodes.select("doc_id", "rep").distinct()
     pairs = materialize(
         buckets.where("doc_id <> centre")
@@ -264,7 +265,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         pairs = pairs.union(further)
         links = links.union(materialize(_linked(further, texts, length, percent), "similar"))
         roots = connected_components(links)
-    discard(described, buckets, texts, in_buckets)
+    discard(buckets, texts, in_buckets)
     return nodes.join(roots.withColumnRenamed("node", "rep"), "rep", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "rep").alias("component_id")
     )
