@@ -1,13 +1,12 @@
 """Quality rules for documents: word counts, and the perplexity of a character
 n-gram model with modified Kneser-Ney smoothing.
 
-Spark counts the words of all documents and, from them, the n-grams of
-characters inside words. Words, n-grams and their probabilities stay in
-distributed tables that grow with the corpus. Every word gets its log
-probability from the model once. The commonest words go to every task as
-arrays sorted by hash, up to a fixed number; a document's other words find
-theirs by a join, whose keys are rare by choice. A document's perplexity per
-character is then held against the band of its language.
+Spark counts the n-grams of characters inside the words of all documents. The
+counts and the smoothed probabilities are distributed tables that grow with
+the corpus. The commonest n-grams go to every task as arrays sorted by code,
+up to a fixed number; a document's other n-grams find their probability by a
+join, whose keys are rare by choice. A document's perplexity per character is
+then held against the band of its language.
 """
 
 from __future__ import annotations
@@ -24,10 +23,8 @@ from rivulet.llm.words import Words, mix, slices
 from rivulet.session import configure, discard, materialize
 
 ORDER = 4
-#: Words whose scores every task holds in memory (16 bytes each).
-COMMON_WORDS = 1 << 20
-#: Longer words are cut into pieces of so many characters before their n-grams are listed.
-PIECE = 1000
+#: N-grams whose probabilities every task holds in memory (16 bytes each).
+COMMON_NGRAMS = 1 << 21
 #: Half-width of a language's band, in robust standard deviations of log perplexity.
 BAND = 5.5
 #: Short texts scatter more: deviations count as those of a text of so many
@@ -36,34 +33,44 @@ TYPICAL_CHARS, MOST_CHARS = 1000.0, 2000.0
 MIN_SPREAD = 0.01
 MIN_WORDS = 50
 START, END = "\x02", "\x03"
-#: Seed of Spark's xxhash64.
-SEED = 42
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word_hash, word, n`` for the different words of all texts."""
-    return (
-        docs.select(F.explode(F.split(F.col("text").cast("string"), r"[\x20\x09-\x0D]+")).alias("word"))
-        .where("word != ''")
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-        .select(F.xxhash64("word").alias("word_hash"), "word", "n")
-    )
+def _ranges(length: np.ndarray) -> np.ndarray:
+    """0 up to each length, one after the other."""
+    end = np.cumsum(length)
+    return np.arange(int(end[-1]) if len(end) else 0) - np.repeat(end - length, length)
 
 
-def list_ngrams(words: DataFrame) -> DataFrame:
-    """``word_hash, n, gram``: one row per character of each word and its end,
-    with the ORDER characters up to it; marks stand before a word's start."""
-    padded = F.concat(F.lit(START * (ORDER - 1)), F.col("word"), F.lit(END))
-    pieces = F.transform(
-        F.sequence(F.lit(1), F.length("word") + 1, F.lit(PIECE)),
-        lambda i: F.substring(padded, i, F.lit(PIECE + ORDER - 1)),
-    )
-    places = F.sequence(F.lit(1), F.length("piece") - (ORDER - 1))
-    grams = F.transform(places, lambda i: F.substring(F.col("piece"), i, F.lit(ORDER)))
-    return words.select("word_hash", "n", F.explode(pieces).alias("piece")).select(
-        "word_hash", "n", F.explode(grams).alias("gram")
-    )
+def word_ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the n-grams of all words, and how many each word has: one for
+    each of its characters and its end, with the characters before it. A code
+    packs ORDER characters of 16 bits; the few characters beyond share codes."""
+    length = np.asarray(pc.utf8_length(vocabulary), np.int64) + 1
+    joined = "".join(START * (ORDER - 1) + w + END for w in vocabulary.to_pylist())
+    symbols = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64) & 0xFFFF
+    first = np.cumsum(length + ORDER - 1) - (length + ORDER - 1)
+    at = np.repeat(first, length) + _ranges(length)
+    codes = np.zeros(len(at), np.int64)
+    for k in range(ORDER):
+        codes = (codes << 16) | symbols[at + k]
+    return codes, length
+
+
+def count_ngrams(docs: DataFrame) -> DataFrame:
+    """``code, n``: uses of every n-gram in all texts of ``docs``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = Words(batch.column("text"))
+            codes, length = word_ngrams(words.vocabulary)
+            uses = np.bincount(words.codes, minlength=len(length))
+            different, place = np.unique(codes, return_inverse=True)
+            n = np.bincount(place, np.repeat(uses, length), len(different)).astype(np.int64)
+            used = n > 0
+            yield pa.RecordBatch.from_pydict({"code": pa.array(different[used]), "n": pa.array(n[used])})
+
+    texts = docs.select(F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
+    return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 def _discounts(grams: DataFrame) -> list[float]:
@@ -77,67 +84,57 @@ def _discounts(grams: DataFrame) -> list[float]:
     return [min(max(d, 0.1), k - 0.1) for d, k in zip(found, (1, 2, 3))]
 
 
-def train_character_model(counted: DataFrame) -> DataFrame:
-    """``gram, p``: the smoothed probability of each ORDER-gram's last
-    character after the others, from the counts ``gram, n``."""
-    tables = {ORDER: counted}
+def _last(code: str, n: int) -> Column:
+    """The last ``n`` characters of a code."""
+    return F.col(code).bitwiseAND(F.lit((1 << 16 * n) - 1))
+
+
+def train_character_model(docs: DataFrame) -> DataFrame:
+    """``code, n, log_p``, written to a table: the log probability of each
+    n-gram's last character after the others, trained on all texts."""
+    tables = {ORDER: materialize(count_ngrams(docs), "quality")}
     for n in range(ORDER - 1, 0, -1):
         # Lower orders count the different characters in front; at a word's start, its uses.
-        tables[n] = (
-            tables[n + 1]
-            .groupBy(F.substring("gram", 2, n).alias("gram"))
-            .agg(F.when(F.first("gram").startswith(START * 2) | F.lit(False), F.sum("n")).otherwise(F.count("*")).alias("n"))
+        front = F.shiftrightunsigned("code", 16 * (n - 1)).bitwiseAND(F.lit(0xFFFFFFFF))
+        at_start = F.max(front == F.lit((ord(START) << 16) | ord(START)))
+        tables[n] = materialize(
+            tables[n + 1].groupBy(_last("code", n).alias("code")).agg(F.when(at_start, F.sum("n")).otherwise(F.count("*")).alias("n")),
+            "quality",
         )
-    symbols = tables[1].count() + 1
-    lower: DataFrame | None = None
+    p_lower: Column = F.lit(1.0 / (tables[1].count() + 1))
+    model: DataFrame | None = None
     for n in range(1, ORDER + 1):
         d1, d2, d3 = _discounts(tables[n])
         discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        table = tables[n].withColumn("context", F.substring("gram", 1, n - 1)).withColumn("discount", discount)
+        table = tables[n].select("code", "n", F.shiftrightunsigned("code", 16).alias("context"), discount.alias("discount"))
         totals = table.groupBy("context").agg(
             F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("weight")
         )
         joined = table.join(totals, "context")
-        if lower is None:
-            joined = joined.withColumn("p_lower", F.lit(1.0 / symbols))
-        else:
-            joined = joined.join(
-                lower.select(F.col("gram").alias("shorter"), F.col("p").alias("p_lower")),
-                F.substring("gram", 2, n - 1) == F.col("shorter"),
-            )
-        p = (F.col("n") - F.col("discount")) / F.col("total") + F.col("weight") * F.col("p_lower")
-        lower = joined.select("gram", p.alias("p"))
-    return lower
-
-
-def score_words(docs: DataFrame) -> DataFrame:
-    """``word_hash, n, log_p`` for every different word of ``docs``, written
-    to a table: its uses and its log probability in the model trained on all
-    texts. The model has seen each of their n-grams."""
-    words = materialize(count_words(docs), "quality")
-    grams = list_ngrams(words)
-    counted = materialize(grams.groupBy("gram").agg(F.sum("n").alias("n")), "quality")
-    scores = (
-        grams.join(train_character_model(counted), "gram")
-        .groupBy("word_hash")
-        .agg(F.first("n").alias("n"), F.sum(F.log("p")).alias("log_p"))
-    )
-    written = materialize(scores, "quality")
-    discard(words, counted)
+        if model is not None:
+            shorter = model.select(F.col("code").alias("shorter"), F.col("p").alias("p_lower"))
+            joined = joined.join(shorter, _last("code", n - 1) == F.col("shorter"))
+            p_lower = F.col("p_lower")
+        model = joined.select(
+            "code", "n", ((F.col("n") - F.col("discount")) / F.col("total") + F.col("weight") * p_lower).alias("p")
+        )
+    written = materialize(model.select("code", "n", F.log("p").alias("log_p")), "quality")
+    discard(*tables.values())
     return written
 
 
-def common_words(scores: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and log probabilities of the commonest words: all that
+def common_ngrams(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted codes and log probabilities of the commonest n-grams: all that
     are used at least 2**k times, with the least k that gives at most ``most``."""
-    sizes = dict(scores.groupBy(F.floor(F.log2("n")).cast("int").alias("k")).count().collect())
+    power = F.floor(F.log2("n")).cast("int")
+    sizes = dict(model.groupBy(power.alias("k")).count().collect())
     k = max(sizes, default=0) + 1
     held = 0
     while k > 0 and held + sizes.get(k - 1, 0) <= most:
         k -= 1
         held += sizes.get(k, 0)
-    table = scores.where(F.floor(F.log2("n")) >= k).select("word_hash", "log_p").toPandas().sort_values("word_hash")
-    return table["word_hash"].to_numpy(np.int64), table["log_p"].to_numpy(np.float64)
+    table = model.where(power >= k).select("code", "log_p").toPandas().sort_values("code")
+    return table["code"].to_numpy(np.int64), table["log_p"].to_numpy(np.float64)
 
 
 def _twice(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -172,15 +169,13 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 MEASURES = (
     "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "log_p double, rare_words array<long>, text_hash long"
+    "log_p double, rare array<long>, text_hash long"
 )
 
 
 def measure(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Counts of each text of ``docs`` (doc_id, lang, text), the log
-    probability of its common words and the hashes of its other words."""
-    from xxhash import xxh64_intdigest
-
+    probability of its common n-grams and the codes of its other n-grams."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,15 +185,19 @@ def measure(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame
             words = Words(texts)
             size = len(texts)
             chars = np.asarray(pc.utf8_length(words.vocabulary), np.int64)
-            digests = (xxh64_intdigest(w, SEED) for w in words.vocabulary.to_pylist())
-            hashes = np.fromiter(digests, np.uint64, len(chars)).view(np.int64)
-            slot = np.searchsorted(known, hashes)
+            codes, length = word_ngrams(words.vocabulary)
+            slot = np.searchsorted(known, codes)
             slot[slot == len(known)] = 0
-            found = known[slot] == hashes if len(known) else np.zeros(len(hashes), bool)
-            score = np.zeros(len(hashes))
+            found = known[slot] == codes if len(known) else np.zeros(len(codes), bool)
+            score = np.zeros(len(codes))
             score[found] = log_p[slot[found]]
-            rare = ~found[words.codes]
-            edges = np.cumsum(np.bincount(words.rows[rare] + 1, minlength=size + 1))
+            word = np.repeat(np.arange(len(length)), length)
+            word_score = np.bincount(word, score, len(length))
+            # Codes of each word's other n-grams, repeated wherever the word stands.
+            others = np.bincount(word[~found], minlength=len(length))
+            n_rare = others[words.codes]
+            rare = codes[~found][np.repeat((np.cumsum(others) - others)[words.codes], n_rare) + _ranges(n_rare)]
+            edges = np.concatenate([[0], np.cumsum(np.bincount(words.rows, n_rare, size))]).astype(np.int32)
             columns = {
                 "doc_id": batch.column("doc_id"),
                 "lang": batch.column("lang"),
@@ -207,8 +206,8 @@ def measure(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame
                 "n_symbols": pc.count_substring_regex(texts, r"[#*$%&|<>]").cast(pa.int64()),
                 "n_dup_lines": pa.array(_repeated_lines(texts)),
                 "n_repeat_words": pa.array(_repeated_words(words).astype(np.int64)),
-                "log_p": pa.array(np.bincount(words.rows, score[words.codes], size)),
-                "rare_words": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(hashes[words.codes[rare]])),
+                "log_p": pa.array(np.bincount(words.rows, word_score[words.codes], size)),
+                "rare": pa.ListArray.from_arrays(pa.array(edges), pa.array(rare)),
                 "text_hash": batch.column("text_hash"),
             }
             yield pa.RecordBatch.from_pydict(columns)
@@ -220,12 +219,12 @@ def measure(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame
     return rows.mapInArrow(measured, MEASURES)
 
 
-def add_perplexity(measured: DataFrame, scores: DataFrame) -> DataFrame:
+def add_perplexity(measured: DataFrame, model: DataFrame) -> DataFrame:
     """``log_perplexity`` per character for every row of ``measured`` (with a
     unique ``row``); a text without words has none."""
     rare = (
-        measured.select("row", F.explode("rare_words").alias("word_hash"))
-        .join(scores.select("word_hash", F.col("log_p").alias("rare_log_p")), "word_hash")
+        measured.select("row", F.explode("rare").alias("code"))
+        .join(model.select("code", F.col("log_p").alias("rare_log_p")), "code")
         .groupBy("row")
         .agg(F.sum("rare_log_p").alias("rare_log_p"))
     )
@@ -233,7 +232,7 @@ def add_perplexity(measured: DataFrame, scores: DataFrame) -> DataFrame:
     # Each word's end counts as a character.
     symbols = F.col("word_chars") + F.col("n_words")
     return (
-        measured.drop("rare_words")
+        measured.drop("rare")
         .join(rare, "row", "left")
         .withColumn("log_perplexity", F.when(symbols > 0, -total / symbols))
         .drop("row", "log_p", "rare_log_p")
@@ -262,7 +261,7 @@ def perplexity_bands(measured: DataFrame) -> DataFrame:
     )
 
 
-def judge_quality(docs: DataFrame, width: float = BAND, most_common: int = COMMON_WORDS) -> DataFrame:
+def judge_quality(docs: DataFrame, width: float = BAND, most_common: int = COMMON_NGRAMS) -> DataFrame:
     """Quality verdict for every row of ``docs`` (doc_id, text, lang).
 
     ``base_failed``: fewer than 50 words, or more than half of them in
@@ -271,11 +270,11 @@ def judge_quality(docs: DataFrame, width: float = BAND, most_common: int = COMMO
     rows are judged each; other columns are left out.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    scores = score_words(docs)
-    counted = measure(docs, common_words(scores, most_common)).withColumn("base_failed", failed)
+    model = train_character_model(docs)
+    counted = measure(docs, common_ngrams(model, most_common)).withColumn("base_failed", failed)
     rows = materialize(counted.withColumn("row", F.monotonically_increasing_id()), "quality")
-    measured = materialize(add_perplexity(rows, scores), "quality")
-    discard(scores, rows)
+    measured = materialize(add_perplexity(rows, model), "quality")
+    discard(model, rows)
     bands = perplexity_bands(measured)
     half = width * F.col("spread") / _scale()
     inside = F.col("log_perplexity").between(F.col("middle") - half, F.col("middle") + half)

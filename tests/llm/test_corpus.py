@@ -173,9 +173,11 @@ def test_quality_counts_and_verdicts(spark):
         assert got[doc_id].word_chars == sum(map(len, words))
 
 
-def test_ngrams_of_long_words(spark):
-    words = ["ab", "é" * 999, "abc" * 700]
-    rows = spark.createDataFrame([(i, w, 1) for i, w in enumerate(words)], "word_hash long, word string, n long")
-    got = Counter((r.word_hash, r.gram) for r in quality.list_ngrams(rows).collect())
-    padded = [quality.START * 3 + w + quality.END for w in words]
-    assert got == Counter((i, w[k : k + 4]) for i, w in enumerate(padded) for k in range(len(w) - 3))
+def test_ngram_counts(spark):
+    texts = ["ab ab", "é" * 999 + "\tab", "abc" * 700, None, "", "😀"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    got = {r.code: r.n for r in quality.count_ngrams(rows).collect()}
+    padded = [quality.START * 3 + w + quality.END for t in texts for w in (t or "").split()]
+    grams = Counter(w[k : k + 4] for w in padded for k in range(len(w) - 3))
+    codes = {sum((ord(c) & 0xFFFF) << 16 * (3 - i) for i, c in enumerate(g)): n for g, n in grams.items()}
+    assert got == codes
