@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.udf import KindCounter
-from rivulet.operators.joins import rules_in_force
+from rivulet.operators.joins import rules_in_force, window_join
 from rivulet.operators.windows import event_time
 from rivulet.schemas import CART_EVENTS, PLAYER_EVENTS
 from rivulet.session import configure, new_run_dir
@@ -221,3 +221,67 @@ def sink_console(
     ]
     finish(fan_out(events, sinks, f"{out}/checkpoint", trigger=trigger))
     return read_batches(spark, f"{out}/printed", CART_EVENTS).select(*CART_COLUMNS)
+
+
+def current_cart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    folder: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Units of each SKU in every user's cart after all adds and removes.
+
+    Each micro-batch stores its net change per user and SKU in the cart
+    table, so its work doesn't grow with the table; a cart is the sum of its
+    changes, whatever their order. Balances of 0 or less are kept in the
+    table but not returned."""
+    out = _out(spark, "current_cart", out_dir)
+    rows = _source(spark, data_dir, "cart_events", folder, max_files_per_trigger).where(
+        F.col("user_id").isNotNull() & F.col("kind").isin("add", "remove")
+    )
+    units = F.coalesce(F.col("quantity").cast("long"), F.lit(0))
+    changes = dedup_stream(
+        rows.select("seq", "user_id", "sku", F.when(F.col("kind") == "add", units).otherwise(-units).alias("units"))
+    )
+
+    def net(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("user_id", "sku").agg(F.sum("units").alias("units"))
+
+    finish(lookup_per_batch(changes, net, f"{out}/cart", f"{out}/checkpoint", trigger=trigger))
+    return net(read_batches(spark, f"{out}/cart", "user_id string, sku string, units bigint")).where("units > 0")
+
+
+def window_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Cart events and views of a user that arrive in the same 5 s window,
+    joined as two streams. Either stream may be ahead of the other by any
+    time, so the join remembers all events that have a user (on disk)."""
+    out = _out(spark, "window_pairs", out_dir)
+
+    def side(name: str, prefix: str) -> DataFrame:
+        rows = _source(spark, data_dir, name, None, max_files_per_trigger).where(F.col("user_id").isNotNull())
+        return dedup_stream(rows.select("seq", "user_id", "ts", "arrival_ts")).select(
+            "user_id", *(F.col(c).alias(f"{prefix}_{c}") for c in ("seq", "ts", "arrival_ts"))
+        )
+
+    pairs = window_join(
+        side("cart_events", "cart"), side("catalog_views", "view"), "user_id", "cart_arrival_ts", "view_arrival_ts", "5 seconds"
+    )
+    _to_table(pairs.select("cart_seq", "view_seq", "user_id", "cart_ts", "view_ts", "window_start"), out, trigger)
+    return spark.read.schema(
+        "cart_seq bigint, view_seq bigint, user_id string, cart_ts timestamp, view_ts timestamp, window_start timestamp"
+    ).parquet(f"{out}/table")
+
+
+CURRENT_CART_SQL = """SELECT user_id, sku,
+  CAST(sum(CASE kind WHEN 'add' THEN coalesce(quantity, 0) ELSE -coalesce(CAST(quantity AS BIGINT), 0) END) AS BIGINT) AS units
+FROM (SELECT DISTINCT * FROM cart_events WHERE user_id IS NOT NULL AND kind IN ('add', 'remove'))
+GROUP BY user_id, sku HAVING units > 0"""
+
+WINDOW_PAIRS_SQL = """WITH c AS (SELECT DISTINCT * FROM cart_events WHERE user_id IS NOT NULL),
+v AS (SELECT DISTINCT * FROM catalog_views WHERE user_id IS NOT NULL)
+SELECT c.seq AS cart_seq, v.seq AS view_seq, c.user_id, c.ts AS cart_ts, v.ts AS view_ts,
+  time_bucket(INTERVAL 5 SECOND, c.arrival_ts) AS window_start
+FROM c JOIN v ON c.user_id = v.user_id
+  AND time_bucket(INTERVAL 5 SECOND, c.arrival_ts) = time_bucket(INTERVAL 5 SECOND, v.arrival_ts)"""

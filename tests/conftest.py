@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -94,6 +95,8 @@ def _freeze(v):
         return tuple(v.tolist() if hasattr(v, "tolist") else v)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
+    if type(v) is datetime.date:
+        return (v - datetime.date(1970, 1, 1)).days * 86_400_000_000
     if isinstance(v, pd.Timestamp):
         return int(v.tz_convert("UTC").value // 1000) if v.tzinfo else int(v.value // 1000)
     return v

@@ -65,6 +65,7 @@ CASES = [
     (streams.keyed_step_job, "cart_events", cart.KEYED_PROCESS_SQL, ()),
     (streams.cart_event_time_job, "cart_events", cart.ON_TIME_COUNTS_SQL, ()),
     (streams.threshold_alert_job, "cart_events", cart.THRESHOLD_ALERTS_SQL, ()),
+    (streams.current_cart, "cart_events", streams.CURRENT_CART_SQL, ()),
     (streams.sink_fanout, "cart_events", FANOUT_SQL, ()),
 ]
 
@@ -123,6 +124,23 @@ def test_no_row_is_lost_whatever_the_file_order(spark, job, table, sql, floats,
     check_against_sql(got, data_dir, sql, floats)
 
 
+def test_pairs_of_two_streams_across_restart(spark, scratch_dir):
+    data_dir = f"{data_root()}/odd"
+    rest = []
+    for name, first in (("cart_events", 1), ("catalog_views", 2)):
+        files = split_table(data_dir, name, f"{scratch_dir}/{name}", 3)
+        live = f"{scratch_dir}/live/{name}.parquet"
+        os.makedirs(live)
+        for file in files[:first]:
+            os.link(file, f"{live}/{os.path.basename(file)}")
+        rest.append((live, files[first:]))
+    kwargs = {"out_dir": f"{scratch_dir}/out"}
+    streams.window_pairs(spark, f"{scratch_dir}/live", **kwargs)
+    for live, files in rest:
+        release(live, files)
+    check_against_sql(streams.window_pairs(spark, f"{scratch_dir}/live", **kwargs), data_dir, streams.WINDOW_PAIRS_SQL)
+
+
 def test_rows_that_go_back_in_order_are_an_error(spark, small_dir, scratch_dir):
     files = split_table(small_dir, "cart_events", f"{scratch_dir}/parts", 2)
     live = f"{scratch_dir}/live"
