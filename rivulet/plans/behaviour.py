@@ -51,7 +51,7 @@ def shop_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> Data
     Events in one time slot of that length always share a session, so they
     are summed first; only a user's slots, not events, are put in order.
     """
-    views = catalog_views(spark, data_dir).where("user_id IS NOT NULL").select(
+    views = catalog_views(spark, data_dir, "user_id IS NOT NULL").select(
         "user_id", "ts", F.lit("view").alias("what")
     )
     events = user_cart_events(spark, data_dir).select("user_id", "ts", F.col("kind").alias("what")).unionAll(views)

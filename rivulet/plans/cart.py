@@ -9,7 +9,7 @@ results over views named after the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.render import (
@@ -52,21 +52,23 @@ TTL_US = 20_000_000
 BUFFER_LIMIT = 10
 
 
-def cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cart events, one row per event (redelivered copies dropped)."""
+def cart_events(spark: SparkSession, data_dir: str, only: Column | str = "true") -> DataFrame:
+    """Cart events, one row per event (redelivered copies dropped). Copies
+    are equal, so the condition ``only`` is applied first, at the scan."""
     configure(spark)
-    return distinct_events(read_table(spark, data_dir, "cart_events"))
+    return distinct_events(read_table(spark, data_dir, "cart_events").where(only))
 
 
-def catalog_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product views, one row per event (redelivered copies dropped)."""
+def catalog_views(spark: SparkSession, data_dir: str, only: Column | str = "true") -> DataFrame:
+    """Product views that meet ``only``, one row per event."""
     configure(spark)
-    return distinct_events(read_table(spark, data_dir, "catalog_views"))
+    return distinct_events(read_table(spark, data_dir, "catalog_views").where(only))
 
 
-def user_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cart events that carry a user."""
-    return cart_events(spark, data_dir).where(F.col("user_id").isNotNull())
+def user_cart_events(spark: SparkSession, data_dir: str, only: Column | str = "true") -> DataFrame:
+    """Cart events that carry a user and meet ``only``."""
+    only = F.expr(only) if isinstance(only, str) else only
+    return cart_events(spark, data_dir, F.col("user_id").isNotNull() & only)
 
 
 def raw_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +268,7 @@ def user_colocated(spark: SparkSession, data_dir: str, partitions: int = 8) -> D
 
 def units_bought(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per unit of each add."""
-    adds = cart_events(spark, data_dir).where(F.col("kind") == "add")
+    adds = cart_events(spark, data_dir, "kind = 'add'")
     return expand_units(adds, "quantity", "seq", "user_id", "sku").select(
         "seq", "unit", "user_id", "sku"
     )
@@ -275,7 +277,7 @@ def units_bought(spark: SparkSession, data_dir: str) -> DataFrame:
 def units_by_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units of each add, from a Python table function with per-task
     set-up and tear-down, applied through a lateral join."""
-    events = cart_events(spark, data_dir).alias("e")
+    events = cart_events(spark, data_dir, "kind = 'add'").alias("e")
     return events.lateralJoin(
         UnitsTableFunction(
             F.col("e.seq").outer(), F.col("e.kind").outer(),
@@ -318,7 +320,7 @@ def same_window_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     carts = user_cart_events(spark, data_dir).select(
         F.col("seq").alias("cart_seq"), "user_id", "arrival_ts"
     )
-    views = catalog_views(spark, data_dir).where(F.col("user_id").isNotNull()).select(
+    views = catalog_views(spark, data_dir, "user_id IS NOT NULL").select(
         F.col("seq").alias("view_seq"), "user_id", F.col("arrival_ts").alias("view_arrival")
     )
     return window_join(carts, views, "user_id", "arrival_ts", "view_arrival", "5 seconds").select(
@@ -331,7 +333,7 @@ def near_view_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     carts = user_cart_events(spark, data_dir).select(
         F.col("seq").alias("cart_seq"), "user_id", F.col("ts").alias("cart_ts"), "sku"
     )
-    views = catalog_views(spark, data_dir).where(F.col("user_id").isNotNull()).select(
+    views = catalog_views(spark, data_dir, "user_id IS NOT NULL").select(
         F.col("seq").alias("view_seq"), "user_id", F.col("ts").alias("view_ts"), "product_id"
     )
     return interval_join(carts, views, "user_id", "cart_ts", "view_ts", "2 seconds").select(
@@ -349,9 +351,9 @@ def near_view_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds whose quantity is strictly above the rule in force at their
     time (0 before the first rule)."""
-    adds = user_cart_events(spark, data_dir).where(
-        (F.col("kind") == "add") & F.col("quantity").isNotNull()
-    ).select("seq", "user_id", "quantity", "sku", "ts")
+    adds = user_cart_events(spark, data_dir, "kind = 'add' AND quantity IS NOT NULL").select(
+        "seq", "user_id", "quantity", "sku", "ts"
+    )
     rules = read_table(spark, data_dir, "threshold_rules")
     return (
         rules_in_force(adds, rules, "ts", "effective_ts", "threshold", F.lit(0))

@@ -8,7 +8,7 @@ tests compare the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.render import window_line
@@ -32,10 +32,11 @@ def registered() -> F.Column:
     return F.col("kind") == F.lit("registered")
 
 
-def player_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Player events, one row per event (redelivered copies dropped)."""
+def player_events(spark: SparkSession, data_dir: str, only: Column | str = "true") -> DataFrame:
+    """Player events, one row per event (redelivered copies dropped). Copies
+    are equal, so the condition ``only`` is applied first, at the scan."""
     configure(spark)
-    return distinct_events(read_table(spark, data_dir, "player_events"))
+    return distinct_events(read_table(spark, data_dir, "player_events").where(only))
 
 
 def tumbling_count_if(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def sliding_count_if(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_count_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per 2 s window sliding by 1 s, filtered before
     windowing, so no zero counts."""
-    regs = player_events(spark, data_dir).where(registered())
+    regs = player_events(spark, data_dir, registered())
     return window_counts(
         regs, "ts", "2 seconds", "1 second", name="registrations"
     )
@@ -100,8 +101,7 @@ def count_trigger_every_tenth(spark: SparkSession, data_dir: str) -> DataFrame:
 def registrations_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registration events narrowed to the registration record."""
     return (
-        player_events(spark, data_dir)
-        .where(registered())
+        player_events(spark, data_dir, registered())
         .select("seq", "ts", "player_id", "username")
     )
 

@@ -83,3 +83,9 @@ def test_routes_lose_no_rows(spark, odd_dir):
     routes = cart.user_routes(spark, odd_dir)
     assert routes.count() == cart.cart_events(spark, odd_dir).count()
     assert routes.select("seq").distinct().count() == routes.count()
+
+
+@pytest.mark.parametrize("job", [player.registrations_only, player.sliding_count_filtered, cart.units_bought, cart.threshold_alerts])
+def test_kind_is_filtered_at_the_scan(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(kind," in plan
