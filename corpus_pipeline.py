@@ -3,12 +3,13 @@
 ``STAGES`` are (name, function) pairs; a function takes the session, the
 documents that the stage before it kept, and the data folder. All but the last
 return the columns they were given. Documents without a doc_id can't be named
-in a verdict and stay in.
+in a verdict on quality or leaks and stay in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.llm.decontaminate import find_leaks
 from rivulet.llm.pieces import encode_pieces
@@ -32,9 +33,20 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group with similar five-word shingles."""
+    """Keep the first document of each group with similar five-word shingles,
+    one row even where rows repeat or have no doc_id."""
     configure(spark)
-    return _without(docs, similar_groups(docs, 5, 80).where("doc_id <> component_id"))
+    # Written once, so that every later read sees the same row numbers.
+    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "pipeline")
+    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "text"), 5, 80)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = (
+        groups.select(F.col("doc_id").alias("row"), "component_id")
+        .join(rows.select("row", "doc_id"), "row")
+        .groupBy("component_id")
+        .agg(first.alias("row"))
+    )
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

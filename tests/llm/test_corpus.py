@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rivulet.llm import decontaminate, graph, quality, repeats, shards, similar
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -84,6 +85,16 @@ def test_repeated_bytes(spark, seed, length):
     assert cut.columns == ["doc_id", "text", "uid"] and cut.count() == len(rows)
 
 
+def test_one_copy_of_repeated_rows_keeps_its_text(spark):
+    rng = random.Random(4)
+    a, b, c, d = (" ".join("".join(rng.choices("aeinorst", k=6)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a, "x"), (1, a, "x"), (None, b, "x"), (None, b, "x"), (5, c, "x"), (None, c, "x"), (4, c, "x"), (4, d, "x")]
+    kept = corpus_pipeline.near_duplicates(spark, frame(spark, rows), "")
+    assert kept.columns == ["doc_id", "text", "uid"]
+    got = corpus_pipeline.repeated_passages(spark, kept, "").collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter([(1, a), (None, b), (4, c), (4, d)])
+
+
 def test_corpus_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     items = spark.createDataFrame([], "item_id long, text string")
