@@ -25,8 +25,9 @@ from rivulet.session import configure, discard, materialize
 ORDER = 4
 #: N-grams whose probabilities every task holds in memory (16 bytes each).
 COMMON_NGRAMS = 1 << 21
-#: Half-width of a language's band, in robust standard deviations of log perplexity.
-BAND = 5.5
+#: Reach of a language's band below and above its middle, in robust standard deviations
+#: of log perplexity. Good texts scatter further upwards, by rare words and names.
+BELOW, ABOVE = 3.0, 4.5
 #: Short texts scatter more: deviations count as those of a text of so many
 #: characters, by the square root of the length, which counts up to the second figure.
 TYPICAL_CHARS, MOST_CHARS = 1000.0, 2000.0
@@ -261,7 +262,9 @@ def perplexity_bands(measured: DataFrame) -> DataFrame:
     )
 
 
-def judge_quality(docs: DataFrame, width: float = BAND, most_common: int = COMMON_NGRAMS) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, below: float = BELOW, above: float = ABOVE, most_common: int = COMMON_NGRAMS
+) -> DataFrame:
     """Quality verdict for every row of ``docs`` (doc_id, text, lang).
 
     ``base_failed``: fewer than 50 words, or more than half of them in
@@ -276,8 +279,8 @@ def judge_quality(docs: DataFrame, width: float = BAND, most_common: int = COMMO
     measured = materialize(add_perplexity(rows, model), "quality")
     discard(model, rows)
     bands = perplexity_bands(measured)
-    half = width * F.col("spread") / _scale()
-    inside = F.col("log_perplexity").between(F.col("middle") - half, F.col("middle") + half)
+    unit = F.col("spread") / _scale()
+    inside = F.col("log_perplexity").between(F.col("middle") - below * unit, F.col("middle") + above * unit)
     return measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "doc_id",
         "n_words",

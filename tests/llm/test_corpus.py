@@ -184,6 +184,26 @@ def test_quality_counts_and_verdicts(spark):
         assert got[doc_id].word_chars == sum(map(len, words))
 
 
+def test_unusual_texts_leave_the_band(spark):
+    rng = random.Random(8)
+    syllables = "an be co de en fi go ha in ka lo mi no".split()
+    rows = []
+    for i in range(140):
+        words = ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(150)]
+        # Made-up junk words, more of them in each later text.
+        for k in range(max(i - 100, 0) // 2):
+            words[7 * k] = "".join(rng.choices("qzxwvj", k=3))
+        rows.append((i, " ".join(words), "xx"))
+    got = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).toPandas()
+    scale = np.sqrt(got["word_chars"].clip(upper=2000) / 1000)
+    rounded = got["log_perplexity"].round(3)
+    spread = 1.4826 * ((rounded - rounded.median()).abs() * scale).round(4).median()
+    deviation = (got["log_perplexity"] - rounded.median()) * scale / spread
+    assert deviation.between(4.6, 5.4).any()
+    assert not got["kept"][deviation > 4.6].any() and not got["kept"][deviation < -3.1].any()
+    assert got["kept"][deviation.between(-2.9, 4.4)].all()
+
+
 def test_ngram_counts(spark):
     texts = ["ab ab", "é" * 999 + "\tab", "abc" * 700, None, "", "😀"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
