@@ -9,6 +9,7 @@ when a question was copied with other parameters.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,12 +37,15 @@ UNITS = frozenset(
     "euro euros degree degrees".split()
 )
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
+#: Bit of a value that has to map one to one.
+FIXED = 1
 
 WINDOW_FIELDS = "id long, place int, size int, of int, window long, slots array<long>"
 
 
-def _template(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Template code of each word, and the hash of the word behind it."""
+def _template(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template code of each word, the hash of the word behind it, and whether
+    it opens a sentence, where a capital doesn't tell names from other words."""
     bare = pc.utf8_lower(pc.replace_substring_regex(words.vocabulary, r"^[^\pL\pN]+|[^\pL\pN]+$", ""))
     value = word_hashes(bare)
     code = value.copy()
@@ -51,35 +55,31 @@ def _template(words: Words) -> tuple[np.ndarray, np.ndarray]:
     closes = np.asarray(pc.match_substring_regex(words.vocabulary, r"[.!?:][^\pL\pN]*$"))
     code[unit], code[number] = UNIT, NUMBER
     codes, values = code[words.codes], value[words.codes]
-    name = capital[words.codes]
-    if len(name):
-        # A capital after the end of a sentence says nothing.
-        name[1:] &= ~closes[words.codes][:-1] & (words.rows[1:] == words.rows[:-1])
-        name[0] = False
-    codes[name & (codes > UNIT)] = NAME
-    return codes, values
-
-
-def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, hash of the template windows of ``size`` words with enough
-    literal words, and codes and values of all words."""
-    codes, values = _template(words)
+    opens = codes > UNIT
+    name = opens & capital[words.codes]
+    opens[1:] &= closes[words.codes][:-1] | (words.rows[1:] != words.rows[:-1])
+    codes[name | opens] = NAME
+    return codes, values, opens
+
+
+def _windows(words: Words, codes: np.ndarray, literal: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of the windows of ``size`` codes with enough literal words."""
     n = len(codes) - size + 1
     if n <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), codes, values
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     window = np.full(n, size, np.uint64)
-    literal = np.zeros(n, np.int64)
+    count = np.zeros(n, np.int64)
     for k in range(size):
         window = mix(window + codes[k : k + n])
-        literal += codes[k : k + n] > UNIT
-    start = np.flatnonzero((words.rows[:n] == words.rows[size - 1 :]) & (literal >= min(MIN_LITERAL, size)))
-    return start, window[start], codes, values
+        count += literal[k : k + n]
+    start = np.flatnonzero((words.rows[:n] == words.rows[size - 1 :]) & (count >= min(MIN_LITERAL, size)))
+    return start, window[start]
 
 
 def template_windows(texts: DataFrame, sizes: list[int], marked: bytes | None = None) -> DataFrame:
     """Template windows of ``texts`` (id, text): place in the text, number of
     windows ``of`` the text, hash and the values in its placeholders (0 for
-    literal words). With ``marked``, only those whose bit is set there."""
+    literal words; the last bits tell FIXED values from sentence openers). With ``marked``, only those whose bit is set there."""
     shared = texts.sparkSession.sparkContext.broadcast(marked) if marked else None
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +87,11 @@ def template_windows(texts: DataFrame, sizes: list[int], marked: bytes | None =
         for batch in slices(batches, "text"):
             words = Words(batch.column("text"))
             first = np.cumsum(words.counts) - words.counts
+            codes, values, opens = _template(words)
+            literal = (codes > UNIT) | opens
+            values = values & ~np.uint64(3) | np.where(opens, np.uint64(2), np.uint64(FIXED))
             for size in sizes:
-                start, window, codes, values = _windows(words, size)
+                start, window = _windows(words, codes, literal, size)
                 if bits is not None:
                     slot = (window % np.uint64(FILTER_BITS)).astype(np.int64)
                     hit = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
@@ -97,7 +100,7 @@ def template_windows(texts: DataFrame, sizes: list[int], marked: bytes | None =
                     continue
                 rows = words.rows[start]
                 inside = start[:, None] + np.arange(size)
-                slots = np.where(codes[inside] <= UNIT, values[inside] | np.uint64(1), np.uint64(0)).view(np.int64)
+                slots = np.where(codes[inside] <= UNIT, values[inside], np.uint64(0)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").take(pa.array(rows)),
@@ -124,6 +127,44 @@ def _mark(windows: DataFrame) -> bytes:
     return bits.tobytes()
 
 
+def _fitting(hits: list[dict], forth: dict[int, int], back: dict[int, int]) -> list[dict]:
+    """The ``hits`` of one alignment whose values map one to one, also with the
+    mapping so far, which they extend; none if numbers, units or names inside
+    sentences don't. A changed sentence opener that doesn't fit is a changed
+    word: only the windows that hold it are left out."""
+    pairs = [[(a, b) for a, b in zip(h["item_slots"], h["slots"]) if a and b] for h in hits]
+    there, here = dict(forth), dict(back)
+
+    def fits(a: int, b: int) -> bool:
+        if there.get(a, b) != b or here.get(b, a) != a:
+            return False
+        there[a], here[b] = b, a
+        return True
+
+    every = dict.fromkeys(p for found in pairs for p in found)
+    if not all(fits(a >> 2, b >> 2) for a, b in every if a & b & FIXED):
+        return []
+    wrong = {(a, b) for a, b in every if not a & b & FIXED and a >> 2 != b >> 2 and not fits(a >> 2, b >> 2)}
+    forth.update(there)
+    back.update(here)
+    return [h for h, found in zip(hits, pairs) if wrong.isdisjoint(found)]
+
+
+def best_match(hits: list[dict], of: int, min_share: float) -> tuple[float, bool] | None:
+    """Share of an item's windows found on its best alignment with a document,
+    and whether values differ on all; nothing below ``min_share``."""
+    aligned: dict[int, list[dict]] = defaultdict(list)
+    for hit in sorted(hits, key=lambda h: h["item_place"]):
+        aligned[hit["offset"]].append(hit)
+    matches = []
+    for base in aligned:
+        found = _fitting(aligned[base], {}, {})
+        share = len({h["item_place"] for h in found}) / of
+        if found and share >= min_share:
+            matches.append((share, any(b and a >> 2 != b >> 2 for h in found for a, b in zip(h["item_slots"], h["slots"]))))
+    return (max(m[0] for m in matches), all(m[1] for m in matches)) if matches else None
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Documents (doc_id, text) that contain items of ``benchmark`` (item_id,
     text), one row per pair: ``doc_id, item_id``, the ``share`` of the item's
@@ -145,24 +186,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     asked = asked.select(
         "window", F.col("id").alias("item_id"), F.col("place").alias("item_place"), "of", F.col("slots").alias("item_slots")
     )
-    # The values of a window's placeholders, side by side.
-    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p.slots != 0)
-    aligned = (
+    hit = F.struct((F.col("place") - F.col("item_place")).alias("offset"), "item_place", "item_slots", "slots")
+    candidates = (
         found.select(F.col("id").alias("doc_id"), "place", "window", "slots")
         .join(asked, "window")
-        .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("offset"))
-        .agg(
-            (F.count_distinct("item_place") / F.max("of")).alias("share"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"),
-        )
-        .where(F.col("share") >= min_share)
-    )
-    one_to_one = (F.size(F.array_distinct("values.item_slots")) == F.size("values")) & (
-        F.size(F.array_distinct("values.slots")) == F.size("values")
+        .groupBy("doc_id", "item_id", "of")
+        .agg(F.collect_list(hit).alias("hits"))
+        .where(F.size(F.array_distinct("hits.item_place")) >= min_share * F.col("of"))
     )
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for k in range(batch.num_rows):
+                doc_id, item_id, of, hits = (c[k].as_py() for c in batch.columns)
+                match = best_match(hits, of, min_share)
+                if match:
+                    rows.append((doc_id, item_id, *match))
+            columns = list(zip(*rows)) or [()] * 4
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.bool_())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "item_id", "share", "changed"]
+            )
+
     return (
-        aligned.where(one_to_one)
-        .withColumn("changed", F.exists("values", lambda p: p.item_slots != p.slots))
+        candidates.mapInArrow(judge, "doc_id long, item_id long, share double, changed boolean")
         .groupBy("doc_id", "item_id")
         .agg(F.max("share").alias("share"), F.min("changed").alias("changed"))
     )

@@ -155,6 +155,22 @@ def test_changed_questions_are_found(spark):
     assert got == {(1, 7): False, (2, 7): True}
 
 
+def leaks(spark, docs, item):
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    rows = frame(spark, [(i, t, "") for i, t in enumerate(docs)])
+    return {r.doc_id: (r.share, r.changed) for r in decontaminate.find_leaks(rows, items).collect()}
+
+
+def test_changed_names_that_open_sentences(spark):
+    # Made-up questions; in the third, one opener is another word.
+    question = "Tom has 3 apples and buys 5 more. Tom eats 2 of them. How many apples does Tom have now?"
+    changed = question.replace("Tom", "Anna").replace("3", "4")
+    got = leaks(spark, [question, f"Some text. {changed}", question.replace("How many", "So many")], question)
+    assert got == {0: (1.0, False), 1: (1.0, True), 2: (1.0, True)}
+    plain = "The old mill stands by the river and turns. Is the water high enough today."
+    assert leaks(spark, [plain.lower()], plain) == {0: (1.0, False)}
+
+
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(3)
     syllables = "an be co de en fi go ha in ka lo mi no".split()
