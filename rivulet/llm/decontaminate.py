@@ -2,13 +2,14 @@
 
 A text becomes a template: numbers, names and units turn into typed
 placeholders. Windows of template words are joined by hash; windows of one
-document and one benchmark item that lie on the same alignment support each
-other. The values behind the placeholders must then map one to one, as they do
+document and one benchmark item that lie on the same alignment, or on near
+ones where words were added or removed, support each other. The values behind the placeholders must then map one to one, as they do
 when a question was copied with other parameters.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ from rivulet.session import configure, materialize
 WINDOW = 8
 #: A window needs so many words that aren't placeholders.
 MIN_LITERAL = 4
-#: Share of an item's windows that must be found on one alignment.
+#: Share of an item's windows that must be found on near alignments.
 MIN_SHARE = 0.5
 #: Window hashes of the benchmark are marked in a bit table of this fixed size.
 FILTER_BITS = 1 << 24
@@ -151,24 +152,39 @@ def _fitting(hits: list[dict], forth: dict[int, int], back: dict[int, int]) -> l
 
 
 def best_match(hits: list[dict], of: int, min_share: float) -> tuple[float, bool] | None:
-    """Share of an item's windows found on its best alignment with a document,
-    and whether values differ on all; nothing below ``min_share``."""
+    """Share of an item's windows found on its best alignment with a document
+    and those up to a quarter of the item away, and whether values differ on
+    all; nothing below ``min_share``."""
     aligned: dict[int, list[dict]] = defaultdict(list)
     for hit in sorted(hits, key=lambda h: h["item_place"]):
         aligned[hit["offset"]].append(hit)
+    offsets = sorted(aligned)
+    reach = max(2, (of + WINDOW - 1) // 4)
     matches = []
-    for base in aligned:
-        found = _fitting(aligned[base], {}, {})
-        share = len({h["item_place"] for h in found}) / of
+    for base in offsets:
+        near = offsets[bisect_left(offsets, base - reach) : bisect_right(offsets, base + reach)]
+        if len({h["item_place"] for o in near for h in aligned[o]}) < min_share * of:
+            continue
+        found: dict[int, dict] = {}
+        forth: dict[int, int] = {}
+        back: dict[int, int] = {}
+        for offset in sorted(near, key=lambda o: (o != base, -len(aligned[o]), abs(o - base))):
+            further = [h for h in aligned[offset] if h["item_place"] not in found]
+            fitting = _fitting(further, forth, back)
+            if offset == base and not fitting:
+                break
+            found.update((h["item_place"], h) for h in fitting)
+        share = len(found) / of
         if found and share >= min_share:
-            matches.append((share, any(b and a >> 2 != b >> 2 for h in found for a, b in zip(h["item_slots"], h["slots"]))))
+            changed = any(b and a >> 2 != b >> 2 for h in found.values() for a, b in zip(h["item_slots"], h["slots"]))
+            matches.append((share, changed))
     return (max(m[0] for m in matches), all(m[1] for m in matches)) if matches else None
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Documents (doc_id, text) that contain items of ``benchmark`` (item_id,
     text), one row per pair: ``doc_id, item_id``, the ``share`` of the item's
-    windows found on the best alignment, and ``changed``, whether values in
+    windows found on the best alignment and near ones, and ``changed``, whether values in
     placeholders differ from the item's.
 
     Items shorter than a window are one window; items with fewer than four

@@ -171,6 +171,23 @@ def test_changed_names_that_open_sentences(spark):
     assert leaks(spark, [plain.lower()], plain) == {0: (1.0, False)}
 
 
+def test_added_and_removed_words(spark):
+    # A made-up question of 39 words.
+    question = (
+        "a farmer from Oslo keeps 12 brown cows and 7 white goats on a field behind the old mill "
+        "and sells 3 of the cows at the market so how many animals are left on the field when evening comes"
+    )
+    docs = [
+        question.replace("old mill and", "old mill and then"),
+        question.replace("and sells", "sells"),
+        question.replace("Oslo", "New York"),
+        question.replace("goats on", "small goats on").replace("12", "15"),
+        question.split(" behind ")[0],
+    ]
+    got = leaks(spark, docs, question)
+    assert {k: v[1] for k, v in got.items()} == {0: False, 1: False, 2: True, 3: True}
+
+
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(3)
     syllables = "an be co de en fi go ha in ka lo mi no".split()
