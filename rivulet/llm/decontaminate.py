@@ -4,7 +4,8 @@ A text becomes a template: numbers, names and units turn into typed
 placeholders. Windows of template words are joined by hash; windows of one
 document and one benchmark item that lie on the same alignment, or on near
 ones where words were added or removed, support each other. The values behind the placeholders must then map one to one, as they do
-when a question was copied with other parameters.
+when a question was copied with other parameters. Items that consist of
+placeholders for the most part are looked for word by word instead.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 #: Bit of a value that has to map one to one.
 FIXED = 1
 
-WINDOW_FIELDS = "id long, place int, size int, of int, window long, slots array<long>"
+WINDOW_FIELDS = "id long, place int, size int, exact boolean, of int, enough boolean, window long, slots array<long>"
 
 
 def _template(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,24 +64,24 @@ def _template(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, values, opens
 
 
-def _windows(words: Words, codes: np.ndarray, literal: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of the windows of ``size`` codes with enough literal words."""
+def _windows(words: Words, codes: np.ndarray, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of the windows of ``size`` codes."""
     n = len(codes) - size + 1
     if n <= 0:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    window = np.full(n, size, np.uint64)
-    count = np.zeros(n, np.int64)
+    window = np.full(n, seed, np.uint64)
     for k in range(size):
         window = mix(window + codes[k : k + n])
-        count += literal[k : k + n]
-    start = np.flatnonzero((words.rows[:n] == words.rows[size - 1 :]) & (count >= min(MIN_LITERAL, size)))
+    start = np.flatnonzero(words.rows[:n] == words.rows[size - 1 :])
     return start, window[start]
 
 
-def template_windows(texts: DataFrame, sizes: list[int], marked: bytes | None = None) -> DataFrame:
-    """Template windows of ``texts`` (id, text): place in the text, number of
-    windows ``of`` the text, hash and the values in its placeholders (0 for
-    literal words; the last bits tell FIXED values from sentence openers). With ``marked``, only those whose bit is set there."""
+def template_windows(texts: DataFrame, kinds: list[tuple[int, bool]], marked: bytes | None = None) -> DataFrame:
+    """Windows of ``texts`` (id, text) of the given sizes, of template words or
+    of the ``exact`` words: place in the text, number of windows ``of`` the
+    text, whether ``enough`` words aren't placeholders, hash and the values in
+    placeholders (0 for literal words; the last bits tell FIXED values from
+    sentence openers). With ``marked``, only those whose bit is set there."""
     shared = texts.sparkSession.sparkContext.broadcast(marked) if marked else None
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,10 +90,18 @@ def template_windows(texts: DataFrame, sizes: list[int], marked: bytes | None =
             words = Words(batch.column("text"))
             first = np.cumsum(words.counts) - words.counts
             codes, values, opens = _template(words)
-            literal = (codes > UNIT) | opens
+            literal = np.concatenate([[0], np.cumsum((codes > UNIT) | opens)])
+            whole = values
             values = values & ~np.uint64(3) | np.where(opens, np.uint64(2), np.uint64(FIXED))
-            for size in sizes:
-                start, window = _windows(words, codes, literal, size)
+            for size, exact in kinds:
+                start, window = _windows(words, whole if exact else codes, size, size + (exact << 32))
+                if bits is None and not exact:
+                    # Inside a document, a text's first word needn't open a sentence.
+                    plain = codes.copy()
+                    plain[first[words.counts > 0]] = whole[first[words.counts > 0]]
+                    other = _windows(words, plain, size, size)[1]
+                    differs = other != window
+                    start, window = np.concatenate([start, start[differs]]), np.concatenate([window, other[differs]])
                 if bits is not None:
                     slot = (window % np.uint64(FILTER_BITS)).astype(np.int64)
                     hit = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
@@ -101,19 +110,21 @@ def template_windows(texts: DataFrame, sizes: list[int], marked: bytes | None =
                     continue
                 rows = words.rows[start]
                 inside = start[:, None] + np.arange(size)
-                slots = np.where(codes[inside] <= UNIT, values[inside], np.uint64(0)).view(np.int64)
+                slots = np.where((codes[inside] <= UNIT) & (not exact), values[inside], np.uint64(0)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").take(pa.array(rows)),
                         pa.array((start - first[rows]).astype(np.int32)),
                         pa.array(np.full(len(start), size, np.int32)),
+                        pa.array(np.full(len(start), exact)),
                         pa.array((words.counts[rows] - size + 1).astype(np.int32)),
+                        pa.array(literal[start + size] - literal[start] >= MIN_LITERAL),
                         pa.array(window.view(np.int64)),
                         pa.ListArray.from_arrays(
                             pa.array(np.arange(len(start) + 1, dtype=np.int32) * size), pa.array(slots.reshape(-1))
                         ),
                     ],
-                    ["id", "place", "size", "of", "window", "slots"],
+                    ["id", "place", "size", "exact", "of", "enough", "window", "slots"],
                 )
 
     return texts.mapInArrow(windows, WINDOW_FIELDS)
@@ -187,36 +198,52 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     windows found on the best alignment and near ones, and ``changed``, whether values in
     placeholders differ from the item's.
 
-    Items shorter than a window are one window; items with fewer than four
-    words outside placeholders, null and empty texts match nothing. Repeated
+    Items shorter than a window are one window. Items that are placeholders for
+    the most part match only word by word as a whole; items of fewer than four
+    words, null and empty texts match nothing. Repeated
     rows are one pair. A null doc_id can't be reported and is left out.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     n_words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
     sizes = [k for (k,) in items.select(F.least(n_words, F.lit(WINDOW))).distinct().collect() if k >= MIN_LITERAL]
-    asked = materialize(template_windows(items, sorted(sizes)).where(f"size = {WINDOW} OR of = 1"), "decontaminate")
+    kinds = [(k, exact) for k in sorted(sizes) for exact in (False, True)]
+    every = template_windows(items, kinds).where(f"size = {WINDOW} OR of = 1")
+    # Where most windows have too few literal words, the item's exact words count, all of them.
+    usable = every.groupBy("id", "of").agg(F.count_distinct(F.when(F.expr("enough AND NOT exact"), F.col("place"))).alias("n"))
+    asked = materialize(
+        every.join(usable, ["id", "of"])
+        .where("exact = (2 * n < of) AND (exact OR enough)")
+        .withColumn("of", F.expr("IF(exact, of, n)").cast("int")),
+        "decontaminate",
+    )
+    kinds = sorted(tuple(k) for k in asked.select("size", "exact").distinct().collect())
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
-    found = template_windows(texts, sorted(sizes), _mark(asked))
+    found = template_windows(texts, kinds, _mark(asked))
     asked = asked.select(
-        "window", F.col("id").alias("item_id"), F.col("place").alias("item_place"), "of", F.col("slots").alias("item_slots")
+        "window",
+        F.col("id").alias("item_id"),
+        F.col("place").alias("item_place"),
+        "of",
+        F.when(F.col("exact"), 1.0).otherwise(min_share).alias("least"),
+        F.col("slots").alias("item_slots"),
     )
     hit = F.struct((F.col("place") - F.col("item_place")).alias("offset"), "item_place", "item_slots", "slots")
     candidates = (
         found.select(F.col("id").alias("doc_id"), "place", "window", "slots")
         .join(asked, "window")
-        .groupBy("doc_id", "item_id", "of")
+        .groupBy("doc_id", "item_id", "of", "least")
         .agg(F.collect_list(hit).alias("hits"))
-        .where(F.size(F.array_distinct("hits.item_place")) >= min_share * F.col("of"))
+        .where(F.size(F.array_distinct("hits.item_place")) >= F.col("least") * F.col("of"))
     )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for k in range(batch.num_rows):
-                doc_id, item_id, of, hits = (c[k].as_py() for c in batch.columns)
-                match = best_match(hits, of, min_share)
+                doc_id, item_id, of, least, hits = (c[k].as_py() for c in batch.columns)
+                match = best_match(hits, of, least)
                 if match:
                     rows.append((doc_id, item_id, *match))
             columns = list(zip(*rows)) or [()] * 4

@@ -188,6 +188,17 @@ def test_added_and_removed_words(spark):
     assert {k: v[1] for k, v in got.items()} == {0: False, 1: False, 2: True, 3: True}
 
 
+def test_items_full_of_numbers_or_names(spark):
+    # Made-up questions.
+    row = "2 5 8 11 14 17 20 23 26 29 what comes next in this row?"
+    docs = [f"Now think. {row} Take your time.", row.replace("11", "12"), "26 29 what comes next in this row?"]
+    assert leaks(spark, docs, row) == {0: (1.0, False)}
+    short = "What is the longest river of the continent?"
+    assert leaks(spark, [f"they ask {short.lower()}"], short) == {0: (1.0, False)}
+    names = "Is Anna Berg or Carl Dahl older?"
+    assert leaks(spark, [f"Tell me: {names}", names.replace("Carl", "Emil")], names) == {0: (1.0, False)}
+
+
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(3)
     syllables = "an be co de en fi go ha in ka lo mi no".split()
