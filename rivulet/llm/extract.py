@@ -166,7 +166,8 @@ def main_text(html: str | None) -> str:
         most = max(weight[c] for c in articles)
         region = max((c for c in articles if weight[c] >= 0.8 * most), key=lambda c: (parser.kinds[c] == "article", weight[c], -c))
     else:
-        region = max((c for c in weight if weight[c] >= 0.8 * total), default=-1)
+        # The innermost container of all content: an introduction may stand beside the story.
+        region = max((c for c in weight if weight[c] >= total), default=-1)
     return "\n\n".join(text for text, _, inside in lines if region < 0 or region in inside)
 
 

@@ -54,6 +54,12 @@ def test_article_text():
         assert extract.main_text(nothing) in ("", nothing)
 
 
+def test_introduction_beside_the_story():
+    introduction, story = "The introduction of a long report. " * 4, "The story itself goes on and on. " * 30
+    page = f"<body><nav>Home</nav><div><div><p>{introduction}</div><div><p>{story}</div></div></body>"
+    assert extract.main_text(page) == f"{introduction.strip()}\n\n{story.strip()}"
+
+
 def test_extract_rows(spark):
     rows = [(1, "u", PAGE, 1), (1, "u", PAGE, 1), (None, None, None, 1)]
     out = extract.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
