@@ -279,8 +279,9 @@ def judge_quality(
     measured = materialize(add_perplexity(rows, model), "quality")
     discard(model, rows)
     bands = perplexity_bands(measured)
-    unit = F.col("spread") / _scale()
-    inside = F.col("log_perplexity").between(F.col("middle") - below * unit, F.col("middle") + above * unit)
+    # Short texts vary more; a wordless one has scale 0 and no perplexity.
+    distance = (F.col("log_perplexity") - F.col("middle")) * _scale()
+    inside = distance.between(-below * F.col("spread"), above * F.col("spread"))
     return measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "doc_id",
         "n_words",

@@ -22,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from rivulet.llm.words import mix, slices
+from rivulet.llm.words import mix, slices, unused_name
 from rivulet.session import configure, discard, materialize
 
 #: Starts that are hashed at once; longer texts are hashed in such steps.
@@ -170,9 +171,9 @@ def _repeated(rows: DataFrame, column: str) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Texts of ``docs`` (uid, text; see ``with_uid``) that hold strings of
-    ``length`` bytes found elsewhere: ``uid, text`` (UTF-8, binary) and
-    ``spans``, pairs of start and stop that cover all such strings."""
+    """``uid, spans`` of each text of ``docs`` (uid, text; see ``with_uid``) that
+    holds strings of ``length`` bytes found elsewhere: pairs of start and stop
+    that cover all such strings of its UTF-8 bytes."""
     texts = docs.select("uid", F.col("text").cast("binary").alias("text"))
     coarse = 1 << ((2 * length // 3).bit_length() - 1)
     fine = min(FINE_WINDOW, coarse)
@@ -201,14 +202,22 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     examples = runs.where("example").groupBy("uid").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     strings = materialize(_strings(texts.dropDuplicates(["uid"]).join(examples, "uid"), length), "repeats")
     repeated = strings.join(_repeated(strings, "string"), "string", "left_semi")
-    spans = (
+    spans = materialize(
         runs.where("settled")
         .select("uid", F.struct(F.col("low").alias("start"), (F.col("high") + length).alias("stop")).alias("span"))
         .union(repeated.select("uid", F.struct("start", F.col("start") + length)))
         .groupBy("uid")
-        .agg(F.collect_list("span").alias("spans"))
+        .agg(F.collect_list("span").alias("spans")),
+        "repeats",
     )
-    return texts.dropDuplicates(["uid"]).join(spans, "uid")
+    discard(texts, runs, strings)
+    return spans
+
+
+def _merged(spans: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    if not spans.is_valid:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    return merge_spans(*(np.asarray(spans.values.field(k), np.int64) for k in range(2)))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -217,38 +226,28 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Every byte of ``docs`` (doc_id, text) that a string of ``length`` bytes
     covers which also starts anywhere else goes, at each of its places; strings
     never cross texts. Returns per row ``doc_id, n_bytes, n_removed, n_spans``
-    (removed runs) and ``kept_sha256`` of the remaining bytes. Null texts are
-    empty; repeated rows repeat each other's text. Other columns are ignored.
+    (removed runs), ``kept_sha256`` of the remaining bytes and the remaining
+    ``text`` (without characters that have lost a part of their bytes). Null
+    texts are empty; repeated rows repeat each other's text. Other columns are
+    ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, count, digest = [], [], []
+            rows = []
             for text, spans in zip(batch.column("text"), batch.column("spans")):
                 data = text.as_buffer()
-                starts, stops = merge_spans(*(np.asarray(spans.values.field(k), np.int64) for k in range(2)))
-                kept, at = hashlib.sha256(), 0
-                for a, b in zip(starts.tolist(), stops.tolist()):
-                    kept.update(data[at:a])
-                    at = b
-                kept.update(data[at:])
-                removed.append(int((stops - starts).sum()))
-                count.append(len(starts))
-                digest.append(kept.hexdigest())
-            yield _batch("uid n_removed n_spans kept", batch.column("uid"), *map(pa.array, (removed, count, digest)))
+                starts, stops = (edges.tolist() for edges in _merged(spans))
+                kept = b"".join(data[a:b] for a, b in zip([0, *stops], [*starts, len(data)]))
+                removed = len(data) - len(kept)
+                rows.append((len(data), removed, len(starts), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+            yield _batch("doc_id n_bytes n_removed n_spans kept_sha256 text", batch.column("doc_id"), *map(pa.array, zip(*rows)))
 
     rows = with_uid(docs.select(F.col("doc_id").cast("long"), "text"))
-    changed = repeated_spans(rows, length).mapInArrow(cut, "uid long, n_removed long, n_spans long, kept string")
     return (
-        rows.select("doc_id", "uid", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha"))
-        .join(changed, "uid", "left")
-        .select(
-            "doc_id",
-            "n_bytes",
-            F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-            F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
-            F.coalesce("kept", "sha").alias("kept_sha256"),
-        )
+        rows.join(repeated_spans(rows, length), "uid", "left")
+        .select("doc_id", "text", "spans")
+        .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
     )
 
 
@@ -260,27 +259,35 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     No row is dropped; texts without repeats, null ones included, stay as they are.
     """
 
+    def without(raw: bytes, spans: pa.Scalar) -> str:
+        opens = np.append((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80, True)  # a character starts here
+        places = np.flatnonzero(opens)
+        starts, stops = _merged(spans)
+        starts = places[np.searchsorted(places, starts)].tolist()
+        stops = places[np.searchsorted(places, stops, "right") - 1].tolist()
+        return b"".join(raw[a:b] for a, b in zip([0, *stops], [*starts, len(raw)])).decode()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
-                raw = text.as_py()
-                data = np.frombuffer(raw, np.uint8)
-                opens = np.append((data & 0xC0) != 0x80, True)  # a character starts here
-                starts, stops = merge_spans(*(np.asarray(spans.values.field(k), np.int64) for k in range(2)))
-                places = np.flatnonzero(opens)
-                starts = places[np.searchsorted(places, starts)]
-                stops = places[np.searchsorted(places, stops, "right") - 1]
-                edges = [0, *np.stack([starts, stops], 1).reshape(-1).tolist(), len(raw)]
-                texts.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode())
-            yield _batch("uid kept", batch.column("uid"), pa.array(texts, pa.string()))
-
-    rows = with_uid(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
-    kept = repeated_spans(rows, length).mapInArrow(cut, "uid long, kept string")
-    names = {"text": F.coalesce("kept", "row.text"), "n_chars": F.coalesce(F.length("kept").cast("long"), "row.n_chars") if "n_chars" in docs.columns else None}
-    return rows.join(kept, "uid", "left").select(
-        *(names[c].alias(c) if names.get(c) is not None else F.col(f"row.`{c}`") for c in docs.columns)
-    )
+            texts = [
+                without(text.as_buffer().to_pybytes(), spans) if spans.is_valid else text.as_py()
+                for text, spans in zip(batch.column("text"), batch.column("spans"))
+            ]
+            yield _batch("row text changed", batch.column("row"), pa.array(texts, pa.string()), batch.column("spans").is_valid())
+
+    # The other columns travel beside the text; a struct needs at least one.
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"), F.lit(0).alias(unused_name(docs, "none")))
+    text = F.col("text").cast("string")
+    uid = F.xxhash64("doc_id", F.coalesce(text, F.lit("")))
+    rows = docs.select(others.alias("row"), text.alias("text"), uid.alias("uid"))
+    spans = repeated_spans(rows.select("uid", F.coalesce("text", F.lit("")).alias("text")), length)
+    joined = rows.join(spans, "uid", "left").select("row", "text", "spans")
+    schema = StructType([joined.schema["row"], StructField("text", StringType()), StructField("changed", BooleanType())])
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        new["n_chars"] = F.when(F.col("changed"), F.length("text").cast(kind)).otherwise(F.col("row.n_chars"))
+    return joined.mapInArrow(cut, schema).select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators over whole corpora against brute force on small made-up rows."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -10,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from rivulet.llm import decontaminate, graph, quality, repeats, shards, similar
+from rivulet.session import shared_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -95,6 +97,34 @@ def test_one_copy_of_repeated_rows_keeps_its_text(spark):
     assert Counter((r.doc_id, r.text) for r in got) == Counter([(1, a), (None, b), (4, c), (4, d)])
 
 
+def test_whole_pipeline_leaves_only_its_result_on_disk(spark, small_dir):
+    def tables():
+        folder = f"{shared_dir(spark)}/rivulet".removeprefix("file:")
+        return {path for path, _, files in os.walk(folder) if any(f.endswith(".parquet") for f in files)}
+
+    before = tables()
+    got = corpus_pipeline.run(spark, small_dir)
+    assert 0 < got.count() < spark.read.parquet(f"{small_dir}/documents.parquet").count()
+    assert tables() - before == {got.materialized_path.removeprefix("file:")}
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("aeinorst", k=6)) for _ in range(80)) for _ in range(3)]
+    texts.append(" ".join([*texts[0].split()[:40], *texts[1].split()[40:]]))
+    rows = [(i, t, "en", len(t or ""), i, {"k": i}, [i]) for i, t in enumerate([*texts, None, ""])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string, n_chars int, spans int, uid map<string,int>, `a.b` array<int>")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert kept.schema.names == docs.schema.names
+    assert {r.doc_id: r for r in kept.collect()} == {r.doc_id: r for r in docs.collect()}
+    cut = corpus_pipeline.repeated_passages(spark, docs, "")
+    assert cut.schema.names == docs.schema.names
+    got = {r.doc_id: r for r in cut.collect()}
+    assert got[3].text.strip() == "" and got[2].text == texts[2] and got[4].text is None
+    assert all(r.n_chars == len(r.text or "") for r in got.values() if r.text is not None)
+    assert [(r.row, r.spans, r.uid, r["a.b"]) for _, r in sorted(got.items())] == [("en", i, {"k": i}, [i]) for i in range(6)]
+
+
 def test_corpus_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     items = spark.createDataFrame([], "item_id long, text string")
@@ -209,7 +239,7 @@ def test_quality_counts_and_verdicts(spark):
     # Made-up junk: letters in an order that the others never have.
     rows.append((100, " ".join("".join(rng.choices("qzxwvj", k=5)) for _ in range(100)), "xx"))
     rows.append((101, "same words here " * 40 + "\n# a | b\n# a | b\n\n", "xx"))
-    rows += [(102, None, None), (103, "short", None)]
+    rows += [(102, None, None), (103, "short", None), (104, "", "xx"), (105, " \n ", "xx"), (106, None, "xx")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     few_held = {r.doc_id: r for r in quality.judge_quality(docs, most_common=20).collect()}
@@ -217,7 +247,7 @@ def test_quality_counts_and_verdicts(spark):
         assert row.log_perplexity == pytest.approx(few_held[doc_id].log_perplexity)
         assert row.kept == few_held[doc_id].kept
     assert sum(got[i].kept for i in range(80)) >= 79
-    assert not any(got[i].kept for i in (100, 101, 102, 103)) and not got[100].base_failed
+    assert not any(got[i].kept for i in range(100, 107)) and not got[100].base_failed
     junk = got[101]
     assert (junk.n_words, junk.n_symbols, junk.n_dup_lines, junk.base_failed) == (128, 4, 1, True)
     for doc_id, text, _ in rows:
