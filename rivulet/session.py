@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -97,6 +98,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+_COLLECTORS: list[list[str]] = []
+
+
+@contextmanager
+def collected_tables(paths: list[str]):
+    """Add the path of every table that :func:`materialize` writes inside the
+    block to ``paths``, to be deleted with :func:`delete_tables` once what was
+    made from them has been written itself."""
+    _COLLECTORS.append(paths)
+    try:
+        yield
+    finally:
+        _COLLECTORS.pop()
+
+
 def materialize(df, job: str):
     """Write ``df`` once as a Parquet table under the shared folder and
     return a frame reading it back.
@@ -109,13 +125,20 @@ def materialize(df, job: str):
     df.write.parquet(path)
     table = df.sparkSession.read.parquet(path)
     table.materialized_path = path
+    for paths in _COLLECTORS:
+        paths.append(path)
     return table
 
 
+def delete_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that :func:`materialize` wrote in this application."""
+    for path in paths:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def discard(*tables) -> None:
     """Delete tables that :func:`materialize` returned, once everything made
     from them has been written itself. Other frames are refused."""
     for table in tables:
-        spark = table.sparkSession
-        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.materialized_path)
-        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        delete_tables(table.sparkSession, [table.materialized_path])
