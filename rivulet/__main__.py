@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-MODULES = ["cart", "messages", "numbers", "persons", "player", "streams", "text"]
+MODULES = ["behaviour", "cart", "live", "messages", "numbers", "persons", "player", "streams", "text"]
 
 
 def jobs() -> dict[str, object]:

@@ -6,7 +6,7 @@ row at a time:
 * :func:`map_with_setup` - a batch function with set-up before a task's first
   batch and tear-down after its last (also when the task fails);
 * :class:`UnitsTableFunction` - a Python table function (zero or more rows per
-  input row) with the same life cycle, used through a lateral join;
+  input row) with the same life cycle, applied to a table;
 * :func:`aggregate_groups` - a user aggregate given as create, add, merge and
   result, combined map-side per task before the shuffle;
 * :func:`apply_to_groups` - a user function over each group's key and rows;
@@ -20,11 +20,12 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import udtf
+from pyspark.sql.functions import arrow_udtf
 from pyspark.sql.types import _parse_datatype_string
 
 
@@ -70,24 +71,27 @@ class TimesTen(BatchFunction):
         )
 
 
-@udtf(returnType="seq bigint, unit int, sku string", useArrow=True)
+@arrow_udtf(returnType="seq bigint, unit int, sku string")
 class UnitsTableFunction:
-    """Example table function: an add with quantity ``q > 0`` yields ``q``
-    rows numbered ``unit`` 0..q-1 with the event's SKU; other events yield
-    nothing. ``__init__`` is the per-task set-up and ``cleanup`` the
-    tear-down."""
+    """Example table function over a table's Arrow batches: an add with quantity
+    ``q > 0`` yields ``q`` rows numbered ``unit`` 0..q-1 with the event's SKU;
+    other events yield nothing. ``__init__`` is the per-task set-up and
+    ``cleanup`` the tear-down."""
 
     def __init__(self) -> None:
-        self.rows_seen = 0
+        self.batches_seen = 0
 
-    def eval(self, seq: int, kind: str, sku: str, quantity: int | None):
-        self.rows_seen += 1
-        if kind == "add" and quantity is not None and quantity > 0:
-            for unit in range(quantity):
-                yield seq, unit, sku
+    def eval(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        self.batches_seen += 1
+        quantity = pc.if_else(pc.equal(batch.column("kind"), "add"), batch.column("quantity"), 0)
+        units = np.maximum(np.asarray(pc.fill_null(quantity, 0), np.int64), 0)
+        row = np.repeat(np.arange(len(units)), units)
+        unit = np.arange(len(row)) - np.repeat(np.cumsum(units) - units, units)
+        own = pa.table({"seq": batch.column("seq"), "sku": batch.column("sku")}).take(pa.array(row))
+        yield pa.table({"seq": own["seq"], "unit": pa.array(unit.astype(np.int32)), "sku": own["sku"]})
 
     def cleanup(self) -> None:
-        self.rows_seen = 0
+        self.batches_seen = 0
 
 
 class Aggregate:

@@ -3,7 +3,7 @@ running share across two merged streams.
 
 Range conditions are turned into equi-joins on time buckets followed by the
 exact condition, so Spark can hash-partition both sides (or broadcast a side
-whose size was checked) instead of comparing all pairs.
+that it finds to be small) instead of comparing all pairs.
 """
 
 from __future__ import annotations
@@ -13,15 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.prefix import running
 from rivulet.operators.windows import event_time
-
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. The check stops
-    reading once the limit is passed, so it is cheap on a large input."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
+from rivulet.session import materialize
 
 def _interval_us(interval: str) -> Column:
     return F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {interval}"))
@@ -74,7 +66,6 @@ def rules_in_force(
     value: str,
     default: Column,
     bucket: str = "1 hour",
-    broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Adds ``value`` of the rule in force at each event's ``ts``: the rule
     with the greatest ``effective`` time at or before it, the higher ``seq``
@@ -83,9 +74,9 @@ def rules_in_force(
     Rules become ``[from, to)`` ranges, spread over the time buckets they
     cover; events find their range by an equi-join on the bucket plus the
     range condition. The last rule is open-ended, so an event later than the
-    last rule's bucket looks in that bucket. The spread rules are broadcast
-    when their row count is checked to be at most ``broadcast_rows``,
-    otherwise both sides are shuffled on the bucket.
+    last rule's bucket looks in that bucket. Spark broadcasts the spread
+    rules if they are small when it gets to join them, else both sides are
+    shuffled on the bucket.
     """
     width = _interval_us(bucket)
     latest = rules.groupBy(F.unix_micros(F.col(effective)).alias("_from")).agg(
@@ -108,13 +99,11 @@ def rules_in_force(
             )
         ).alias("_tb"),
     )
-    small = fits_broadcast(spread, broadcast_rows)
-    last_bucket = spread.agg(F.max("_tb")).first()[0] if small else spread.agg(F.max("_tb")).scalar()
-    if small:
-        spread = F.broadcast(spread)
+    spread = materialize(spread, "rules")
+    last_bucket = spread.agg(F.max("_tb")).first()[0]
     bucket_of = F.floor(F.col("_t") / width).cast("long")
     if last_bucket is not None:
-        bucket_of = F.least(bucket_of, F.lit(last_bucket) if small else last_bucket)
+        bucket_of = F.least(bucket_of, F.lit(last_bucket))
     staged = events.withColumn("_t", t_ev).withColumn("_tb", bucket_of)
     cond = (
         (staged["_tb"] == spread["_tb"])

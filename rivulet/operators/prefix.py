@@ -32,23 +32,35 @@ from rivulet.session import shuffle_partitions
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
+#: Quantiles that :func:`range_buckets` takes of the order column.
+SEGMENTS = 32
+
+
 def range_buckets(
     bounds_from: DataFrame, order: str, buckets: int
 ) -> Column:
-    """Equal-width ranges of ``order`` numbered from 0.
+    """Ranges of ``order`` numbered from 0, each with about as many rows.
 
-    The bounds come from one aggregate over ``bounds_from`` that reads just
-    the one column and returns two numbers; the ranges are then plain
-    arithmetic in double precision, monotone in ``order``, which is all the
-    two-level scan needs.
+    One aggregate over the one column of ``bounds_from`` gives its approximate
+    quantiles. Between two of them the ranges are of equal width, so however
+    the values are spread, a range holds at most one segment's rows. The
+    number of a range is plain arithmetic in double precision, monotone in
+    ``order``, which is all the two-level scan needs.
     """
-    row = bounds_from.agg(
-        F.min(order).cast("double").alias("lo"), F.max(order).cast("double").alias("hi")
-    ).first()
-    lo = row.lo if row and row.lo is not None else 0.0
-    hi = row.hi if row and row.hi is not None else 0.0
-    width = (hi - lo + 1.0) / float(buckets)
-    return F.floor((F.col(order).cast("double") - F.lit(lo)) / F.lit(width)).cast("long")
+    x = F.col(order).cast("double")
+    shares = [i / SEGMENTS for i in range(SEGMENTS + 1)]
+    row = bounds_from.agg(F.percentile_approx(x, shares, 1000)).first()
+    knots = sorted(set(row[0] or ()))
+    parts = -(-buckets // SEGMENTS)
+
+    def number(first: int, last: int) -> Column:
+        if last - first == 1:
+            step = F.floor((x - knots[first]) * (parts / (knots[last] - knots[first])))
+            return first * parts + F.least(F.greatest(step, F.lit(0)), F.lit(parts - 1))
+        middle = (first + last) // 2
+        return F.when(x < knots[middle], number(first, middle)).otherwise(number(middle, last))
+
+    return (number(0, len(knots) - 1) if len(knots) > 1 else F.lit(0)).cast("long")
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -77,8 +89,8 @@ def running(
     Keys must not be null and ``order`` must be unique within a key.
 
     ``bucket`` may be given as a column that is monotone in ``order`` (for
-    example a time bucket); by default ``order`` is cut into ``buckets``
-    equal-width ranges. With ``distinct_on``, rows repeating that column's
+    example a time bucket); by default ``order`` is cut into about
+    ``buckets`` ranges of equally many rows. With ``distinct_on``, rows repeating that column's
     value are exact copies of one row and are counted once.
     """
     keys = list(keys)

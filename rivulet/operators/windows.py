@@ -79,53 +79,40 @@ def sessions(
     ``gap`` is an interval string or a per-row column of day-time intervals;
     it must be positive.
 
-    Rows sharing a time are combined first; then the reach of all earlier
-    times is a running maximum, done in two levels over time chunks
-    (``chunk``) so no single task sorts the whole table. The per-time table
-    and the session starts are written once to the shared folder, since each
-    two-level pass reads its input twice.
+    See :func:`merge_intervals` for how this stays parallel.
     """
     gap_col = F.expr(f"INTERVAL {gap}") if isinstance(gap, str) else gap
-    t = F.unix_micros(event_time(ts))
-    reach = F.unix_micros(event_time(ts) + gap_col)
     flag = F.lit(1) if count_if is None else F.when(count_if, 1).otherwise(0)
-    per_time = materialize(
-        df.groupBy(t.alias("t")).agg(
-            F.max(reach).alias("reach"), F.sum(flag).cast("long").alias("n")
-        ),
-        "sessions",
+    covers = df.select(
+        F.unix_micros(event_time(ts)).alias("t"),
+        F.unix_micros(event_time(ts) + gap_col).alias("reach"),
+        flag.cast("long").alias("n"),
     )
-    chunk_us = F.expr(f"INTERVAL {chunk}")
-    chunk_len = F.unix_micros(F.timestamp_micros(F.lit(0)) + chunk_us)
-    bucket = F.floor(F.col("t") / chunk_len).cast("long")
-    prior = running(
-        per_time, [], "t", {"prior_reach": ("max", F.col("reach"))},
-        exclusive=True, bucket=bucket,
-    )
-    starts = materialize(
-        prior.withColumn(
-            "start_t",
-            F.when(
-                F.col("prior_reach").isNull() | (F.col("t") > F.col("prior_reach")),
-                F.col("t"),
-            ),
-        ),
-        "sessions",
-    )
-    marked = running(
-        starts, [], "t", {"session_t": ("max", F.col("start_t"))}, bucket=bucket
-    )
-    return (
-        marked.groupBy("session_t")
-        .agg(F.max("reach").alias("end_t"), F.sum("n").alias(name))
-        .select(
-            F.timestamp_micros("session_t").alias("session_start"),
-            F.timestamp_micros("end_t").alias("session_end"),
-            name,
-        )
+    return merge_intervals(covers, chunk).select(
+        F.timestamp_micros("t").alias("session_start"), F.timestamp_micros("reach").alias("session_end"), F.col("n").alias(name)
     )
 
 
+def merge_intervals(intervals: DataFrame, chunk: str = "1 minute") -> DataFrame:
+    """Merge intervals ``t, reach`` (microseconds) that overlap or touch and sum
+    their ``n``; one row per merged interval, with the same columns.
+
+    Intervals of equal start are combined first; then the reach of all earlier
+    ones is a running maximum, done in two levels over time chunks (``chunk``)
+    so no single task sorts the whole table. The table of starts and the merged
+    starts are written once to the shared folder, since each two-level pass
+    reads its input twice.
+    """
+    per_time = materialize(intervals.groupBy("t").agg(F.max("reach").alias("reach"), F.sum("n").cast("long").alias("n")), "sessions")
+    chunk_len = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {chunk}"))
+    bucket = F.floor(F.col("t") / chunk_len).cast("long")
+    prior = running(per_time, [], "t", {"prior_reach": ("max", F.col("reach"))}, exclusive=True, bucket=bucket)
+    opens = F.col("prior_reach").isNull() | (F.col("t") > F.col("prior_reach"))
+    starts = materialize(prior.withColumn("start_t", F.when(opens, F.col("t"))), "sessions")
+    marked = running(starts, [], "t", {"session_t": ("max", F.col("start_t"))}, bucket=bucket)
+    return marked.groupBy(F.col("session_t").alias("t")).agg(F.max("reach").alias("reach"), F.sum("n").alias("n"))
+
+
 def count_trigger_global(
     df: DataFrame,
     order: str,

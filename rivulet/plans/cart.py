@@ -276,14 +276,9 @@ def units_bought(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def units_by_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units of each add, from a Python table function with per-task
-    set-up and tear-down, applied through a lateral join."""
-    events = cart_events(spark, data_dir, "kind = 'add'").alias("e")
-    return events.lateralJoin(
-        UnitsTableFunction(
-            F.col("e.seq").outer(), F.col("e.kind").outer(),
-            F.col("e.sku").outer(), F.col("e.quantity").outer(),
-        ).alias("u")
-    ).select("u.seq", "u.unit", "u.sku")
+    set-up and tear-down that is given the table in batches."""
+    events = cart_events(spark, data_dir, "kind = 'add'")
+    return UnitsTableFunction(events.select("seq", "kind", "sku", "quantity").asTable())
 
 
 def record_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,12 +138,15 @@ def increment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def number_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_lines_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Streams the non-null numbers as decimal text lines into rolling part
-    files, then reads the committed lines back."""
+    files, then reads the committed lines back. With the ``out_dir`` of an
+    earlier run it goes on from its checkpoint and adds to its files."""
     configure(spark)
-    run_dir = new_run_dir(spark, "number_lines")
-    feed = stream_table(spark, data_dir, "number_feed").where(
+    run_dir = out_dir or new_run_dir(spark, "number_lines")
+    feed = stream_table(spark, data_dir, "number_feed", max_files_per_trigger).where(
         F.col("value").isNotNull()
     )
     finish(stream_lines(feed, F.col("value"), f"{run_dir}/lines", f"{run_dir}/checkpoint"))

@@ -24,13 +24,10 @@ def latest_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_upsert_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merges the writes into a keyed table (a fresh one in the shared folder
-    unless ``table`` is given) twice - the second merge of the same writes
-    must leave the rows unchanged - and returns the table's rows."""
+    unless ``table`` is given) and returns its rows. The same writes merged
+    again leave them as they are."""
     root = table or f"{new_run_dir(spark, 'person_upsert')}/persons"
-    writes = person_writes(spark, data_dir)
-    merge_latest(spark, root, writes, ["name"], "seq")
-    merged = merge_latest(spark, root, writes, ["name"], "seq")
-    return merged.select("name", "age", "city")
+    return merge_latest(spark, root, person_writes(spark, data_dir), ["name"], "seq").select("name", "age", "city")
 
 
 LATEST_PERSONS_SQL = """SELECT name, age, city FROM (

@@ -21,9 +21,10 @@ from rivulet.operators.windows import event_time
 from rivulet.schemas import CART_EVENTS, PLAYER_EVENTS
 from rivulet.session import configure, new_run_dir
 from rivulet.sinks.console import print_rows
+from rivulet.sinks.keyed import BucketTable, hash_bucket
 from rivulet.sources.tables import read_table, stream_folder, stream_table
 from rivulet.streaming.ingest import dedup_stream, ingest, read_batches, write_batch
-from rivulet.streaming.jobs import event_time_windows, fan_out, lookup_per_batch, window_totals
+from rivulet.streaming.jobs import fan_out, lookup_per_batch
 from rivulet.streaming.runner import finish, state_partitions
 from rivulet.streaming.stateful import expiring_buffer_stream, running_count_stream, step_stream
 
@@ -148,20 +149,6 @@ def keyed_step_job(
     return spark.read.schema(schema).parquet(f"{out}/table")
 
 
-def cart_event_time_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None,
-    folder: str | None = None, trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Cart events per 3 s event-time window, late rows (500 ms watermark)
-    dropped; closed windows are appended to ``closed`` as the watermark
-    passes them. Returns every window's count once the input is consumed."""
-    out = _out(spark, "cart_event_time", out_dir)
-    events = dedup_stream(_source(spark, data_dir, "cart_events", folder, max_files_per_trigger))
-    finish(event_time_windows(events, f"{out}/windows", f"{out}/checkpoint", trigger=trigger))
-    return window_totals(spark, f"{out}/windows").select("window_start", "window_end", "events")
-
-
 def threshold_alert_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
     folder: str | None = None, trigger: dict | None = None,
@@ -230,10 +217,10 @@ def current_cart(
 ) -> DataFrame:
     """Units of each SKU in every user's cart after all adds and removes.
 
-    Each micro-batch stores its net change per user and SKU in the cart
-    table, so its work doesn't grow with the table; a cart is the sum of its
-    changes, whatever their order. Balances of 0 or less are kept in the
-    table but not returned."""
+    Each micro-batch is merged into the stored table of carts, of which it
+    rewrites the buckets that its changes fall into. The order of changes
+    doesn't matter, so a balance may be below 0 for a while; only those above
+    are returned."""
     out = _out(spark, "current_cart", out_dir)
     rows = _source(spark, data_dir, "cart_events", folder, max_files_per_trigger).where(
         F.col("user_id").isNotNull() & F.col("kind").isin("add", "remove")
@@ -243,11 +230,18 @@ def current_cart(
         rows.select("seq", "user_id", "sku", F.when(F.col("kind") == "add", units).otherwise(-units).alias("units"))
     )
 
-    def net(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("user_id", "sku").agg(F.sum("units").alias("units"))
+    def carts(session: SparkSession) -> BucketTable:
+        schema = "user_id string, sku string, units bigint"
+        return BucketTable(session, f"{out}/cart", schema, hash_bucket(["user_id", "sku"]))
+
+    def net(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("user_id", "sku").agg(F.sum("units").alias("units")).where("units <> 0")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        carts(batch.sparkSession).merge(net(batch), net, version=batch_id)
 
-    finish(lookup_per_batch(changes, net, f"{out}/cart", f"{out}/checkpoint", trigger=trigger))
-    return net(read_batches(spark, f"{out}/cart", "user_id string, sku string, units bigint")).where("units > 0")
+    finish(fan_out(changes, [merge], f"{out}/checkpoint", trigger=trigger))
+    return carts(spark).read().where("units > 0")
 
 
 def window_pairs(

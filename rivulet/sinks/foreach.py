@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Protocol
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,28 +80,26 @@ def stream_lines_to(
 
 
 class FileConnection:
-    """A connection that writes lines to its own file in a folder mounted
-    on every executor (one file per partition and epoch, so concurrent tasks never share a
-    file and a retried task replaces its own)."""
+    """A connection that writes lines to its own file in a shared folder, given
+    as a path or as the address of a file system that pyarrow can open (such as
+    ``hdfs:`` or ``s3:``; others are an error). There is one file per partition
+    and epoch, so concurrent tasks never share a file and a retried task
+    replaces its own."""
 
     def __init__(self, folder: str, partition_id: int, epoch_id: int) -> None:
-        import os
-        from urllib.parse import urlparse
-
-        if folder.startswith("file:"):
-            folder = urlparse(folder).path
-        os.makedirs(folder, exist_ok=True)
-        self.path = f"{folder}/part-{epoch_id:05d}-{partition_id:05d}.txt"
-        self.handle = open(self.path, "w", encoding="utf-8", newline="\n")
+        if folder.startswith("file:"):  # with one slash or three
+            folder = "/" + folder.removeprefix("file:").lstrip("/")
+        files, root = fs.FileSystem.from_uri(folder)
+        files.create_dir(root, recursive=True)
+        self.handle = files.open_output_stream(f"{root}/part-{epoch_id:05d}-{partition_id:05d}.txt")
 
     def send(self, line: str) -> None:
-        self.handle.write(("" if line is None else line) + "\n")
+        self.handle.write((("" if line is None else line) + "\n").encode())
 
     def close(self) -> None:
         self.handle.close()
 
 
 def file_connections(folder: str) -> ConnectionFactory:
-    """A factory of :class:`FileConnection` objects writing into ``folder``
-    (a folder every executor can reach)."""
+    """A factory of :class:`FileConnection` objects writing into ``folder``."""
     return lambda partition_id, epoch_id: FileConnection(folder, partition_id, epoch_id)

@@ -1,19 +1,22 @@
-"""Keyed upsert: a table where the latest write per key wins.
-
-The stored table is a series of immutable versions (``v00001``,
-``v00002``, ...) under one folder. A merge reads the newest version, adds the
-new writes, keeps the latest row per key and writes the next version; an
-earlier version is never modified, so a failed merge leaves the table as it
-was and rerunning a merge with the same writes yields the same rows.
+"""Keyed tables that are merged into, in buckets.
+
+A table is cut into buckets by a whole number computed from its rows, such as
+a hash of the key or the hour of a time. A merge reads and rewrites only the
+buckets that its changes fall into. Every merge makes a new version: the files
+of the rewritten buckets, and a manifest that names for each bucket the version
+that wrote it last. Files are never modified, so a failed merge leaves the table
+as it was, and the other buckets keep their files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import discard, materialize
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -26,19 +29,74 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed versions of the table at ``root``, oldest first."""
-    fs, path = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    done = [
-        n for n in names
-        if n.startswith("v") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS")
-        )
-    ]
-    return sorted(done)
+class BucketTable:
+    """The table under ``root`` with columns ``schema`` and the bucket of a row.
+
+    A bucket is read and written by a merge as a whole: choose them so that one
+    holds some hundred megabytes.
+    """
+
+    _MANIFEST = "bucket long, version long"
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, bucket: Column) -> None:
+        self.spark, self.root, self.schema, self.bucket = spark, root, schema, bucket
+
+    def _list(self, path: str) -> list[str]:
+        fs, place = _fs(self.spark, path)
+        return [s.getPath().getName() for s in fs.listStatus(place)] if fs.exists(place) else []
+
+    def versions(self) -> list[int]:
+        """Numbers of the committed merges, oldest first."""
+        found = (int(name.split("=")[1]) for name in self._list(f"{self.root}/manifest") if "=" in name)
+        return sorted(n for n in found if path_exists(self.spark, f"{self.root}/manifest/version={n}/_SUCCESS"))
+
+    def manifest(self, version: int | None = None) -> dict[int, int]:
+        """For each bucket, the merge whose files hold it (by default as of the
+        last merge)."""
+        done = [n for n in self.versions() if version is None or n <= version]
+        if not done:
+            return {}
+        return dict(self.spark.read.schema(self._MANIFEST).parquet(f"{self.root}/manifest/version={done[-1]}").collect())
+
+    def _rows(self, manifest: dict[int, int]) -> DataFrame:
+        paths = [f"{self.root}/data/version={v}/bucket={b}" for b, v in sorted(manifest.items())]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table's rows (by default as of the last merge)."""
+        return self._rows(self.manifest(version))
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None) -> int:
+        """Merge ``changes`` into the table and return the version that has them.
+
+        ``combine`` turns old and new rows together into the new rows; it must
+        keep a row in its bucket. Without changes no version is made. Give a
+        ``version``, such as the number of a micro-batch, if a merge may be
+        repeated after a failure: it then starts from the version before.
+        """
+        done = self.versions()
+        number = version if version is not None else done[-1] + 1 if done else 1
+        before = self.manifest(number - 1)
+        columns = self.spark.createDataFrame([], self.schema).columns
+        changes = materialize(changes.select(*columns), "merge")
+        touched = {r[0] for r in changes.select(self.bucket).distinct().collect()}
+        if touched:
+            old = self._rows({b: v for b, v in before.items() if b in touched})
+            data = f"{self.root}/data/version={number}"
+            new = combine(old.unionByName(changes)).select(*columns, self.bucket.alias("bucket"))
+            new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(data)
+            now = {int(name.split("=")[1]) for name in self._list(data) if name.startswith("bucket=")}
+            rows = [(b, v) for b, v in before.items() if b not in touched] + [(b, number) for b in now]
+            manifest = self.spark.createDataFrame(rows, self._MANIFEST).coalesce(1)
+            manifest.write.mode("overwrite").parquet(f"{self.root}/manifest/version={number}")
+        discard(changes)
+        return number if touched else max([n for n in done if n < number], default=0)
+
+
+def hash_bucket(keys: Sequence[str], buckets: int = 64) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
 def latest_rows(writes: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -53,21 +111,14 @@ def latest_rows(writes: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 def merge_latest(
-    spark: SparkSession, root: str, writes: DataFrame, key: Sequence[str], order: str
+    spark: SparkSession, root: str, writes: DataFrame, key: Sequence[str], order: str, buckets: int = 64
 ) -> DataFrame:
-    """Merge ``writes`` into the keyed table at ``root`` and return the new
-    version. The table keeps ``order`` so later merges compare writes."""
-    done = versions(spark, root)
-    combined = writes
-    if done:
-        combined = spark.read.parquet(f"{root}/{done[-1]}").unionByName(writes)
-    # A merge that failed may have left its folder behind; it is passed over.
-    number = int(done[-1][1:]) + 1 if done else 1
-    while path_exists(spark, f"{root}/v{number:05d}"):
-        number += 1
-    nxt = f"v{number:05d}"
-    latest_rows(combined, key, order).write.parquet(f"{root}/{nxt}")
-    return spark.read.parquet(f"{root}/{nxt}")
+    """Merge ``writes`` into the keyed table at ``root`` and return the table.
+    It keeps ``order`` so that later merges compare writes."""
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in writes.schema)
+    table = BucketTable(spark, root, schema, hash_bucket(key, buckets))
+    table.merge(latest_rows(writes, key, order), lambda rows: latest_rows(rows, key, order))
+    return table.read()
 
 
 def write_cassandra(df: DataFrame, keyspace: str, table: str) -> None:

@@ -94,19 +94,22 @@ class _Reader(DataSourceReader):
 
 
 class _StreamReader(DataSourceStreamReader):
+    """An offset names the files read so far, so a new file is read once
+    wherever its name sorts. For folders of very many files use Spark's own
+    file source, which keeps a log instead."""
+
     def __init__(self, list_splits, schema: StructType) -> None:
         self.list_splits, self.schema = list_splits, schema
-        self.splits = list_splits()
 
     def initialOffset(self) -> dict:
-        return {"split": 0}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        self.splits = self.list_splits()
-        return {"split": len(self.splits)}
+        return {"files": sorted({path for path, _ in self.list_splits()})}
 
     def partitions(self, start: dict, end: dict):
-        return [_Split(p, rg) for p, rg in self.splits[start["split"]: end["split"]]]
+        new = set(end["files"]) - set(start["files"])
+        return [_Split(path, group) for path, group in self.list_splits() if path in new]
 
     def commit(self, end: dict) -> None:
         pass

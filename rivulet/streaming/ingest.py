@@ -21,10 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.streaming.runner import state_partitions, use_rocksdb
 
 
-def dedup_stream(df: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per event key on a stream, whatever order the rows come in."""
+def dedup_stream(df: DataFrame, *key: str) -> DataFrame:
+    """One row per event key (by default ``seq``) on a stream, whatever order
+    the rows come in."""
     use_rocksdb(df.sparkSession)
-    return df.dropDuplicates([key])
+    return df.dropDuplicates([*(key or ("seq",))])
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:

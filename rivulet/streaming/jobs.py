@@ -1,6 +1,6 @@
-"""Streaming jobs built on ``foreachBatch``: exact event-time windows with
-late-row dropping, rule lookups that re-read the rules every micro-batch,
-fan-out to several sinks and printing.
+"""Streaming jobs built on ``foreachBatch``: rule lookups that re-read the
+rules every micro-batch, fan-out to several sinks and printing; and Spark's own
+event-time windows.
 
 Every batch writes into folders named by its batch id and overwrites only
 those, so re-running a batch after a failure never writes a row twice.
@@ -10,13 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.operators.event_time import with_watermark_replay
 from rivulet.sinks.console import print_rows
-from rivulet.sinks.keyed import path_exists
 from rivulet.streaming.ingest import write_batch
 from rivulet.streaming.runner import state_partitions
 
@@ -29,79 +27,6 @@ def _start(df: DataFrame, each_batch, checkpoint: str, trigger: dict | None) ->
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
-
-
-_OPEN_SCHEMA = "window_start timestamp, window_end timestamp, events bigint"
-
-
-def event_time_windows(
-    stream: DataFrame,
-    root: str,
-    checkpoint: str,
-    size: str = "3 seconds",
-    delay_ms: int = 500,
-    ts: str = "ts",
-    order: str = "seq",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Counts rows per tumbling event-time window, dropping late rows by the
-    exact per-row rule (the watermark after each row is the greatest event
-    time of the rows before it, in ``order``, minus ``delay_ms``).
-
-    Batch ``n`` reads the state batch ``n - 1`` left - the greatest event
-    time so far (``root/_max``) and the counts of windows still open
-    (``root/open``) - adds its own on-time rows, appends the windows its
-    watermark closed to ``root/closed`` and writes the new state. A row is
-    only counted while its window is open, so the open windows are the few
-    within the tolerated disorder of the newest event time, and each batch's
-    work does not grow with the age of the stream. Micro-batches must arrive
-    in ``order``. :func:`window_totals` gives every window's count, including
-    windows still open when the input ends.
-    """
-    delay = F.expr(f"INTERVAL {delay_ms} MILLISECONDS")
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev_max_df = _read_if_exists(spark, f"{root}/_max/batch={batch_id - 1}", "m timestamp")
-        prev = prev_max_df.first().m if prev_max_df is not None else None
-        prev_open = _read_if_exists(spark, f"{root}/open/batch={batch_id - 1}", _OPEN_SCHEMA)
-        initial = F.lit(prev).cast("timestamp") if prev is not None else None
-        # The batch is read by several actions; compute it once.
-        rows = batch.select(order, ts).persist()
-        replayed = with_watermark_replay(
-            rows, ts, order, size, delay_ms, initial_max=initial
-        ).persist()
-        try:
-            counts = (
-                replayed.where(~F.col("late"))
-                .groupBy("window_start", "window_end")
-                .agg(F.count(F.lit(1)).alias("events"))
-            )
-            if prev_open is not None:
-                counts = counts.unionByName(prev_open).groupBy("window_start", "window_end").agg(
-                    F.sum("events").alias("events")
-                )
-            new_max = replayed.agg(F.max(ts).alias("m")).first().m
-            if prev is not None and (new_max is None or prev > new_max):
-                new_max = prev
-            counts = counts.persist()
-            if new_max is not None:
-                closed = F.col("window_end") <= F.lit(new_max).cast("timestamp") - delay
-            else:
-                closed = F.lit(False)
-            write_batch(counts.where(closed), f"{root}/closed", batch_id)
-            write_batch(counts.where(~closed), f"{root}/open", batch_id)
-            write_batch(spark.createDataFrame([(new_max,)], "m timestamp"), f"{root}/_max", batch_id)
-            counts.unpersist()
-        finally:
-            replayed.unpersist()
-            rows.unpersist()
-
-    return _start(stream, each_batch, checkpoint, trigger)
-
-
 def watermarked_window_counts(
     stream: DataFrame, ts: str, size: str, delay: str = "500 milliseconds"
 ) -> DataFrame:
@@ -110,7 +35,7 @@ def watermarked_window_counts(
     passes a window's end (``delay="0 seconds"`` follows the newest event
     time). Spark moves the watermark once per micro-batch, from the batch
     before, so a late row in the very next batch still counts; use
-    :func:`event_time_windows` for the per-row rule."""
+    :class:`rivulet.streaming.live.EventWindows` for the per-row rule."""
     from rivulet.operators.windows import event_time
 
     return (
@@ -122,20 +47,6 @@ def watermarked_window_counts(
     )
 
 
-def window_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Every window's count of on-time rows: the closed windows of all
-    batches and the windows the last batch left open."""
-    closed = spark.read.schema(_OPEN_SCHEMA + ", batch bigint").parquet(f"{root}/closed")
-    # Every batch writes one row of state, so the state table names the last batch.
-    last = spark.read.schema("m timestamp, batch bigint").parquet(f"{root}/_max").agg(F.max("batch")).first()[0]
-    totals = closed.drop("batch")
-    if last is not None:
-        totals = totals.unionByName(
-            spark.read.schema(_OPEN_SCHEMA).parquet(f"{root}/open/batch={last}")
-        )
-    return totals
-
-
 def lookup_per_batch(
     stream: DataFrame,
     lookup: Callable[[DataFrame], DataFrame],

@@ -120,3 +120,24 @@ def test_matches_sql(spark, folder):
 
     data_dir = f"{data_root()}/{folder}"
     check_against_sql(cart.expiring_overflow_buffer(spark, data_dir), data_dir, cart.EXPIRING_BUFFER_SQL)
+
+
+def test_rows_far_behind_cost_no_copies(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.running import ttl_buffer
+
+    # Made-up arrivals: mostly in order, some back by less or more than the
+    # expiry time, one of them by 50 years.
+    rng = random.Random(2)
+    rows, now = [], 1_600_000_000
+    for seq in range(400):
+        now += rng.choice((0, 1, 5, 30, 3000))
+        back = rng.choice((0, 0, 0, 0, 7, 25, 90)) if seq != 200 else 1_577_880_000
+        rows.append((seq, f"u{seq % 3}", now - back))
+    df = spark.createDataFrame(rows, "seq bigint, user_id string, s bigint").withColumn("arrival_ts", F.timestamp_seconds("s"))
+    got = {r.seq: r.buffer_seqs for r in ttl_buffer(df, "user_id", "seq", "arrival_ts", 20_000_000).collect()}
+    assert got == {s: [e for e, v, at in rows if v == u and e <= s and at > t - 20] for s, u, t in rows}
+    assert len(got[200]) > 60

@@ -207,7 +207,7 @@ def test_split_step_function_matches_sequential(spark, small_dir, buckets):
 
 
 def test_keyed_upsert_nulls_overwrite_and_rerun_is_idempotent(spark, scratch_dir):
-    from rivulet.sinks.keyed import merge_latest, versions
+    from rivulet.sinks.keyed import merge_latest
 
     # Made-up person writes: four people, then a later write for one of
     # them with no city.
@@ -223,7 +223,29 @@ def test_keyed_upsert_nulls_overwrite_and_rerun_is_idempotent(spark, scratch_dir
     assert first == again
     assert len(first) == 4
     assert [r for r in first if r.name == "Boris"][0].city is None
-    assert versions(spark, root) == ["v00001", "v00002"]
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+    from rivulet.sinks.keyed import BucketTable, latest_rows
+
+    table = BucketTable(spark, f"{scratch_dir}/t", "k long, v string, seq long", F.col("k") % 10)
+
+    def merge(rows, **version):
+        changes = spark.createDataFrame(rows, "k long, v string, seq long")
+        return table.merge(changes, lambda both: latest_rows(both, ["k"], "seq"), **version)
+
+    assert table.read().isEmpty()
+    merge([(k, "a", k) for k in range(100)])
+    before = table.read().inputFiles()
+    assert merge([(7, "b", 200), (17, None, 201), (103, "new", 202), (4, "old", 0)]) == 2
+    kept = set(before) & set(table.read().inputFiles())
+    assert len(kept) == 7 and table.manifest() == {b: 2 if b in (3, 4, 7) else 1 for b in range(10)}
+    expected = {k: "a" for k in range(100)} | {7: "b", 17: None, 103: "new"}
+    assert dict(table.read().select("k", "v").collect()) == expected
+    # Repeating a numbered merge starts from the version before it.
+    assert merge([(5, "c", 300)], version=2) == 2
+    assert dict(table.read().select("k", "v").collect()) == {k: "a" for k in range(100)} | {5: "c"}
+    assert merge([]) == 2 and table.versions() == [1, 2]
 
 
 def test_rules_in_force_shuffled_path_matches_broadcast(spark, small_dir):
@@ -232,7 +254,14 @@ def test_rules_in_force_shuffled_path_matches_broadcast(spark, small_dir):
 
     adds = cart.user_cart_events(spark, small_dir).where("kind = 'add' AND quantity IS NOT NULL")
     rules = read_table(spark, small_dir, "threshold_rules")
-    broadcast = rules_in_force(adds, rules, "ts", "effective_ts", "threshold", F.lit(0))
-    shuffled = rules_in_force(adds, rules, "ts", "effective_ts", "threshold", F.lit(0), broadcast_rows=0)
-    key = ["seq", "threshold"]
-    assert sorted(broadcast.select(*key).collect()) == sorted(shuffled.select(*key).collect())
+    found = rules_in_force(adds, rules, "ts", "effective_ts", "threshold", F.lit(0)).select("seq", "threshold")
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    broadcast = sorted(found.collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = rules_in_force(adds, rules, "ts", "effective_ts", "threshold", F.lit(0)).select("seq", "threshold")
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(found.collect()) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

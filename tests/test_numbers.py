@@ -45,3 +45,37 @@ def test_written_lines_replace_earlier_output(spark, small_dir, scratch_dir):
     lines = spark.read.text(out)
     rows = numbers.parity_running_sums(spark, small_dir)
     assert lines.count() == rows.count()
+
+
+def test_file_sink_goes_on_after_a_restart(spark, scratch_dir):
+    import os
+
+    from test_streams import split_table
+
+    data_dir = f"{data_root()}/odd"
+    files = split_table(data_dir, "number_feed", f"{scratch_dir}/parts", 3)
+    live = f"{scratch_dir}/in/number_feed.parquet"
+    os.makedirs(live)
+    written = set()
+    for released in (files[:1], files[1:]):
+        for file in released:
+            os.link(file, f"{live}/{os.path.basename(file)}")
+        got = numbers.number_lines_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", 1)
+        now = set(got.inputFiles())
+        assert written < now
+        written = now
+    check_against_sql(got, data_dir, numbers.NUMBER_LINES_SQL)
+
+
+def test_ranges_stay_balanced_beside_stray_values(spark):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.prefix import range_buckets
+
+    # Made-up order values: two dense stretches far apart, and a stray one.
+    df = spark.range(20_000).select(F.expr("IF(id % 2 = 0, id, 700000000000000000 + id * 1000)").alias("seq"))
+    df = df.union(spark.createDataFrame([(9_000_000_000_000_000_000,)], "seq long"))
+    placed = df.select("seq", range_buckets(df, "seq", 64).alias("b"))
+    sizes = placed.groupBy("b").agg(F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("b").collect()
+    assert len(sizes) > 32 and max(r.n for r in sizes) < 20_000 / 16
+    assert all(x.hi < y.lo for x, y in zip(sizes, sizes[1:]))

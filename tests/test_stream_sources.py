@@ -25,6 +25,8 @@ def test_spark_watermark_closes_windows_per_batch(spark, scratch_dir):
     for i, secs in enumerate([[1, 10], [2], [2, 9], [20]]):
         ts = pa.array([base + dt.timedelta(seconds=s) for s in secs], pa.timestamp("us", tz="UTC"))
         pq.write_table(pa.table({"ts": ts}), f"{folder}/part-{i}.parquet")
+        # The source takes files by their time of change.
+        os.utime(f"{folder}/part-{i}.parquet", (1_600_000_000 + i,) * 2)
     stream = spark.readStream.schema("ts timestamp").option("maxFilesPerTrigger", "1").parquet(folder)
     counts = watermarked_window_counts(stream, "ts", "3 seconds", "500 milliseconds")
     out = f"{scratch_dir}/out"
@@ -46,13 +48,19 @@ def test_relay_stream_over_stored_topic(spark, scratch_dir):
     topic = f"{scratch_dir}/topic"
     spark.read.parquet(f"{data_dir}/rank_messages.parquet").write.parquet(topic)
     out_topic, quarantine = f"{scratch_dir}/out", f"{scratch_dir}/quarantine"
-    q = messages.relay_stream(
-        stream_topic_folder(spark, topic), "normalised",
-        lambda df, b: df.write.mode("overwrite").parquet(f"{out_topic}/batch={b}"),
-        lambda df, b: df.write.mode("overwrite").parquet(f"{quarantine}/batch={b}"),
-        f"{scratch_dir}/ckpt", show=False,
-    )
-    finish(q)
+
+    def relay():
+        finish(messages.relay_stream(
+            stream_topic_folder(spark, topic), "normalised",
+            lambda df, b: df.write.mode("overwrite").parquet(f"{out_topic}/batch={b}"),
+            lambda df, b: df.write.mode("overwrite").parquet(f"{quarantine}/batch={b}"),
+            f"{scratch_dir}/ckpt", show=False,
+        ))
+
+    relay()
+    # The same messages, delivered again after a restart, are not relayed again.
+    spark.read.parquet(f"{data_dir}/rank_messages.parquet").limit(200).write.mode("append").parquet(topic)
+    relay()
     written = spark.read.parquet(out_topic)
     assert written.where(F.col("key").isNotNull()).count() == 0
     payloads = written.select(F.col("value").cast("string").alias("payload"))

@@ -38,6 +38,8 @@ def split_table(data_dir: str, name: str, folder: str, parts: int) -> list[str]:
             f"COPY (SELECT * FROM '{data_dir}/{name}.parquet' ORDER BY seq "
             f"LIMIT {step} OFFSET {i * step}) TO '{path}' (FORMAT parquet)"
         )
+        # A stream takes files by their time of change.
+        os.utime(path, (1_600_000_000 + i,) * 2)
         files.append(path)
     return files
 
@@ -63,7 +65,6 @@ CASES = [
     (streams.ingest_player_events, "player_events", INGEST_PLAYER_SQL, ()),
     (streams.high_quantity_checkpoint_job, "cart_events", cart.HIGH_QUANTITY_SQL, ()),
     (streams.keyed_step_job, "cart_events", cart.KEYED_PROCESS_SQL, ()),
-    (streams.cart_event_time_job, "cart_events", cart.ON_TIME_COUNTS_SQL, ()),
     (streams.threshold_alert_job, "cart_events", cart.THRESHOLD_ALERTS_SQL, ()),
     (streams.current_cart, "cart_events", streams.CURRENT_CART_SQL, ()),
     (streams.sink_fanout, "cart_events", FANOUT_SQL, ()),
@@ -95,19 +96,6 @@ def test_fanout_second_sink_holds_same_rows(spark, small_dir, scratch_dir):
     assert sorted(first.collect()) == sorted(second.select(*first.columns).collect())
 
 
-def test_closed_windows_are_final(spark, scratch_dir):
-    data_dir = f"{data_root()}/sf0.001"
-    live, rest = staged(data_dir, "cart_events", scratch_dir)
-    out = f"{scratch_dir}/out"
-    streams.cart_event_time_job(spark, data_dir, out_dir=out, folder=live)
-    release(live, rest)
-    final = streams.cart_event_time_job(spark, data_dir, out_dir=out, folder=live)
-    closed = spark.read.parquet(f"{out}/windows/closed").drop("batch")
-    assert closed.count() > 0
-    mismatched = closed.withColumnRenamed("events", "c").join(final, ["window_start", "window_end"]).where("c != events")
-    assert mismatched.count() == 0
-
-
 def folder_table(data_dir, name, root):
     """The table as a folder of part files, whose names don't follow seq."""
     files = split_table(data_dir, name, f"{root}/parts", 4)

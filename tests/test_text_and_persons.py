@@ -66,8 +66,11 @@ def test_replay_source_stream_resumes(spark, scratch_dir):
     assert spark.read.parquet(out).count() == 20
     pq.write_table(pa.table({"seq": [100, 101], "value": [1, 2]}), f"{folder}/part-9.parquet")
     run()
+    # A file whose name sorts before those already read.
+    pq.write_table(pa.table({"seq": [200, 201], "value": [1, 2]}), f"{folder}/a-part.parquet")
+    run()
     seqs = [r.seq for r in spark.read.parquet(out).collect()]
-    assert len(seqs) == 22 and len(set(seqs)) == 22
+    assert len(seqs) == 24 and len(set(seqs)) == 24
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
