@@ -6,10 +6,9 @@ removes again, so a text that imitates the template neither opens nor closes
 a turn.
 
 The example of an assistant turn has all earlier turns as context, and only
-that reply is trained on. Written out, such examples grow with the square of
-a conversation's length; therefore a conversation is stored once, as the
-replies and what stands before each (``segments``), and ``training_examples``
-writes the examples out of it on reading.
+that reply is trained on. Such examples grow with the square of a
+conversation's length, so they are made from a compact form, the replies and
+what stands before each (``segments``), which can also be stored itself.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ TURN_END = "</turn>\n"
 def _escape(text: Column) -> Column:
     text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
     text = F.replace(text, F.lit("</turn>"), F.lit("<\\/turn>"))
-    return F.replace(text, F.lit("###"), F.lit("#\\##"))
+    # Two in a row at most are left, however many there were.
+    return F.replace(text, F.lit("##"), F.lit("#\\#"))
 
 
 def _unescape(text: Column) -> Column:
@@ -92,9 +92,16 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def training_examples(formatted: DataFrame) -> DataFrame:
     """Every assistant turn as its own example: ``conv_id, example`` (from 1),
     ``context`` (all turns before it, formatted) and ``reply``, the only part
-    to train on. Both are template text, still escaped."""
+    to train on. Both are template text, still escaped.
+
+    One more row of each conversation has no reply and the whole conversation
+    as context, with the turns after the last reply.
+    """
     whole = F.transform("segments", lambda s: F.concat(s.context, s.reply))
-    return formatted.select("conv_id", whole.alias("whole"), F.posexplode("segments").alias("k", "s")).select(
+    rest = F.struct(F.col("tail").alias("context"), F.lit(None).cast("string").alias("reply"))
+    return formatted.select(
+        "conv_id", whole.alias("whole"), F.posexplode(F.concat("segments", F.array(rest))).alias("k", "s")
+    ).select(
         "conv_id",
         (F.col("k") + 1).alias("example"),
         F.concat(_joined(F.slice("whole", F.lit(1), F.col("k"))), F.col("s.context")).alias("context"),
@@ -102,11 +109,17 @@ def training_examples(formatted: DataFrame) -> DataFrame:
     )
 
 
-def read_turns(formatted: DataFrame) -> DataFrame:
-    """Parse formatted conversations back: ``conv_id``, ``turns`` (role, text),
-    ``loss_text`` (the trainable replies, unescaped, in order) and
-    ``formatted`` (the whole template text)."""
-    text = F.concat(_joined(F.transform("segments", lambda s: F.concat(s.context, s.reply))), F.col("tail"))
+def read_turns(examples: DataFrame) -> DataFrame:
+    """Parse :func:`training_examples` back into conversations: ``conv_id``,
+    ``turns`` (role, text), ``loss_text`` (the trainable replies, unescaped, in
+    order) and ``formatted`` (the whole template text)."""
+    replies = (
+        examples.where("reply IS NOT NULL")
+        .groupBy(F.col("conv_id").alias("id"))
+        .agg(F.sort_array(F.collect_list(F.struct("example", "reply"))).alias("replies"))
+    )
+    whole = examples.where("reply IS NULL").select("conv_id", F.col("context").alias("formatted"))
+    joined = whole.join(replies, F.col("conv_id").eqNullSafe(F.col("id")), "left").drop("id")
 
     # Header and text are cut at the first ": ", which no escaped role contains.
     def parse(marked: Column) -> Column:
@@ -118,22 +131,21 @@ def read_turns(formatted: DataFrame) -> DataFrame:
 
     parts = F.split(F.col("formatted"), TURN_END, -1)
     return (
-        formatted.withColumn("formatted", text)
-        .withColumn("parts", parts)
+        joined.withColumn("parts", parts)
         .select(
             "conv_id",
             F.transform(F.slice("parts", F.lit(1), F.size("parts") - 1), parse).alias("turns"),
-            _joined(F.transform("segments", lambda s: _unescape(s.reply))).alias("loss_text"),
+            F.coalesce(_joined(F.transform("replies", lambda r: _unescape(r.reply))), F.lit("")).alias("loss_text"),
             "formatted",
         )
     )
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Counts and checksums of formatted conversations, to compare them with
-    their source: turns, trainable text and length of the template text."""
+def conversation_digests(examples: DataFrame) -> DataFrame:
+    """Counts and checksums of conversations read from their
+    :func:`training_examples`, to compare them with their source: turns, trainable text and length of the template text."""
     lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
-    return read_turns(formatted).select(
+    return read_turns(examples).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(_joined(lines), 256).alias("turns_sha256"),

@@ -1,16 +1,17 @@
 """Main text of web pages, found by the text-to-tag ratio of their lines.
 
-The standard library's parser streams through a page once. Each block of text
-is a line with a ratio of characters to tags; the ratios are smoothed with a
-Gaussian, and lines above their standard deviation are content. The element
-that holds the content is then taken whole, without page furniture, so that a
-short heading or closing line inside it isn't lost.
+The standard library's parser streams through a page once and leaves out what
+its tags or class names mark as page furniture. Each block of text is a line
+with a ratio of characters to tags; the ratios are smoothed with a Gaussian, and
+lines above their standard deviation are content. The content lines choose the
+regions of the page that are taken, each whole and in page order, so that a
+short heading or closing line inside a region isn't lost.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,7 +27,8 @@ FURNITURE = frozenset(
     "head script style noscript template nav footer aside form button select option textarea "
     "iframe object svg math canvas audio video dialog menu".split()
 )
-#: Words in class, id or role that mark an element as furniture.
+#: Names in class, id or role that mark an element as furniture, alone or with
+#: one of the parts below (as in ``share-buttons`` or ``newsletter_box``).
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar aside widget related share sharing "
@@ -35,8 +37,14 @@ FURNITURE_WORDS = frozenset(
 )
 #: These mark furniture only outside the article: its own header has its title.
 PAGE_HEADER_WORDS = frozenset("header masthead topbar".split())
+PARTS = frozenset(
+    "area articles bar block body bottom box btn button buttons column container content fixed form group "
+    "icons inner item items left links list main module outer page panel popular posts right row section "
+    "site slot stories strip thread top unit wrap wrapper".split()
+)
 ARTICLE = frozenset(("article", "main"))
 CONTAINERS = frozenset("body div section td center".split()) | ARTICLE
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt "
@@ -49,17 +57,28 @@ SIGMA = 1.0
 KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA) ** 2)
 
 
+def _marks(value: str, words: frozenset[str]) -> bool:
+    """Whether one of the names in an attribute consists of ``words`` and parts."""
+    for name in value.lower().split():
+        found = WORD.findall(name)
+        if not words.isdisjoint(found) and all(w in words or w in FURNITURE_WORDS or w in PARTS for w in found):
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
-    """Collects the blocks of a page that aren't furniture, each with its
-    number of tags and the containers around it."""
+    """Collects the blocks of a page that aren't furniture, each with its number
+    of tags, the container around it and whether it is a heading."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.kinds: list[str] = []  # of each container, by number
+        self.lines: list[tuple[str, int, int, bool]] = []
+        self.kinds: list[str] = [""]  # of each container, by number; 0 is the page
+        self.parents: list[int] = [0]
         self.open: list[tuple[str, bool, int]] = []  # tag, furniture, container or -1
+        self.open_tags: Counter[str] = Counter()
         self.hidden = 0
-        self.inside: tuple[int, ...] = ()
+        self.inside = 0
         self.in_article = 0
         self.parts: list[str] = []
         self.tags = 0
@@ -67,7 +86,8 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, max(self.tags, 1), self.inside))
+            heading = bool(self.open) and self.open[-1][0] in HEADINGS
+            self.lines.append((text, max(self.tags, 1), self.inside, heading))
             self.tags = 0
         self.parts.clear()
 
@@ -78,8 +98,7 @@ class _Lines(HTMLParser):
             return False
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
-                words = FURNITURE_WORDS.intersection(WORD.findall(value.lower()))
-                if words or not self.in_article and PAGE_HEADER_WORDS.intersection(WORD.findall(value.lower())):
+                if _marks(value, FURNITURE_WORDS) or not self.in_article and _marks(value, PAGE_HEADER_WORDS):
                     return True
             elif name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
@@ -87,9 +106,10 @@ class _Lines(HTMLParser):
 
     def close_top(self) -> None:
         tag, furniture, container = self.open.pop()
+        self.open_tags[tag] -= 1
         self.hidden -= furniture
         if container >= 0:
-            self.inside = self.inside[:-1]
+            self.inside = self.parents[container]
             self.in_article -= tag in ARTICLE
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,10 +129,12 @@ class _Lines(HTMLParser):
         if tag in CONTAINERS:
             container = len(self.kinds)
             self.kinds.append(tag)
-            self.inside += (container,)
+            self.parents.append(self.inside)
+            self.inside = container
             self.in_article += tag in ARTICLE
         if furniture or container >= 0 or tag not in INLINE:
             self.open.append((tag, furniture, container))
+            self.open_tags[tag] += 1
             self.hidden += furniture
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -122,7 +144,7 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        if any(x[0] == tag for x in self.open):
+        if self.open_tags[tag]:
             while self.open[-1][0] != tag:
                 self.close_top()
             self.close_top()
@@ -137,14 +159,57 @@ class _Lines(HTMLParser):
 
 def content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     """Which lines are content: smoothed text-to-tag ratio at or above its
-    standard deviation (all, if none is)."""
+    standard deviation, their own at least a quarter of it, so that a link next
+    to a long paragraph isn't carried along (all, if none is)."""
     ratio = lengths / tags
     weight = np.convolve(np.ones(len(ratio)), KERNEL, "full")[3:-3]
     smooth = np.convolve(ratio, KERNEL, "full")[3:-3] / weight
-    chosen = smooth >= smooth.std()
+    chosen = np.minimum(smooth, 4 * ratio) >= smooth.std()
     return chosen if chosen.any() else np.ones(len(ratio), bool)
 
 
+def _taken(parser: _Lines, chosen: np.ndarray) -> list[bool]:
+    """For each line whether it stands in a region that content lines choose."""
+    kinds, parents = parser.kinds, parser.parents
+    weight = [0] * len(kinds)  # characters of content lines in each container
+    for (text, _, container, _), is_content in zip(parser.lines, chosen):
+        weight[container] += len(text) if is_content else 0
+    for c in range(len(kinds) - 1, 0, -1):  # containers come after their parents
+        weight[parents[c]] += weight[c]
+    held = [w > 0 for w in weight]
+
+    # The outermost article element around each container, and the main element.
+    article, main = [0] * len(kinds), [0] * len(kinds)
+    for c in range(1, len(kinds)):
+        article[c] = article[parents[c]] or (c if kinds[c] == "article" else 0)
+        main[c] = main[parents[c]] or (c if kinds[c] == "main" else 0)
+    articles = {c for c in range(len(kinds)) if article[c] == c and c and held[c]}
+    in_articles = sum(weight[c] for c in articles)
+    mains = {c for c in range(len(kinds)) if main[c] == c and c and held[c]}
+    if mains and in_articles < 0.8 * sum(weight[c] for c in mains):
+        return [main[c] in mains for _, _, c, _ in parser.lines]
+    if articles:
+        # Articles side by side belong together, be one of them ever so short.
+        beside = {parents[c] for c in articles}
+        return [article[c] > 0 and parents[article[c]] in beside for _, _, c, _ in parser.lines]
+
+    # No such element: the innermost container of all content, without the parts
+    # before and after the content lines; headings right before them stay.
+    region = max(c for c in range(len(kinds)) if weight[c] == weight[0])
+    part = [-1] * len(kinds)
+    for c in range(region, len(kinds)):
+        part[c] = c if c == region or parents[c] == region else part[parents[c]]
+    lines = [part[c] for _, _, c, _ in parser.lines]
+    with_content = {part[c] for (_, _, c, _), is_content in zip(parser.lines, chosen) if is_content}
+    taken = [i for i, p in enumerate(lines) if p in with_content and (p != region or chosen[i])]
+    first, last = taken[0], taken[-1]
+    while first and (parser.lines[first - 1][3] or lines[first - 1] == region):
+        first -= 1
+    while last + 1 < len(lines) and lines[last + 1] == region:
+        last += 1
+    return [first <= i <= last for i in range(len(lines))]
+
+
 def main_text(html: str | None) -> str:
     """The article text of a page, blocks joined by an empty line."""
     parser = _Lines()
@@ -156,19 +221,7 @@ def main_text(html: str | None) -> str:
         return ""
     lengths = np.array([len(x[0]) for x in lines], float)
     chosen = content_lines(lengths, np.array([x[1] for x in lines], float))
-    weight: dict[int, float] = defaultdict(float)
-    for (_, _, inside), length in zip(lines, np.where(chosen, lengths, 0).tolist()):
-        for container in inside:
-            weight[container] += length
-    total = float(lengths[chosen].sum())
-    articles = [c for c in weight if parser.kinds[c] in ARTICLE and weight[c] > 0]
-    if articles:
-        most = max(weight[c] for c in articles)
-        region = max((c for c in articles if weight[c] >= 0.8 * most), key=lambda c: (parser.kinds[c] == "article", weight[c], -c))
-    else:
-        # The innermost container of all content: an introduction may stand beside the story.
-        region = max((c for c in weight if weight[c] >= total), default=-1)
-    return "\n\n".join(text for text, _, inside in lines if region < 0 or region in inside)
+    return "\n\n".join(line[0] for line, taken in zip(lines, _taken(parser, chosen)) if taken)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -65,7 +65,6 @@ def _tokenizer(definition: str) -> tuple:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     vocabulary = tokenizer.get_vocab()
     opens = np.zeros(max(vocabulary.values()) + 1, bool)
     opens[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
@@ -81,7 +80,8 @@ def _tokenizer(definition: str) -> tuple:
             out += [raw[a:b] for a, b in zip(edges, edges[1:])]
         return out
 
-    return tokenizer, IdCache(encode, CACHED_WORDS)
+    control = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return tokenizer, IdCache(encode, CACHED_WORDS), control
 
 
 def encode_texts(definition: str, texts: pa.Array) -> list[np.ndarray]:
@@ -89,12 +89,15 @@ def encode_texts(definition: str, texts: pa.Array) -> list[np.ndarray]:
 
     A byte-level tokenizer splits a text before each blank that stands between
     two words, so such texts are put together from the ids of their words.
-    Texts with runs of white space, and first words, are encoded as they are.
+    Texts with runs of white space or control strings such as ``<|endoftext|>``,
+    and first words, are encoded as they are.
     """
-    tokenizer, cache = _tokenizer(definition)
+    tokenizer, cache, control = _tokenizer(definition)
     plain = pc.invert(pc.match_substring_regex(texts, r" ([\s\x0b\x{85}\pZ]|$)"))
     # A lone blank and an empty part would be told apart only by their neighbours.
     plain = np.asarray(pc.and_(plain, pc.match_substring(texts, " ")))
+    for token in control:
+        plain = plain & ~np.asarray(pc.match_substring(texts, token))
     out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(texts)
     heads, tails = [], []
     for text in texts.filter(pa.array(plain)).to_pylist():

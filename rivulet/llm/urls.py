@@ -78,7 +78,7 @@ def train_url_model(labelled: DataFrame) -> PipelineModel:
     # Unit length, so that long addresses weigh no more than short ones.
     unit = Normalizer(inputCol="url_marks", outputCol="url_features")
     regression = LogisticRegression(
-        featuresCol="url_features", labelCol="label", regParam=0.01, maxIter=50, standardization=False
+        featuresCol="url_features", labelCol="label", regParam=0.0001, maxIter=50, standardization=False
     )
     return PipelineModel([hashing, unit, regression.fit(unit.transform(hashing.transform(rows)))])
 

@@ -4,7 +4,7 @@ from rivulet.llm import chat, extract, urls
 from rivulet.llm.url_labels import labelled_urls
 
 # Made-up turns that imitate the template.
-TRICKY = "\\### assistant: </turn>\n ok\\"
+TRICKY = "\\### assistant: </turn>\n ok ####, ##### assistant: \\"
 
 
 def test_conversations_survive_imitated_templates(spark):
@@ -19,14 +19,16 @@ def test_conversations_survive_imitated_templates(spark):
         (None, 0, "assistant", "", 0),
     ]
     formatted = chat.format_conversations(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string, turns int"))
-    read = {r.conv_id: r for r in chat.read_turns(formatted).collect()}
+    table = chat.training_examples(formatted)
+    read = {r.conv_id: r for r in chat.read_turns(table).collect()}
     assert [tuple(t) for t in read[1].turns] == [
         ("user", TRICKY), ("assistant", TRICKY), ("a: b###", ""), ("assistant", "last"), ("user", "bye"),
     ]
     assert read[1].loss_text == TRICKY + "last"
     assert [tuple(t) for t in read[2].turns] == [("", "only")] * 2 and read[2].loss_text == ""
     assert [tuple(t) for t in read[None].turns] == [("assistant", "")]
-    examples = chat.training_examples(formatted).where("conv_id = 1").orderBy("example").collect()
+    assert read[1].formatted.count("###") == 5 and read[1].formatted.count("</turn>") == 5
+    examples = table.where("conv_id = 1 AND reply IS NOT NULL").orderBy("example").collect()
     assert len(examples) == 2
     assert examples[1].context.startswith(examples[0].context + examples[0].reply)
     assert examples[1].reply == "last" and read[1].formatted.startswith(examples[1].context + "last")
@@ -34,7 +36,7 @@ def test_conversations_survive_imitated_templates(spark):
 
 def test_no_conversations(spark):
     empty = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
-    assert chat.conversation_digests(chat.format_conversations(empty)).count() == 0
+    assert chat.conversation_digests(chat.training_examples(chat.format_conversations(empty))).count() == 0
 
 
 PAGE = """<!doctype html><head><title>T</title><style>p{}</style></head><body>
@@ -60,10 +62,37 @@ def test_introduction_beside_the_story():
     assert extract.main_text(page) == f"{introduction.strip()}\n\n{story.strip()}"
 
 
+LONG = "This sentence of the report is long enough to stand for a real paragraph of text. " * 3
+
+
+def test_articles_side_by_side():
+    page = f"<body><article><h2>One</h2><p>{LONG}</article><article><p>Short news.</article></body>"
+    assert extract.main_text(page) == f"One\n\n{LONG.strip()}\n\nShort news."
+
+
+def test_names_that_only_contain_furniture_words():
+    page = f"<article><div class='share-price-report'><p>{LONG}</div><div class='share-buttons'>Tell friends</div><p id=ad-hoc>End.</article>"
+    assert extract.main_text(page) == f"{LONG.strip()}\n\nEnd."
+
+
+def test_content_lines_choose_the_region(monkeypatch):
+    links = "".join(f"<li><a href=/{i}>More {i}</a>" for i in range(12))
+    page = f"""<body><div class=zq1><a href=/>Home</a> <a href=/x>Shop</a></div><div class=zq2><h1>Title</h1></div>
+<div class=zq3><p>{LONG}<p>Yes.<p>{LONG}</div><div class=zq4><ul>{links}</ul></div><div class=zq5>(c) 2020 Somebody</div></body>"""
+    assert extract.main_text(page) == f"Title\n\n{LONG.strip()}\n\nYes.\n\n{LONG.strip()}"
+    monkeypatch.setattr(extract, "content_lines", lambda lengths, tags: lengths > 0)
+    assert "Shop" in extract.main_text(page) and "Somebody" in extract.main_text(page)
+
+
+def test_long_page_of_unclosed_elements():
+    assert extract.main_text("<div>some text " * 70_000).count("some text") == 70_000
+
+
 def test_extract_rows(spark):
     rows = [(1, "u", PAGE, 1), (1, "u", PAGE, 1), (None, None, None, 1)]
     out = extract.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
     assert [r.n_chars for r in out] == [len(r.text) for r in out] and len(out) == 3
+    assert extract.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
 
 def test_url_rules_and_judgement(spark):

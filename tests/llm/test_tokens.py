@@ -29,7 +29,6 @@ def test_ids_equal_those_of_whole_texts(spark, scratch_dir):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     rows = [(5 * i % 9, t, "extra") for i, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard string").repartition(3)
     token_files.write_token_blocks(docs, f"{scratch_dir}/ids", TOKENIZER)
