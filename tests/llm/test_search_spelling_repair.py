@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from conftest import check_against_sql, data_root
 from rivulet.llm import repair, spelling, topk
 
 
@@ -92,6 +93,12 @@ def test_exact_search_with_ties_and_odd_vectors(spark, monkeypatch, block_rows):
     assert {tuple(r) for r in got} == best_by_sorting(good, 10, 4)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_nearest_embeddings_match_sql(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
+    check_against_sql(topk.nearest_embeddings(spark, data_dir), data_dir, topk.NEAREST_EMBEDDINGS_SQL)
+
+
 def test_search_in_few_or_no_vectors(spark):
     for rows in ([], [(0, [1.0, 2.0])], [(0, [1.0, 2.0]), (1, [-3.0, 1.0])]):
         index = topk.build_index(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
