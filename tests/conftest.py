@@ -20,6 +20,7 @@ TABLE_NAMES = [
     "person_writes",
     "text_lines",
     "number_feed",
+    "embeddings",
 ]
 
 
