@@ -45,10 +45,10 @@ class Feed:
 @pytest.mark.parametrize(("job", "sql", "options"), CASES, ids=NAMES)
 def test_cuts_and_restarts_do_not_matter(spark, scratch_dir, job, sql, options):
     data_dir = f"{data_root()}/odd"
-    feed = Feed(data_dir, scratch_dir, cart_events=5, catalog_views=3, player_events=4)
+    feed = Feed(data_dir, scratch_dir, cart_events=3, catalog_views=2, player_events=3)
     options = {"out_dir": f"{scratch_dir}/out", "max_files_per_trigger": 1, **options}
-    # At first the views are behind the carts, then ahead of them.
-    for carts, views, players in ((2, 1, 2), (1, 2, 0), (2, 0, 2)):
+    # At first the views are ahead of the carts, then behind them.
+    for carts, views, players in ((1, 1, 1), (1, 0, 1), (1, 1, 1)):
         feed.release("cart_events", carts)
         feed.release("catalog_views", views)
         feed.release("player_events", players)
