@@ -132,10 +132,14 @@ def template_windows(texts: DataFrame, kinds: list[tuple[int, bool]], marked: by
 
 def _mark(windows: DataFrame) -> bytes:
     """Bit table of window hashes; its size doesn't depend on the benchmark."""
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    slot = F.expr(f"cast(pmod(cast(window as decimal(20,0)) + 18446744073709551616BD, {FILTER_BITS}) as int)")
-    for (k,) in windows.select(slot).distinct().toLocalIterator():
-        bits[k >> 3] |= 1 << (k & 7)
+    bits = np.zeros(FILTER_BITS // 64, "<i8")
+    slot = F.expr(f"pmod(cast(window as decimal(20,0)) + 18446744073709551616BD, {FILTER_BITS})").cast("int").alias("slot")
+    # Slots are combined into whole 64-bit words of the table before they leave the executors.
+    cells = windows.select(slot).groupBy(F.expr("slot div 64").cast("int").alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")
+    )
+    found = cells.toArrow()
+    bits[found["cell"].to_numpy()] = found["bits"].to_numpy()
     return bits.tobytes()
 
 

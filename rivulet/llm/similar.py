@@ -214,7 +214,8 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     described = materialize(_describe(rows, length, percent), "similar")
 
-    # Equal sets are one node, named by their smallest doc_id.
+    # Equal sets are one node, named by their smallest doc_id, which alone shows
+    # signatures.
     same = described.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"))
     nodes = materialize(
         described.join(same, ["set_a", "set_b"], "left").select(
@@ -222,27 +223,15 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         ),
         "similar",
     )
-    bucket = Window.partitionBy("signature")
-    buckets = materialize(
-        described.where("doc_id IS NOT NULL")
-        .select(F.explode("signatures").alias("signature"), "doc_id")
-        .withColumns({"centre": F.min("doc_id").over(bucket), "last": F.max("doc_id").over(bucket)})
-        .where("centre < last")
-        .drop("last"),
-        "similar",
-    )
+    reps = nodes.where("doc_id = rep").dropDuplicates(["rep"]).select("rep", "n_shingles", "sketch")
+    shown = described.withColumnRenamed("doc_id", "rep").join(reps.select("rep"), "rep", "left_semi")
+    shown = shown.select(F.explode("signatures").alias("signature"), "rep")
+    # Least and greatest are combined before the shuffle, however many sets share a signature.
+    shared = shown.groupBy("signature").agg(F.min("rep").alias("centre"), F.max("rep").alias("last")).where("centre < last")
+    buckets = materialize(shown.join(shared.drop("last"), "signature"), "similar")
     discard(described)
-    names = nodes.select("doc_id", "rep").distinct()
     pairs = materialize(
-        buckets.where("doc_id <> centre")
-        .select("doc_id", "centre")
-        .distinct()
-        .join(names, "doc_id")
-        .join(names.select(F.col("doc_id").alias("centre"), F.col("rep").alias("centre_rep")), "centre")
-        .where("rep <> centre_rep")
-        .select(F.least("rep", "centre_rep").alias("a"), F.greatest("rep", "centre_rep").alias("b"))
-        .distinct(),
-        "similar",
+        buckets.where("rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b")).distinct(), "similar"
     )
     asked = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
     texts = materialize(_packed(rows).join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "similar")
@@ -251,10 +240,8 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
 
     # Sets of one bucket that the centre did not bring together: first each with
     # its nearest, which joins most groups, then all that are still apart.
-    reps = nodes.where("doc_id = rep").dropDuplicates(["rep"]).select("rep", "n_shingles", "sketch")
-    in_buckets = materialize(buckets.join(names, "doc_id").select("signature", "rep").distinct(), "similar")
     for nearest in (True, False):
-        members = in_buckets.join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+        members = buckets.select("signature", "rep").distinct().join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
             "root", F.coalesce("root", "rep")
         )
         split = members.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
@@ -265,7 +252,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         pairs = pairs.union(further)
         links = links.union(materialize(_linked(further, texts, length, percent), "similar"))
         roots = connected_components(links)
-    discard(buckets, texts, in_buckets)
+    discard(buckets, texts)
     return nodes.join(roots.withColumnRenamed("node", "rep"), "rep", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "rep").alias("component_id")
     )
