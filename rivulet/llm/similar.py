@@ -241,8 +241,11 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     # Sets of one bucket that the centre did not bring together: first each with
     # its nearest, which joins most groups, then all that are still apart.
     for nearest in (True, False):
-        members = buckets.select("signature", "rep").distinct().join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-            "root", F.coalesce("root", "rep")
+        members = (
+            buckets.select("signature", "rep")
+            .distinct()
+            .join(roots.withColumnRenamed("node", "rep"), "rep", "left")
+            .withColumn("root", F.coalesce("root", "rep"))
         )
         split = members.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
         apart = members.join(split.select("signature"), "signature").join(reps, "rep")
