@@ -5,6 +5,11 @@ results on stored data. On a stream, each key's state lives in the state
 store (RocksDB), is committed with every micro-batch and restored on
 restart. Rows of a key within a micro-batch are taken in ``seq`` order, so a
 stream equals its batch form when micro-batches arrive in ``seq`` order.
+
+A call into Python and a state access cost far more than a step, and many keys
+have a few rows only. Keys are therefore handled in groups: one call takes the
+rows of all keys of a group, and a slot of the state store holds the states of
+the keys that hash to it.
 """
 
 from __future__ import annotations
@@ -12,51 +17,37 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import _parse_datatype_string
 
 from rivulet.functions.udf import StepFunction
 from rivulet.streaming.runner import use_rocksdb
 
-
-def _in_order(rows: Iterator[pd.DataFrame], order: str, last: int | None, key: tuple) -> pd.DataFrame:
-    """A key's rows of a micro-batch in order. They must follow those of
-    earlier micro-batches, whose results are already out: a row that comes too
-    late to be counted in its place is an error, never a wrong count."""
-    batch = pd.concat(list(rows)).sort_values(order)
-    if last is not None and int(batch[order].iloc[0]) < last:
-        raise ValueError(
-            f"{order} {int(batch[order].iloc[0])} of key {key[0]!r} arrived after {last} had been processed; "
-            "micro-batches must follow that order"
-        )
-    return batch
+#: Groups of keys, and slots for their states. Checkpoints depend on both.
+GROUPS = 128
+SLOTS = 64 * GROUPS
+#: Rows that are turned into Python objects at once.
+PIECE = 10_000
 
 
-class RunningCount(StatefulProcessor):
+class RunningCount(StepFunction):
     """Emits, for each row, the key's number of rows so far."""
 
     def __init__(self, key: str, order: str, name: str) -> None:
         self.key, self.order, self.name = key, order, name
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "count bigint, last bigint")
+    def initial(self) -> int:
+        return 0
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        stored = self.count.get()
-        seen = stored[0] if stored is not None else 0
-        batch = _in_order(rows, self.order, stored[1] if stored is not None else None, key)
-        counts = seen + pd.Series(range(1, len(batch) + 1), index=batch.index)
-        self.count.update((int(counts.iloc[-1]), int(batch[self.order].iloc[-1])))
-        yield pd.DataFrame(
-            {self.order: batch[self.order], self.key: key[0], self.name: counts.astype("int64")}
-        )
+    def step(self, state: int, row: dict) -> tuple[int, list[dict]]:
+        return state + 1, [{self.order: row[self.order], self.key: row[self.key], self.name: state + 1}]
 
-    def close(self) -> None:
-        pass
 
-
-class ExpiringBuffer(StatefulProcessor):
+class ExpiringBuffer(StepFunction):
     """Per key: drop entries that arrived ``ttl_us`` or more before the row,
     append the row, empty the buffer when it holds more than ``limit``
     entries, and emit the buffer's size and ``order`` values. The buffer
@@ -66,55 +57,56 @@ class ExpiringBuffer(StatefulProcessor):
         self.key, self.order, self.arrival_us = key, order, arrival_us
         self.ttl_us, self.limit = ttl_us, limit
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.buffer = handle.getValueState("buffer", "seqs array<bigint>, arrivals array<bigint>, last bigint")
+    def initial(self) -> list[tuple[int, int]]:
+        return []
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        stored = self.buffer.get()
-        entries = list(zip(list(stored[0]), list(stored[1]))) if stored is not None else []
-        batch = _in_order(rows, self.order, stored[2] if stored is not None else None, key)
-        sizes, contents = [], []
-        for seq, t in zip(batch[self.order].tolist(), batch[self.arrival_us].tolist()):
-            entries = [(s, a) for s, a in entries if a > t - self.ttl_us]
-            entries.append((seq, t))
-            if len(entries) > self.limit:
-                entries = []
-            sizes.append(len(entries))
-            contents.append([s for s, _ in entries])
-        self.buffer.update(([s for s, _ in entries], [a for _, a in entries], int(batch[self.order].iloc[-1])))
-        yield pd.DataFrame(
-            {
-                self.order: batch[self.order].tolist(),
-                self.key: key[0],
-                "buffer_size": sizes,
-                "buffer_seqs": contents,
-            }
-        )
-
-    def close(self) -> None:
-        pass
+    def step(self, state: list[tuple[int, int]], row: dict) -> tuple[list[tuple[int, int]], list[dict]]:
+        seq, t = row[self.order], row[self.arrival_us]
+        entries = [(s, a) for s, a in state if a > t - self.ttl_us]
+        entries.append((seq, t))
+        if len(entries) > self.limit:
+            entries = []
+        buffer = {"buffer_size": len(entries), "buffer_seqs": [s for s, _ in entries]}
+        return entries, [{self.order: seq, self.key: row[self.key], **buffer}]
 
 
 class StepProcessor(StatefulProcessor):
-    """Runs a user :class:`~rivulet.functions.udf.StepFunction` per key, with
-    its state pickled into a value state."""
+    """Runs a user :class:`~rivulet.functions.udf.StepFunction` over the rows
+    of a group of keys. A slot of the state store holds a pickled table of
+    each key's state and the ``order`` of its last row."""
 
-    def __init__(self, fn: StepFunction, order: str, columns: list[str]) -> None:
-        self.fn, self.order, self.columns = fn, order, columns
+    def __init__(self, fn: StepFunction, key: str, order: str, columns: list[str]) -> None:
+        self.fn, self.key, self.order, self.columns = fn, key, order, columns
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("state", "blob binary, last bigint")
+        self.slots = handle.getMapState("slots", "slot int", "states binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        stored = self.state.get()
-        state = pickle.loads(stored[0]) if stored is not None else self.fn.initial()
-        out: list[dict] = []
-        batch = _in_order(rows, self.order, stored[1] if stored is not None else None, key)
-        for row in batch.to_dict("records"):
-            state, emitted = self.fn.step(state, row)
-            out.extend(emitted)
-        self.state.update((pickle.dumps(state), int(batch[self.order].iloc[-1])))
-        yield pd.DataFrame(out, columns=self.columns)
+        batch = pd.concat(list(rows), ignore_index=True)
+        place = np.argsort(batch[self.order].to_numpy(), kind="stable")
+        slots: dict[int, dict] = {}
+        for slot in batch["state_slot"].unique().tolist():
+            stored = self.slots.getValue((slot,))
+            slots[slot] = pickle.loads(stored[0]) if stored is not None else {}
+        for start in range(0, len(place), PIECE):
+            piece = batch.take(place[start : start + PIECE])
+            of = piece.pop("state_slot").tolist()
+            out: list[dict] = []
+            for slot, row in zip(of, piece.to_dict("records")):
+                states, name, at = slots[slot], row[self.key], row[self.order]
+                state, last = states[name] if name in states else (self.fn.initial(), at)
+                if at < last:
+                    # Results of later rows are out: an error, never a wrong count.
+                    raise ValueError(
+                        f"{self.order} {at} of key {name!r} arrived after {last} had been processed; "
+                        "micro-batches must follow that order"
+                    )
+                state, emitted = self.fn.step(state, row)
+                states[name] = (state, at)
+                out.extend(emitted)
+            yield pd.DataFrame(out, columns=self.columns)
+        for slot, states in slots.items():
+            self.slots.updateValue((slot,), (pickle.dumps(states),))
 
     def close(self) -> None:
         pass
@@ -122,44 +114,29 @@ class StepProcessor(StatefulProcessor):
 
 def running_count_stream(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
     """Streaming running count per key (see :class:`RunningCount`)."""
-    use_rocksdb(df.sparkSession)
     key_type = df.schema[key].dataType.simpleString()
     order_type = df.schema[order].dataType.simpleString()
-    return df.select(key, order).groupBy(key).transformWithStateInPandas(
-        statefulProcessor=RunningCount(key, order, name),
-        outputStructType=f"{order} {order_type}, {key} {key_type}, {name} bigint",
-        outputMode="Append",
-        timeMode="None",
-    )
+    schema = f"{order} {order_type}, {key} {key_type}, {name} bigint"
+    return step_stream(df.select(key, order), key, order, RunningCount(key, order, name), schema)
 
 
 def expiring_buffer_stream(
     df: DataFrame, key: str, order: str, arrival: str, ttl_us: int, limit: int
 ) -> DataFrame:
     """Streaming form of :func:`rivulet.operators.running.ttl_overflow_buffer`."""
-    from pyspark.sql import functions as F
-
-    use_rocksdb(df.sparkSession)
     key_type = df.schema[key].dataType.simpleString()
     staged = df.select(key, order, F.unix_micros(F.col(arrival)).alias("arrival_us"))
-    return staged.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=ExpiringBuffer(key, order, "arrival_us", ttl_us, limit),
-        outputStructType=(
-            f"{order} bigint, {key} {key_type}, buffer_size int, buffer_seqs array<bigint>"
-        ),
-        outputMode="Append",
-        timeMode="None",
-    )
+    schema = f"{order} bigint, {key} {key_type}, buffer_size int, buffer_seqs array<bigint>"
+    return step_stream(staged, key, order, ExpiringBuffer(key, order, "arrival_us", ttl_us, limit), schema)
 
 
 def step_stream(df: DataFrame, key: str, order: str, fn: StepFunction, schema: str) -> DataFrame:
     """Streaming form of :func:`rivulet.functions.udf.fold_keyed`."""
-    from pyspark.sql.types import _parse_datatype_string
-
     use_rocksdb(df.sparkSession)
-    columns = _parse_datatype_string(schema).names
-    return df.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=StepProcessor(fn, order, columns),
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
+    placed = df.withColumn("state_slot", slot).withColumn("state_group", F.col("state_slot") % GROUPS)
+    return placed.groupBy("state_group").transformWithStateInPandas(
+        statefulProcessor=StepProcessor(fn, key, order, _parse_datatype_string(schema).names),
         outputStructType=schema,
         outputMode="Append",
         timeMode="None",
