@@ -40,3 +40,13 @@ def test_one_call_takes_many_keys():
     out = pd.concat(call(KindCounter("k"), store, columns, early[:300], early[300:]) + call(KindCounter("k"), store, columns, late))
     assert len(store.values) == 4
     assert {s: c["add"] for s, c in zip(out["seq"], out["kind_counts"])} == {s: s // 500 + 1 for s in range(2000)}
+
+
+def test_buffers_of_a_busy_key_leave_in_pieces(monkeypatch):
+    # Made-up arrivals, one a second.
+    monkeypatch.setattr(stateful, "PIECE", 100)
+    rows = pd.DataFrame({"seq": range(1000), "k": "u", "t": range(1000), "state_slot": 0})
+    fn = stateful.ExpiringBuffer("k", "seq", "t", 3, 10)
+    out = call(fn, Store(), ["seq", "k", "buffer_size", "buffer_seqs"], rows)
+    assert [len(part) for part in out] == [100] * 10
+    assert pd.concat(out)["buffer_seqs"].tolist() == [list(range(max(s - 2, 0), s + 1)) for s in range(1000)]
