@@ -141,3 +141,19 @@ def test_rows_far_behind_cost_no_copies(spark):
     got = {r.seq: r.buffer_seqs for r in ttl_buffer(df, "user_id", "seq", "arrival_ts", 20_000_000).collect()}
     assert got == {s: [e for e, v, at in rows if v == u and e <= s and at > t - 20] for s, u, t in rows}
     assert len(got[200]) > 60
+
+
+def test_buffers_shuffle_rows_not_pairs(spark):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.running import ttl_buffer
+
+    # Made-up arrivals of a busy user, now and then up to 3 s behind.
+    rows = [(seq, "u", seq // 20 - (3 if seq % 50 == 7 else 0)) for seq in range(20_000)]
+    df = spark.createDataFrame(rows, "seq bigint, user_id string, s bigint").withColumn("arrival_ts", F.timestamp_seconds("s"))
+    out = ttl_buffer(df, "user_id", "seq", "arrival_ts", 20_000_000)
+    assert "Join" not in out._jdf.queryExecution().executedPlan().toString()
+    got = {r.seq: r.buffer_seqs for r in out.where("seq % 97 = 0 OR seq % 50 = 7").collect()}
+    assert len(got) > 500
+    for seq, buffer in got.items():
+        assert buffer == [e for e, _, at in rows[max(seq - 600, 0) : seq + 1] if at > rows[seq][2] - 20]
