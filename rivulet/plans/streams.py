@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.udf import KindCounter
-from rivulet.operators.joins import rules_in_force, window_join
+from rivulet.operators.joins import rules_in_force
 from rivulet.operators.windows import event_time
 from rivulet.schemas import CART_EVENTS, PLAYER_EVENTS
 from rivulet.session import configure, new_run_dir
@@ -24,7 +24,7 @@ from rivulet.sinks.console import print_rows
 from rivulet.sinks.keyed import BucketTable, hash_bucket
 from rivulet.sources.tables import read_table, stream_folder, stream_table
 from rivulet.streaming.ingest import dedup_stream, ingest, read_batches, write_batch
-from rivulet.streaming.jobs import fan_out, lookup_per_batch
+from rivulet.streaming.jobs import fan_out, join_windows, lookup_per_batch
 from rivulet.streaming.runner import finish, state_partitions
 from rivulet.streaming.stateful import expiring_buffer_stream, running_count_stream, step_stream
 
@@ -250,22 +250,20 @@ def window_pairs(
 ) -> DataFrame:
     """Cart events and views of a user that arrive in the same 5 s window,
     joined as two streams. Either stream may be ahead of the other by any
-    time, so the join remembers all events that have a user (on disk)."""
+    time, so the job keeps all events that have a user."""
     out = _out(spark, "window_pairs", out_dir)
-
-    def side(name: str, prefix: str) -> DataFrame:
-        rows = _source(spark, data_dir, name, None, max_files_per_trigger).where(F.col("user_id").isNotNull())
-        return dedup_stream(rows.select("seq", "user_id", "ts", "arrival_ts")).select(
-            "user_id", *(F.col(c).alias(f"{prefix}_{c}") for c in ("seq", "ts", "arrival_ts"))
-        )
-
-    pairs = window_join(
-        side("cart_events", "cart"), side("catalog_views", "view"), "user_id", "cart_arrival_ts", "view_arrival_ts", "5 seconds"
+    carts, views = (
+        _source(spark, data_dir, name, None, max_files_per_trigger)
+        .where(F.col("user_id").isNotNull())
+        .select("seq", "user_id", "ts", "arrival_ts")
+        for name in ("cart_events", "catalog_views")
     )
-    _to_table(pairs.select("cart_seq", "view_seq", "user_id", "cart_ts", "view_ts", "window_start"), out, trigger)
-    return spark.read.schema(
-        "cart_seq bigint, view_seq bigint, user_id string, cart_ts timestamp, view_ts timestamp, window_start timestamp"
-    ).parquet(f"{out}/table")
+    finish(join_windows(carts, views, "user_id", "arrival_ts", 5, out, f"{out}/checkpoint", trigger))
+    pairs = read_batches(
+        spark, f"{out}/table",
+        "left_seq bigint, right_seq bigint, user_id string, left_ts timestamp, right_ts timestamp, window_start timestamp",
+    )
+    return pairs.withColumnsRenamed({"left_seq": "cart_seq", "right_seq": "view_seq", "left_ts": "cart_ts", "right_ts": "view_ts"})
 
 
 CURRENT_CART_SQL = """SELECT user_id, sku,

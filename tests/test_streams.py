@@ -129,6 +129,30 @@ def test_pairs_of_two_streams_across_restart(spark, scratch_dir):
     check_against_sql(streams.window_pairs(spark, f"{scratch_dir}/live", **kwargs), data_dir, streams.WINDOW_PAIRS_SQL)
 
 
+def test_pairs_come_once_without_a_state_store(spark, scratch_dir):
+    import datetime
+
+    # Made-up events: the views are far ahead of the carts, and a cart event is delivered in both runs.
+    def add(name, number, rows):
+        os.makedirs(f"{scratch_dir}/in/{name}.parquet", exist_ok=True)
+        at = datetime.datetime(2026, 3, 2)
+        frame = [(seq, "u", at, at + datetime.timedelta(seconds=s)) for seq, s in rows]
+        made = spark.createDataFrame(frame, "seq bigint, user_id string, ts timestamp, arrival_ts timestamp").toPandas()
+        made.to_parquet(f"{scratch_dir}/in/{name}.parquet/{number}.parquet", coerce_timestamps="us")
+
+    def pairs():
+        found = streams.window_pairs(spark, f"{scratch_dir}/in", out_dir=f"{scratch_dir}/out")
+        return sorted((r.cart_seq, r.view_seq) for r in found.collect())
+
+    add("catalog_views", 0, [(1, 0), (2, 4), (3, 5), (4, 900)])
+    add("cart_events", 0, [(11, 1), (11, 1)])
+    assert pairs() == [(11, 1), (11, 2)]
+    add("cart_events", 1, [(11, 1), (12, 9), (13, 901)])
+    add("catalog_views", 1, [(5, 3)])
+    assert pairs() == [(11, 1), (11, 2), (11, 5), (12, 3), (13, 4)]
+    assert not os.path.exists(f"{scratch_dir}/out/checkpoint/state")
+
+
 def test_rows_that_go_back_in_order_are_an_error(spark, small_dir, scratch_dir):
     files = split_table(small_dir, "cart_events", f"{scratch_dir}/parts", 2)
     live = f"{scratch_dir}/live"
