@@ -34,6 +34,8 @@ _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 #: Quantiles that :func:`range_buckets` takes of the order column.
 SEGMENTS = 32
+#: Rows for one task: larger inputs get more tasks and ranges, not larger ones.
+TASK_ROWS = 500_000
 
 
 def range_buckets(
@@ -47,11 +49,18 @@ def range_buckets(
     number of a range is plain arithmetic in double precision, monotone in
     ``order``, which is all the two-level scan needs.
     """
+    return _ranges(bounds_from, order, buckets)[0]
+
+
+def _ranges(bounds_from: DataFrame, order: str, buckets: int | None = None) -> tuple[Column, int]:
+    """The ranges of :func:`range_buckets`, by default as many as the number of
+    rows asks for, and the number of tasks that suits the rows."""
     x = F.col(order).cast("double")
     shares = [i / SEGMENTS for i in range(SEGMENTS + 1)]
-    row = bounds_from.agg(F.percentile_approx(x, shares, 1000)).first()
-    knots = sorted(set(row[0] or ()))
-    parts = -(-buckets // SEGMENTS)
+    found, rows = bounds_from.agg(F.percentile_approx(x, shares, 1000), F.count("*")).first()
+    tasks = -(-rows // TASK_ROWS)
+    knots = sorted(set(found or ()))
+    parts = -(-(buckets or max(default_buckets(bounds_from), 4 * tasks)) // SEGMENTS)
 
     def number(first: int, last: int) -> Column:
         if last - first == 1:
@@ -60,7 +69,7 @@ def range_buckets(
         middle = (first + last) // 2
         return F.when(x < knots[middle], number(first, middle)).otherwise(number(middle, last))
 
-    return (number(0, len(knots) - 1) if len(knots) > 1 else F.lit(0)).cast("long")
+    return (number(0, len(knots) - 1) if len(knots) > 1 else F.lit(0)).cast("long"), tasks
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -94,17 +103,22 @@ def running(
     value are exact copies of one row and are counted once.
     """
     keys = list(keys)
+    tasks = 0
     if bucket is None:
-        n = buckets or default_buckets(df)
-        bucket = range_buckets(bounds_from if bounds_from is not None else df, order, n)
+        bucket, tasks = _ranges(bounds_from if bounds_from is not None else df, order, buckets)
     b = "_run_bucket"
     part = [*keys, b]
     staged = df.withColumn(b, bucket)
     exprs = {name: expr for name, (_, expr) in values.items()}
 
-    # Bucket totals from the needed columns only, combined map-side.
-    if distinct_on:
-        per_row = staged.groupBy(*part, distinct_on).agg(
+    def spread(rows: DataFrame) -> DataFrame:
+        many = tasks > shuffle_partitions(df.sparkSession)
+        return rows.repartition(tasks, *part) if many else rows.repartition(*part)
+
+    # Bucket totals from the needed columns only, combined map-side. Copies
+    # change sums, but neither maxima nor minima.
+    if distinct_on and any(agg == "sum" for agg, _ in values.values()):
+        per_row = spread(staged).groupBy(*part, distinct_on).agg(
             *[F.first(expr).alias(f"_v_{name}") for name, expr in exprs.items()]
         )
         totals = per_row.groupBy(*part).agg(
@@ -117,7 +131,7 @@ def running(
 
     # Running values within each bucket: one shuffle on (key, bucket); the
     # de-duplication and the window reuse its partitioning.
-    clustered = staged.repartition(*part)
+    clustered = spread(staged)
     if distinct_on:
         clustered = clustered.dropDuplicates([*part, distinct_on])
     sort = F.col(order).desc() if descending else F.col(order).asc()

@@ -89,3 +89,14 @@ def test_routes_lose_no_rows(spark, odd_dir):
 def test_kind_is_filtered_at_the_scan(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(kind," in plan
+
+
+def test_more_rows_get_more_tasks_not_larger_ones(spark, small_dir, monkeypatch):
+    from rivulet.operators import prefix
+
+    expected = sorted(cart.late_rows(spark, small_dir).collect())
+    monkeypatch.setattr(prefix, "TASK_ROWS", 100)
+    rows = cart.raw_cart_events(spark, small_dir).count()
+    out = cart.late_rows(spark, small_dir)
+    assert f", {-(-rows // 100)}), REPARTITION_BY_NUM" in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted(out.collect()) == expected
