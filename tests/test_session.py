@@ -25,3 +25,19 @@ def test_package_archive_holds_the_package(scratch_dir):
     names = zipfile.ZipFile(path).namelist()
     assert "rivulet/__init__.py" in names
     assert "rivulet/operators/prefix.py" in names
+
+
+def test_wide_rows_after_short_ones_do_not_pile_up(spark, small_dir, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from rivulet.plans import cart
+
+    cart.user_history(spark, small_dir)
+    # Made-up histories: 2,000 short ones, then 200 of 80 KB.
+    wide = "transform(sequence(1, if(id < 2000, 1, 10000)), x -> xxhash64(id, x)) AS history"
+    rows = spark.range(0, 2200, 1, 1).selectExpr("id", wide)
+    rows.write.option("parquet.block.size", 1 << 20).parquet(f"{scratch_dir}/wide")
+    written = pq.ParquetFile(glob.glob(f"{scratch_dir}/wide/*.parquet")[0]).metadata
+    assert max(written.row_group(i).total_byte_size for i in range(written.num_row_groups)) < 3 << 20
