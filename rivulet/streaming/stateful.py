@@ -81,28 +81,46 @@ class StepProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.slots = handle.getMapState("slots", "slot int", "states binary")
 
+    def _held(self, rows: Iterator[pd.DataFrame]) -> tuple[list[tuple], np.ndarray, dict[str, pd.Series]]:
+        """Keys with their slots, the number of each row's key, and the other
+        columns. All rows of a busy key wait here until they can be put in
+        order, so each takes no more than its bare values."""
+        known: dict[tuple, int] = {}
+        numbers: list[np.ndarray] = []
+        columns: dict[str, list[pd.Series]] = {}
+        for part in rows:
+            pairs = zip(part[self.key].tolist(), part["state_slot"].tolist())
+            numbers.append(np.fromiter((known.setdefault(pair, len(known)) for pair in pairs), np.int32, len(part)))
+            for name in part.columns.difference([self.key, "state_slot", "state_group"], sort=False):
+                # A copy, as a column alone would keep the whole part in memory.
+                columns.setdefault(name, []).append(part[name].copy())
+        batch = {name: pd.concat(columns.pop(name), ignore_index=True) for name in list(columns)}
+        return list(known), np.concatenate(numbers), batch
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
+        keys, numbers, batch = self._held(rows)
         place = np.argsort(batch[self.order].to_numpy(), kind="stable")
         slots: dict[int, dict] = {}
-        for slot in batch["state_slot"].unique().tolist():
+        for slot in {slot for _, slot in keys}:
             stored = self.slots.getValue((slot,))
             slots[slot] = pickle.loads(stored[0]) if stored is not None else {}
         for start in range(0, len(place), PIECE):
-            piece = batch.take(place[start : start + PIECE])
-            of = piece.pop("state_slot").tolist()
+            at = place[start : start + PIECE]
+            piece = pd.DataFrame({name: column.take(at) for name, column in batch.items()})
             out: list[dict] = []
-            for slot, row in zip(of, piece.to_dict("records")):
-                states, name, at = slots[slot], row[self.key], row[self.order]
-                state, last = states[name] if name in states else (self.fn.initial(), at)
-                if at < last:
+            for number, row in zip(numbers[at].tolist(), piece.to_dict("records")):
+                name, slot = keys[number]
+                row[self.key] = name
+                states, turn = slots[slot], row[self.order]
+                state, last = states[name] if name in states else (self.fn.initial(), turn)
+                if turn < last:
                     # Results of later rows are out: an error, never a wrong count.
                     raise ValueError(
-                        f"{self.order} {at} of key {name!r} arrived after {last} had been processed; "
+                        f"{self.order} {turn} of key {name!r} arrived after {last} had been processed; "
                         "micro-batches must follow that order"
                     )
                 state, emitted = self.fn.step(state, row)
-                states[name] = (state, at)
+                states[name] = (state, turn)
                 out.extend(emitted)
             yield pd.DataFrame(out, columns=self.columns)
         for slot, states in slots.items():

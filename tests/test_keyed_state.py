@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pandas as pd
 
 from rivulet.functions.udf import KindCounter
@@ -50,3 +52,23 @@ def test_buffers_of_a_busy_key_leave_in_pieces(monkeypatch):
     out = call(fn, Store(), ["seq", "k", "buffer_size", "buffer_seqs"], rows)
     assert [len(part) for part in out] == [100] * 10
     assert pd.concat(out)["buffer_seqs"].tolist() == [list(range(max(s - 2, 0), s + 1)) for s in range(1000)]
+
+
+def test_rows_of_a_busy_key_wait_as_bare_values(monkeypatch):
+    # Made-up arrivals of one key, in parts that are out of order.
+    monkeypatch.setattr(stateful, "PIECE", 100)
+    n, size = 400_000, 10_000
+
+    def parts():
+        for start in range(n - size, -1, -size):
+            seq = range(start, start + size)
+            yield pd.DataFrame({"k": "u", "seq": seq, "t": seq, "state_slot": 0, "state_group": 0})
+
+    processor = stateful.StepProcessor(stateful.ExpiringBuffer("k", "seq", "t", 3, 10), "k", "seq", ["seq", "buffer_seqs"])
+    processor.init(Store())
+    tracemalloc.start()
+    first = next(processor.handleInputRows((0,), parts(), None))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert first["buffer_seqs"].tolist()[:4] == [[0], [0, 1], [0, 1, 2], [1, 2, 3]]
+    assert peak < 45 * n
