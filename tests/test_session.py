@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import zipfile
 
 from rivulet.session import materialize, new_run_dir, package_archive, shared_dir
@@ -41,3 +42,17 @@ def test_wide_rows_after_short_ones_do_not_pile_up(spark, small_dir, scratch_dir
     rows.write.option("parquet.block.size", 1 << 20).parquet(f"{scratch_dir}/wide")
     written = pq.ParquetFile(glob.glob(f"{scratch_dir}/wide/*.parquet")[0]).metadata
     assert max(written.row_group(i).total_byte_size for i in range(written.num_row_groups)) < 3 << 20
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    table = materialize(spark.range(1000).repartition(3, "id"), "test")
+    deadline = time.time() + 5
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert table.count() == 1000
