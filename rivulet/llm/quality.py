@@ -25,6 +25,8 @@ from rivulet.session import configure, discard, materialize
 ORDER = 4
 #: N-grams whose probabilities every task holds in memory (16 bytes each).
 COMMON_NGRAMS = 1 << 21
+#: Bytes of text measured at once; each takes some 60 bytes of memory.
+MEASURED_BYTES = 1 << 20
 #: Reach of a language's band below and above its middle, in robust standard deviations
 #: of log perplexity. Good texts scatter further upwards, by rare words and names.
 BELOW, ABOVE = 3.0, 4.5
@@ -181,7 +183,7 @@ def measure(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, log_p = shared.value
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", MEASURED_BYTES):
             texts = batch.column("text")
             words = Words(texts)
             size = len(texts)

@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -87,6 +89,16 @@ def test_repeated_bytes(spark, seed, length):
     assert cut.columns == ["doc_id", "text", "uid"] and cut.count() == len(rows)
 
 
+def test_long_texts_are_hashed_in_little_memory():
+    texts = pa.array([random.Random(8).randbytes(2 << 20)])
+    tracemalloc.start()
+    found = repeats.anchored_runs(texts, 200, 64)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["high"][-1] == (2 << 20) - 200
+    assert peak < 40 << 20
+
+
 def test_one_copy_of_repeated_rows_keeps_its_text(spark):
     rng = random.Random(4)
     a, b, c, d = (" ".join("".join(rng.choices("aeinorst", k=6)) for _ in range(60)) for _ in range(4))

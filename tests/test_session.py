@@ -5,7 +5,9 @@ from __future__ import annotations
 import time
 import zipfile
 
-from rivulet.session import materialize, new_run_dir, package_archive, shared_dir
+import pyarrow as pa
+
+from rivulet.session import configure, materialize, new_run_dir, package_archive, shared_dir
 
 
 def test_shared_folder_comes_from_the_session(spark):
@@ -56,3 +58,13 @@ def test_written_tables_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffled() - before
     assert table.count() == 1000
+
+
+def test_functions_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = configure(spark).range(0, 200, 1, 1).selectExpr("repeat('x', 100000) AS text")
+    got = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(got) >= 20_000_000 and max(got) < 5 << 20
